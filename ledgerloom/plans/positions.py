@@ -209,10 +209,11 @@ winners AS (
   QUALIFY row_number() OVER (PARTITION BY batch_id, acct_key, posn ORDER BY seq DESC) = 1)"""
 _WIDE_BATCH_CELLS = f"""WITH {_WINNERS},
 batch_cells AS (
-  SELECT batch_id, acct_key || '_' || posn AS row_key, 'pp_code' AS qualifier, pp_code AS value
+  SELECT batch_id, acct_key, acct_key || '_' || posn AS row_key, 'pp_code' AS qualifier, pp_code AS value
   FROM winners WHERE pp_code IS NOT NULL
-  UNION ALL SELECT batch_id, acct_key || '_' || posn, 'position', posn FROM winners
-  UNION ALL SELECT batch_id, acct_key || '_' || posn, 'amount', amount FROM winners WHERE amount IS NOT NULL)"""
+  UNION ALL SELECT batch_id, acct_key, acct_key || '_' || posn, 'position', posn FROM winners
+  UNION ALL SELECT batch_id, acct_key, acct_key || '_' || posn, 'amount', amount FROM winners
+  WHERE amount IS NOT NULL)"""
 
 
 def wide_batch_cells(records: DataFrame) -> DataFrame:
