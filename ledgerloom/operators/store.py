@@ -25,8 +25,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.positions import latest_cells
-
 CELL_SCHEMA = ("row_key string, family string, qualifier string, value string, acct_key string, "
                "batch_id bigint, attempt string")
 MARK_SCHEMA = ("target string, batch_id bigint, acct_key string, cell_count bigint, "
@@ -42,10 +40,15 @@ def new_attempt_id() -> str:
 class CellStore:
     """A cell table with per-(batch, account) completion markers under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, target: str = "wide"):
+    def __init__(self, spark: SparkSession, root: str, target: str = "wide", unit: str = "account"):
+        """``unit`` is ``account`` (one marker per batch and account) or ``load``
+        (one marker per try, so the whole load becomes visible at once)."""
+        if unit not in ("account", "load"):
+            raise ValueError("unit must be 'account' or 'load'")
         self.spark = spark
         self.root = root.rstrip("/")
         self.target = target
+        self.unit = unit
 
     # -- layout ---------------------------------------------------------
     def _path(self, kind: str) -> str:
@@ -74,15 +77,30 @@ class CellStore:
     # -- reading ----------------------------------------------------------
     def visible_versions(self) -> DataFrame:
         """Cell versions whose batch, account and attempt carry a marker."""
-        done = self.marks().select("batch_id", "acct_key", "attempt")
-        return self.cells().join(done, ["batch_id", "acct_key", "attempt"], "left_semi")
+        keys = ["batch_id", "acct_key", "attempt"] if self.unit == "account" else ["attempt"]
+        done = self.marks().select(*keys)
+        return self.cells().join(done, keys, "left_semi")
 
     def visible(self) -> DataFrame:
-        """The table as readers see it: per cell, the highest marked batch."""
-        return latest_cells(self.visible_versions(), CELL_KEY, carry=("acct_key",))
+        """The table as readers see it: per cell, the highest marked batch.
+
+        Between versions of the same batch (a batch loaded again), the later
+        attempt wins; attempt labels sort by time.
+        """
+        versions = self.visible_versions()
+        return (versions.groupBy(*CELL_KEY)
+                .agg(F.max_by(F.struct("value", "batch_id", "acct_key"),
+                              F.struct("batch_id", "attempt")).alias("_v"))
+                .select(*CELL_KEY, "_v.*"))
 
     def pending(self, batch_cells: DataFrame) -> DataFrame:
-        """Cells of (batch, account) pairs that have no marker yet."""
+        """Cells of (batch, account) pairs that have no marker yet.
+
+        A whole-load store has no per-pair markers, so everything is pending;
+        loading it again writes the same values under a later attempt.
+        """
+        if self.unit == "load":
+            return batch_cells
         done = self.marks().select("batch_id", "acct_key")
         return batch_cells.join(done, ["batch_id", "acct_key"], "left_anti")
 
@@ -105,9 +123,16 @@ class CellStore:
         """Write one marker per (batch, account) of the try, after its cells exist."""
         path = f"{self._path('cells')}/attempt={attempt}"
         written = self.spark.read.schema(CELL_SCHEMA.rsplit(",", 1)[0]).parquet(path)
-        marks = (written.groupBy("batch_id", "acct_key").agg(F.count(F.lit(1)).alias("cell_count"))
-                 .select(F.lit(self.target).alias("target"), "batch_id", "acct_key", "cell_count",
-                         F.current_timestamp().alias("marked_at")))
+        if self.unit == "account":
+            marks = written.groupBy("batch_id", "acct_key").agg(F.count(F.lit(1)).alias("cell_count"))
+        else:
+            # One marker row, written as one file: the load appears as a unit.
+            marks = (written.agg(F.count(F.lit(1)).alias("cell_count"))
+                     .select(F.lit(None).cast("bigint").alias("batch_id"),
+                             F.lit(None).cast("string").alias("acct_key"), "cell_count")
+                     .coalesce(1))
+        marks = marks.select(F.lit(self.target).alias("target"), "batch_id", "acct_key", "cell_count",
+                             F.current_timestamp().alias("marked_at"))
         marks.write.mode("errorifexists").parquet(f"{self._path('marks')}/attempt={attempt}")
 
     def write_quarantine(self, rows: DataFrame, attempt: str) -> None:
