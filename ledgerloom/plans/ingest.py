@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.amounts import is_integer_text, parse_int64
 from ledgerloom.functions.dates import strict_txn_date
 from ledgerloom.operators.catalogs import validate_catalogs
-from ledgerloom.operators.positions import split_usable
+from ledgerloom.operators.positions import key_problem
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.files import TXN_FILE_HEADER
 from ledgerloom.sources.tables import read_table, table_columns
@@ -35,12 +35,31 @@ def first_failure(checks: list[tuple[str, Column]]) -> Column:
 
 
 def write_split(valid: DataFrame, quarantined: DataFrame, out_dir: str) -> DataFrame:
-    """Write valid rows and quarantined rows; return the written valid table."""
+    """Write valid rows and quarantined rows as two tables; return the valid table."""
     quarantined.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     valid.write.mode("errorifexists").parquet(f"{out_dir}/valid")
     return valid.sparkSession.read.parquet(f"{out_dir}/valid")
 
 
+def write_checked(tagged: DataFrame, columns: list[str], typed: dict[str, Column], out_dir: str) -> DataFrame:
+    """Write every row once, partitioned by outcome, and return the valid rows.
+
+    ``tagged`` carries a ``reason`` (null when valid).  ``typed`` gives the
+    typed value of columns that change type; a quarantined row keeps their
+    original text in ``raw_<column>`` instead.  One scan of the input feeds
+    both outcomes, so ingest reads its input once however large it is.
+    """
+    ok = F.col("reason").isNull()
+    out = tagged.select(
+        *[F.when(ok, typed[c]).alias(c) if c in typed else F.col(c) for c in columns],
+        *[F.when(~ok, F.col(c)).alias(f"raw_{c}") for c in typed],
+        "reason", F.when(ok, F.lit("valid")).otherwise(F.lit("quarantine")).alias("outcome"))
+    out.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
+    schema = out.schema
+    written = tagged.sparkSession.read.schema(schema).option("basePath", out_dir).parquet(out_dir)
+    return written.where(F.col("outcome") == "valid").select(*columns)
+
+
 # --- dated transactions -----------------------------------------------------
 
 def validate_txns(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -50,14 +69,7 @@ def validate_txns(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
     with an upper-case month and a real day), type (exactly D, c or C),
     amount (integer text within 64 bits).  Account text is not trimmed.
     """
-    acct = F.col("account_number")
-    reason = first_failure([
-        ("account", acct.isNotNull() & (acct != "")),
-        ("date", strict_txn_date("txn_date").isNotNull()),
-        ("type", F.col("txn_type").isin(*TXN_TYPES)),
-        ("amount", is_integer_text("amount")),
-    ])
-    tagged = txns.withColumn("reason", reason)
+    tagged = tag_txns(txns)
     valid = (tagged.where(F.col("reason").isNull())
              .withColumn("txn_date", strict_txn_date("txn_date"))
              .withColumn("amount", parse_int64("amount"))
@@ -65,6 +77,17 @@ def validate_txns(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, tagged.where(F.col("reason").isNotNull())
 
 
+def tag_txns(txns: DataFrame) -> DataFrame:
+    """Transactions with ``reason``: the first failed check, null when valid."""
+    acct = F.col("account_number")
+    return txns.withColumn("reason", first_failure([
+        ("account", acct.isNotNull() & (acct != "")),
+        ("date", strict_txn_date("txn_date").isNotNull()),
+        ("type", F.col("txn_type").isin(*TXN_TYPES)),
+        ("amount", is_integer_text("amount")),
+    ]))
+
+
 TXN_CSV_INGEST_SQL = """
 SELECT account_number, CAST(strptime(txn_date, '%d%b%Y') AS DATE) AS txn_date, txn_type,
        TRY_CAST(amount AS BIGINT) AS amount, src_file, src_line, received_at
@@ -79,8 +102,9 @@ WHERE account_number IS NOT NULL AND account_number <> ''
 
 def txn_csv_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bind dated transactions to a typed table, quarantining invalid rows."""
-    valid, bad = validate_txns(read_table(spark, base_dir, "txn_records"))
-    return write_split(valid, bad, out_dir or scratch_path(spark, "txn-ingest"))
+    tagged = tag_txns(read_table(spark, base_dir, "txn_records"))
+    typed = {"txn_date": strict_txn_date("txn_date"), "amount": parse_int64("amount")}
+    return write_checked(tagged, TXN_COLUMNS, typed, out_dir or scratch_path(spark, "txn-ingest"))
 
 
 # --- raw text lines -----------------------------------------------------------
@@ -160,22 +184,27 @@ SELECT * FROM positions WHERE acct_key IS NOT NULL AND posn IS NOT NULL
 
 def position_csv_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep position records that can be keyed; quarantine the others."""
-    valid, bad = split_usable(read_table(spark, base_dir, "positions"))
-    return write_split(valid, bad, out_dir or scratch_path(spark, "position-ingest"))
+    records = read_table(spark, base_dir, "positions")
+    tagged = records.withColumn("reason", key_problem())
+    return write_checked(tagged, records.columns, {}, out_dir or scratch_path(spark, "position-ingest"))
 
 
 def validate_product_txns(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed product transactions (integer amount), and the rest with a reason."""
+    tagged = tag_product_txns(txns)
+    valid = (tagged.where(F.col("reason").isNull())
+             .select("acct_key", "pp_code", "txn_type", parse_int64("amount").alias("amount")))
+    return valid, tagged.where(F.col("reason").isNotNull())
+
+
+def tag_product_txns(txns: DataFrame) -> DataFrame:
+    """Product transactions with ``reason``: the first failed check, null when valid."""
     acct = F.col("acct_key")
-    reason = first_failure([
+    return txns.withColumn("reason", first_failure([
         ("account", acct.isNotNull() & (acct != "")),
         ("type", F.col("txn_type").isin(*PRODUCT_TXN_TYPES)),
         ("amount", is_integer_text("amount")),
-    ])
-    tagged = txns.withColumn("reason", reason)
-    valid = (tagged.where(F.col("reason").isNull())
-             .select("acct_key", "pp_code", "txn_type", parse_int64("amount").alias("amount")))
-    return valid, tagged.where(F.col("reason").isNotNull())
+    ]))
 
 
 PRODUCT_TXN_INGEST_SQL = """
@@ -187,8 +216,9 @@ WHERE acct_key IS NOT NULL AND acct_key <> '' AND txn_type IN ('D', 'C')
 
 def product_txn_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bind product transactions to a typed table, quarantining invalid rows."""
-    valid, bad = validate_product_txns(read_table(spark, base_dir, "product_txns"))
-    return write_split(valid, bad, out_dir or scratch_path(spark, "product-ingest"))
+    tagged = tag_product_txns(read_table(spark, base_dir, "product_txns"))
+    return write_checked(tagged, ["acct_key", "pp_code", "txn_type", "amount"],
+                         {"amount": parse_int64("amount")}, out_dir or scratch_path(spark, "product-ingest"))
 
 
 # --- catalogs -------------------------------------------------------------------

@@ -88,9 +88,14 @@ def run_txn_quarantine(spark: SparkSession, landing_glob: str, out_dir: str,
     bad_table = EpochTable(spark, f"{out_dir}/quarantine", TXN_RECORD_SCHEMA + ", reason string")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        valid, bad = validate_txns(batch)
-        bad_table.write(bad, epoch_id)
-        valid_table.write(valid, epoch_id)
+        # Both outputs read the micro-batch; keep it for the second write.
+        batch.persist()
+        try:
+            valid, bad = validate_txns(batch)
+            bad_table.write(bad, epoch_id)
+            valid_table.write(valid, epoch_id)
+        finally:
+            batch.unpersist()
 
     _run(txn_stream(spark, landing_glob, max_files_per_trigger), "append", write, f"{out_dir}/_checkpoint")
     return valid_table.rows()
