@@ -158,14 +158,16 @@ def read_lines_as_csv(lines: DataFrame, header: tuple[str, ...] = TXN_FILE_HEADE
 
     Line 1 of each file is dropped whatever it holds and the columns are
     always named by ``header``.  Blank lines are skipped.  A quoted field
-    keeps its commas; missing and empty fields are null; extra fields drop.
+    keeps its commas (a doubled quote inside it is one quote); missing and
+    empty fields are null; extra fields drop.
     """
     schema = ", ".join(f"{name} string" for name in header)
     line = strip_line_end("value")
     return (lines.where(F.col("line_no") != 1)
             .withColumn("_line", line)
             .where(F.trim(F.col("_line")) != "")
-            .select("src_file", "line_no", F.from_csv(F.col("_line"), schema).alias("_r"))
+            .select("src_file", "line_no",
+                    F.from_csv(F.col("_line"), schema, {"escape": '"'}).alias("_r"))
             .select("src_file", "line_no", *[F.col(f"_r.{name}") for name in header]))
 
 

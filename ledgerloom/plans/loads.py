@@ -33,11 +33,6 @@ def _store_dir(spark: SparkSession, store_dir: str | None, label: str) -> str:
     return store_dir or scratch_path(spark, label)
 
 
-def _quarantine(records: DataFrame, sep: str | None = "_", parts=("acct_key", "posn")):
-    valid, bad = split_usable(records, parts, sep)
-    return valid, bad
-
-
 # --- positions ------------------------------------------------------------------
 
 # The wide-layout loads end in the state of applying every batch in order.
@@ -72,7 +67,7 @@ QUALIFY row_number() OVER (PARTITION BY row_key, qualifier ORDER BY batch_id DES
 
 def load_wide(spark: SparkSession, records: DataFrame, store_dir: str) -> CellStore:
     """Upsert position batches into the wide layout of ``store_dir`` and mark them."""
-    valid, bad = _quarantine(records)
+    valid, bad = split_usable(records)
     store = CellStore(spark, store_dir, target="wide")
     store.load(wide_batch_cells(valid), quarantined=bad)
     return store
@@ -99,7 +94,7 @@ def account_atomic_load(spark: SparkSession, base_dir: str, store_dir: str | Non
 
 def position_bulk_load(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Bulk-load position batches in the tall layout, cells staged in key order."""
-    valid, bad = _quarantine(read_table(spark, base_dir, "positions"))
+    valid, bad = split_usable(read_table(spark, base_dir, "positions"))
     winners = batch_winners(valid, ["acct_key", "posn"])
     store = CellStore(spark, _store_dir(spark, store_dir, "tall-store"), target="tall")
     store.load(tall_cells(winners, carry=("batch_id", "acct_key")), sort=True, quarantined=bad)
@@ -120,7 +115,7 @@ def position_catalog_load(spark: SparkSession, base_dir: str, store_dir: str | N
         raise ValueError(f"catalog {catalog_name!r} is not usable: {None if check is None else check['reason']}")
     catalog = read_catalog(catalogs, catalog_name)
     records = read_table(spark, base_dir, "positions")
-    valid, bad = _quarantine(records, sep=None, parts=("acct_key",))
+    valid, bad = split_usable(records, ("acct_key",), sep=None)
     winners = batch_winners(valid, ["acct_key"])
     cells = apply_catalog(winners, catalog, carry=("batch_id", "acct_key"))
     store = CellStore(spark, _store_dir(spark, store_dir, "catalog-store"), target="catalog")
