@@ -32,3 +32,31 @@ def stable_row_key(*parts: str | Column) -> Column:
     practice nor depend on the clock.
     """
     return F.sha2(F.to_json(F.array(*[_col(p).cast("string") for p in parts])), 256)
+
+
+def period_key(account: str | Column, month: str | Column, year: str | Column) -> Column:
+    """Account, month label and year joined with no separator; null if any part is."""
+    return F.concat(_col(account), _col(month), _col(year))
+
+
+def split_period_key(key: str | Column) -> tuple[Column, Column, Column]:
+    """Account, month label and year cut from a period key by its last 7 characters.
+
+    The inverse of :func:`period_key` for a three-character month and a
+    four-character year.
+    """
+    k = _col(key)
+    n = F.length(k)
+    return (F.substring(k, F.lit(1), n - 7), F.substring(k, n - 6, F.lit(3)),
+            F.substring(k, n - 3, F.lit(4)))
+
+
+def ordered_fields(fields: dict[str, str | Column]) -> Column:
+    """``(name, value)`` pairs of a record sorted by name in byte order.
+
+    Names and values travel together, so sorting never pairs a name with
+    another field's value.
+    """
+    pairs = [F.struct(F.lit(name).alias("name"), _col(value).cast("string").alias("value"))
+             for name, value in fields.items()]
+    return F.array_sort(F.array(*pairs))

@@ -105,18 +105,21 @@ class CellStore:
         return batch_cells.join(done, ["batch_id", "acct_key"], "left_anti")
 
     # -- writing ----------------------------------------------------------
-    def stage(self, batch_cells: DataFrame, attempt: str, sort: bool = False) -> None:
+    def stage(self, batch_cells: DataFrame, attempt: str, sort: bool = False,
+              ranges: int | None = None) -> None:
         """Write one try's cells.  ``sort`` lays them out in key order.
 
         Sorted staging range-partitions on the row key, so files hold
         disjoint, ordered key ranges (the bulk-load layout) and a hot
-        account is spread over several files.
+        account is spread over several files.  ``ranges`` fixes the number
+        of key ranges (pre-split regions); by default Spark sizes them.
         """
         cells = batch_cells.select("row_key", "family", "qualifier", "value", "acct_key",
                                    F.col("batch_id").cast("bigint"))
-        if sort:
-            cells = (cells.repartitionByRange("row_key", "family", "qualifier")
-                          .sortWithinPartitions("row_key", "family", "qualifier"))
+        if sort or ranges:
+            keys = ("row_key", "family", "qualifier")
+            cells = cells.repartitionByRange(ranges, *keys) if ranges else cells.repartitionByRange(*keys)
+            cells = cells.sortWithinPartitions(*keys)
         cells.write.mode("errorifexists").parquet(f"{self._path('cells')}/attempt={attempt}")
 
     def publish(self, attempt: str) -> None:
@@ -138,7 +141,8 @@ class CellStore:
     def write_quarantine(self, rows: DataFrame, attempt: str) -> None:
         rows.write.mode("errorifexists").parquet(f"{self._path('quarantine')}/attempt={attempt}")
 
-    def load(self, batch_cells: DataFrame, sort: bool = False, quarantined: DataFrame | None = None) -> str:
+    def load(self, batch_cells: DataFrame, sort: bool = False, quarantined: DataFrame | None = None,
+             ranges: int | None = None) -> str:
         """Stage and publish the cells of every pair not yet marked; returns the attempt.
 
         A rerun after a stop completes the load; a rerun after completion
@@ -147,7 +151,7 @@ class CellStore:
         attempt = new_attempt_id()
         if quarantined is not None:
             self.write_quarantine(quarantined, attempt)
-        self.stage(self.pending(batch_cells), attempt, sort=sort)
+        self.stage(self.pending(batch_cells), attempt, sort=sort, ranges=ranges)
         self.publish(attempt)
         return attempt
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import INTEGER_TEXT_PATTERN, parse_padded_int64
 from ledgerloom.functions.dates import midnight_utc, strict_txn_date
+from ledgerloom.functions.keys import period_key
 from ledgerloom.operators.ledger import (
     ACCOUNT_CREDIT_CODES,
     debit_credit_columns,
@@ -221,7 +222,7 @@ FROM (SELECT *, account_number || month || year AS period_key FROM ({MONTHLY_BAL
 def balance_period_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly balances numbered by the joined text key account+month+year."""
     balances = (period_balance(_txns(spark, base_dir))
-                .withColumn("period_key", F.concat("account_number", "month", "year")))
+                .withColumn("period_key", period_key("account_number", "month", "year")))
     order = [F.col(c).asc_nulls_first() for c in ("period_key", "account_number", "month", "year")]
     return (with_global_row_number(balances, order, "row_no")
             .select(*PERIOD_KEYS, "balance", "period_key", "row_no"))

@@ -102,11 +102,13 @@ def position_bulk_load(spark: SparkSession, base_dir: str, store_dir: str | None
 
 
 def position_catalog_load(spark: SparkSession, base_dir: str, store_dir: str | None = None,
-                          catalog_name: str = CATALOG_BY_ACCOUNT) -> DataFrame:
+                          catalog_name: str = CATALOG_BY_ACCOUNT, ranges: int | None = None) -> DataFrame:
     """Load positions through a catalog keyed by account; one position per account survives.
 
     The catalog is validated before anything is written.  Within a batch
     the highest-sequence record of an account wins whatever its position.
+    ``ranges`` writes the cells as that many sorted key ranges, the way a
+    new keyed table is pre-split; by default Spark sizes the ranges.
     """
     catalogs = read_table(spark, base_dir, "mapping_catalogs")
     check = validate_catalogs(catalogs.where(F.col("catalog_name") == catalog_name),
@@ -119,7 +121,7 @@ def position_catalog_load(spark: SparkSession, base_dir: str, store_dir: str | N
     winners = batch_winners(valid, ["acct_key"])
     cells = apply_catalog(winners, catalog, carry=("batch_id", "acct_key"))
     store = CellStore(spark, _store_dir(spark, store_dir, "catalog-store"), target="catalog")
-    store.load(cells, quarantined=bad)
+    store.load(cells, quarantined=bad, ranges=ranges)
     return store.visible().select(*CELL_COLUMNS)
 
 

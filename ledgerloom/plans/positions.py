@@ -21,6 +21,7 @@ from ledgerloom.operators.positions import (
     split_usable,
     usable_key,
 )
+from ledgerloom.operators.records import distinct_rows, filter_account, global_count, preview_per_group
 from ledgerloom.sources.tables import read_table
 
 CATALOG_BY_ACCOUNT = "position_by_account"
@@ -37,7 +38,7 @@ ACCOUNT_FILTER_SQL = "SELECT * FROM positions WHERE acct_key = '007'"
 
 def account_filter(spark: SparkSession, base_dir: str, account: str = "007") -> DataFrame:
     """One account's position records, matched as exact text (the filter reaches the scan)."""
-    return _positions(spark, base_dir).where(F.col("acct_key") == F.lit(account))
+    return filter_account(_positions(spark, base_dir), account)
 
 
 ACCOUNT_FIRST_POSITIONS_SQL = """
@@ -54,9 +55,7 @@ def account_first_positions(spark: SparkSession, base_dir: str, n: int = 100) ->
     the shuffle, so even the hottest account ships at most ``n`` rows per
     task.
     """
-    w = Window.partitionBy("acct_key").orderBy("batch_id", "seq")
-    return (_positions(spark, base_dir).withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= n)
+    return (preview_per_group(_positions(spark, base_dir), ["acct_key"], ["batch_id", "seq"], n)
             .select("acct_key", "rank", "batch_id", "seq", "pp_code", "posn", "amount"))
 
 
@@ -73,7 +72,7 @@ DISTINCT_POSITION_ROWS_SQL = "SELECT DISTINCT acct_key, pp_code, posn, amount FR
 
 def distinct_position_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole-record duplicates removed, batch and sequence ignored."""
-    return _positions(spark, base_dir).select("acct_key", "pp_code", "posn", "amount").distinct()
+    return distinct_rows(_positions(spark, base_dir), ["acct_key", "pp_code", "posn", "amount"])
 
 
 POSITION_ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM positions"
@@ -81,7 +80,7 @@ POSITION_ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM positions"
 
 def position_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of position records, the figure a load reports as written."""
-    return _positions(spark, base_dir).agg(F.count(F.lit(1)).alias("row_count"))
+    return global_count(_positions(spark, base_dir))
 
 
 LATEST_POSITIONS_SQL = """

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import month_label
 from ledgerloom.operators.ledger import debit_credit_columns, with_period
 from ledgerloom.operators.ordering import with_row_number_in_group
+from ledgerloom.operators.records import group_records
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.tables import read_table
 
@@ -79,10 +80,8 @@ def account_txn_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     The list is built with ``collect_list``, which Spark combines partially
     before the shuffle; the output format puts a whole group in one row.
     """
-    member = F.struct("txn_date", "txn_type", "amount")
-    return (with_period(read_table(spark, base_dir, "txn_records"))
-            .groupBy("account_number", "month", "year")
-            .agg(F.sort_array(F.collect_list(member)).alias("members"), F.count(F.lit(1)).alias("n")))
+    return group_records(with_period(read_table(spark, base_dir, "txn_records")),
+                         ["account_number", "month", "year"], ["txn_date", "txn_type", "amount"])
 
 
 def grouped_text_lines(txns: DataFrame) -> DataFrame:
