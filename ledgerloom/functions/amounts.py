@@ -38,7 +38,11 @@ def parse_padded_int64(amount: str | Column) -> Column:
     other malformed text is still an error under ANSI mode, and a missing
     amount adds nothing.
     """
-    return F.regexp_replace(_col(amount), r"^0+([+-])", "$1").cast("bigint")
+    c = _col(amount)
+    # Only text starting with a zero can carry padding before a sign; the
+    # cheap prefix test keeps the regular expression off almost every row.
+    unpadded = F.when(c.startswith("0"), F.regexp_replace(c, r"^0+([+-])", "$1")).otherwise(c)
+    return unpadded.cast("bigint")
 
 
 def routed_amount(txn_type: str | Column, amount: str | Column,
