@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import midnight_utc, strict_txn_date
-from ledgerloom.operators.ledger import debit_credit_columns, with_period
+from ledgerloom.operators.ledger import debit_credit_columns, ledger_totals, with_period
 from ledgerloom.plans.ingest import validate_txns
 from ledgerloom.streaming.sinks import EpochTable
 
@@ -101,39 +103,60 @@ def run_txn_quarantine(spark: SparkSession, landing_glob: str, out_dir: str,
     return valid_table.rows()
 
 
+def month_close_time(txn_date: str = "txn_date") -> F.Column:
+    """Midnight UTC that ends the calendar month of a valid transaction date."""
+    return midnight_utc(F.add_months(F.trunc(strict_txn_date(txn_date), "month"), 1))
+
+
 def run_closed_month_balances(spark: SparkSession, landing_glob: str, out_dir: str,
-                              lateness: str = "30 days", max_files_per_trigger: int = 1) -> DataFrame:
-    """Monthly balances that close once the stream has moved ``lateness`` past them.
-
-    Event time is midnight UTC of the transaction date (rows without a valid
-    date cannot be placed in a month and are left out).  Rows are summed per
-    account and day; a day is final, and emitted once, when the watermark
-    (latest event time seen minus ``lateness``) passes its end, and rows
-    older than the watermark are dropped.  State therefore holds only the
-    open days.  A month's balance is the sum of its final days; ``closed``
-    says whether the watermark has passed the month's end.
+                              lateness_days: int = 30, max_files_per_trigger: int = 1) -> DataFrame:
+    """Monthly balances that close once the stream is ``lateness_days`` past a month's end.
+
+    The watermark of a micro-batch is the latest transaction date seen in
+    earlier micro-batches minus the allowance.  A row whose month ended at
+    or before that watermark arrives too late: it is set aside in a
+    ``late`` table and counted nowhere.  Other rows are summed per account,
+    month and year within the micro-batch (partially, before any shuffle)
+    and the partial sums are appended; a month's balance is the sum of its
+    partials, and ``closed`` says whether the final watermark has passed
+    the month's end.  Rows without a valid date cannot be placed in a
+    month and are left out.  Each micro-batch writes through
+    :class:`EpochTable`, so a replay after a failure changes nothing.
+
+    Spark's own watermark only guarantees that state is evicted, not that
+    every late row is dropped, hence the explicit rule.
     """
-    _use_rocksdb_state(spark)
-    debit, credit = debit_credit_columns()
-    d = strict_txn_date("txn_date")
-    events = (with_period(txn_stream(spark, landing_glob, max_files_per_trigger))
-              .withColumn("_d", d).where(F.col("_d").isNotNull())
-              .withColumn("event_time", midnight_utc("_d"))
-              .withWatermark("event_time", lateness))
-    days = (events.groupBy(F.window("event_time", "1 day").alias("day"), *PERIOD_KEYS)
-            .agg(F.sum(debit).alias("debit"), F.sum(credit).alias("credit"))
-            .select(F.col("day.end").alias("day_end"), *PERIOD_KEYS, "debit", "credit"))
-    table = EpochTable(spark, f"{out_dir}/days",
-                       "day_end timestamp, account_number string, month string, year string, "
-                       "debit bigint, credit bigint")
-    query = (days.writeStream.outputMode("append").foreachBatch(table.writer())
-             .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    progress = query.lastProgress or {}
-    watermark = (progress.get("eventTime") or {}).get("watermark")
-    final = (table.rows().groupBy(*PERIOD_KEYS)
-             .agg(F.sum("debit").alias("_d"), F.sum("credit").alias("_c"), F.max("day_end").alias("_last")))
-    month_end = F.add_months(F.to_date(F.concat(F.lit("01"), "month", "year"), "ddMMMyyyy"), 1)
-    closed = (midnight_utc(month_end) <= F.to_timestamp(F.lit(watermark))) if watermark else F.lit(False)
-    return final.select(*PERIOD_KEYS, (F.col("_d") - F.col("_c")).alias("balance"),
-                        F.coalesce(closed, F.lit(False)).alias("closed"))
+    partials = EpochTable(spark, f"{out_dir}/partials",
+                          "account_number string, month string, year string, debit bigint, credit bigint")
+    late = EpochTable(spark, f"{out_dir}/late", TXN_RECORD_SCHEMA)
+    clock = EpochTable(spark, f"{out_dir}/clock", "max_event_time timestamp")
+    allowance = F.expr(f"INTERVAL {int(lateness_days)} DAYS")
+
+    def watermark_before(epoch_id: int):
+        # One row per earlier epoch: a tiny table, reduced to one value.
+        latest = clock.rows(before_epoch=epoch_id).agg(F.max("max_event_time")).first()[0]
+        return None if latest is None else latest - dt.timedelta(days=int(lateness_days))
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        watermark = watermark_before(epoch_id)
+        dated = (with_period(batch).withColumn("_close", month_close_time())
+                 .where(F.col("_close").isNotNull()).persist())
+        try:
+            is_late = (F.col("_close") <= F.lit(watermark)) if watermark is not None else F.lit(False)
+            late.write(dated.where(is_late).select(*[c.split(" ")[0] for c in TXN_RECORD_SCHEMA.split(", ")]),
+                       epoch_id)
+            on_time = dated.where(~is_late)
+            partials.write(ledger_totals(on_time, PERIOD_KEYS).select(*PERIOD_KEYS, "debit", "credit"), epoch_id)
+            clock.write(dated.agg(F.max(midnight_utc(strict_txn_date("txn_date"))).alias("max_event_time")),
+                        epoch_id)
+        finally:
+            dated.unpersist()
+
+    _run(txn_stream(spark, landing_glob, max_files_per_trigger), "append", write, f"{out_dir}/_checkpoint")
+    latest = clock.rows().agg(F.max("max_event_time")).first()[0]
+    final_watermark = F.lit(latest) - allowance if latest is not None else F.lit(None).cast("timestamp")
+    month_end = midnight_utc(F.add_months(F.to_date(F.concat(F.lit("01"), "month", "year"), "ddMMMyyyy"), 1))
+    return (partials.rows().groupBy(*PERIOD_KEYS)
+            .agg(F.sum("debit").alias("_d"), F.sum("credit").alias("_c"))
+            .select(*PERIOD_KEYS, (F.col("_d") - F.col("_c")).alias("balance"),
+                    F.coalesce(month_end <= final_watermark, F.lit(False)).alias("closed")))

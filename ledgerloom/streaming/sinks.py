@@ -42,9 +42,11 @@ class EpochTable:
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).option("basePath", self.root).parquet(self.root)
 
-    def rows(self) -> DataFrame:
-        """Every row of the latest try of each epoch."""
+    def rows(self, before_epoch: int | None = None) -> DataFrame:
+        """Every row of the latest try of each epoch (only epochs before ``before_epoch`` if given)."""
         rows = self._all()
+        if before_epoch is not None:
+            rows = rows.where(F.col("epoch") < F.lit(before_epoch))
         tries = rows.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
         return rows.join(tries, ["epoch", "attempt"], "left_semi").drop("epoch", "attempt")
 

@@ -53,9 +53,7 @@ def sf_medium() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     """Small tables with nulls, repeated rows and repeated keys."""
-    root = data_root()
-    # The odd-case tables sit beside the scale folders.
-    return f"{os.path.dirname(root)}/odd" if not os.path.isdir(f"{root}/odd") else f"{root}/odd"
+    return f"{data_root()}/odd"
 
 
 @pytest.fixture()
