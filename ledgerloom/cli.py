@@ -36,6 +36,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "repeated_txn_lines": ledger.repeated_txn_lines,
     "approx_accounts_per_month": ledger.approx_accounts_per_month,
     "approx_amount_quantiles": ledger.approx_amount_quantiles,
+    "account_balance_history": ledger.account_balance_history,
+    "late_restatements": ledger.late_restatements,
     "monthly_statement": statements.monthly_statement,
     "account_txn_groups": statements.account_txn_groups,
     "grouped_txn_text_export": statements.grouped_txn_text_export,

@@ -12,7 +12,7 @@ states its result independently; the test suite compares the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import INTEGER_TEXT_PATTERN, parse_padded_int64
@@ -277,6 +277,68 @@ def late_txn_report(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.max("_delay").cast("int").alias("max_delay_days")))
 
 
+_VALID_DATE_SQL = """regexp_full_match(txn_date, '[0-9]{2}(JAN|FEB|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC)[0-9]{4}')
+    AND try_strptime(txn_date, '%d%b%Y') IS NOT NULL"""
+_SIGNED_SQL = """CASE WHEN txn_type = 'D' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0)
+            WHEN txn_type = 'c' THEN -coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0)
+            ELSE 0 END"""
+
+
+def _calendar_txns(txns: DataFrame) -> DataFrame:
+    """Transactions with a valid date, with calendar ``year`` and ``month`` numbers."""
+    d = strict_txn_date("txn_date")
+    return (txns.withColumn("_d", d).where(F.col("_d").isNotNull())
+            .withColumn("year", F.year("_d")).withColumn("month", F.month("_d")))
+
+
+ACCOUNT_BALANCE_HISTORY_SQL = f"""
+WITH m AS (
+  SELECT account_number, CAST(year(strptime(txn_date, '%d%b%Y')) AS INTEGER) AS year,
+         CAST(month(strptime(txn_date, '%d%b%Y')) AS INTEGER) AS month,
+         CAST(sum({_SIGNED_SQL}) AS BIGINT) AS balance
+  FROM txn_records WHERE {_VALID_DATE_SQL} GROUP BY 1, 2, 3)
+SELECT *, CAST(sum(balance) OVER (PARTITION BY account_number ORDER BY year, month
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_balance
+FROM m
+"""
+
+
+def account_balance_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account and calendar month: the month's balance and the running balance to date.
+
+    Only rows with a valid date can be placed in calendar order.  The
+    running sum is a window over an account's months, after aggregation, so
+    its size is bounded by the number of months, however busy the account.
+    """
+    months = ledger_totals(_calendar_txns(_txns(spark, base_dir)), ["account_number", "year", "month"])
+    w = (Window.partitionBy("account_number").orderBy("year", "month")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return months.select("account_number", "year", "month", "balance",
+                         F.sum("balance").over(w).alias("running_balance"))
+
+
+LATE_RESTATEMENTS_SQL = f"""
+SELECT account_number, CAST(year(strptime(txn_date, '%d%b%Y')) AS INTEGER) AS year,
+       CAST(month(strptime(txn_date, '%d%b%Y')) AS INTEGER) AS month,
+       count(*) AS late_rows, CAST(sum({_SIGNED_SQL}) AS BIGINT) AS restated_amount
+FROM txn_records
+WHERE {_VALID_DATE_SQL}
+  AND floor((epoch(received_at) - epoch(CAST(CAST(strptime(txn_date, '%d%b%Y') AS DATE) AS TIMESTAMP))) / 86400) > 30
+GROUP BY 1, 2, 3
+"""
+
+
+def late_restatements(spark: SparkSession, base_dir: str, late_after_days: int = 30) -> DataFrame:
+    """Per account and calendar month: rows that arrived more than 30 days late and the
+    balance change (debit minus credit) they restated after the month was reported."""
+    delay = F.floor((F.unix_seconds("received_at") - F.unix_seconds(midnight_utc("_d"))) / F.lit(86400))
+    late = _calendar_txns(_txns(spark, base_dir)).where(delay > late_after_days)
+    return (ledger_totals(late, ["account_number", "year", "month"],
+                          extra_aggs=[F.count(F.lit(1)).alias("late_rows")])
+            .select("account_number", "year", "month", "late_rows",
+                    F.col("balance").alias("restated_amount")))
+
+
 REPEATED_TXN_LINES_SQL = """
 SELECT src_file, src_line, count(*) AS copies FROM txn_records GROUP BY 1, 2 HAVING count(*) >= 2
 """

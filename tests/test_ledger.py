@@ -23,6 +23,8 @@ CASES = [
     (ledger.txn_type_profile, ledger.TXN_TYPE_PROFILE_SQL),
     (ledger.late_txn_report, ledger.LATE_TXN_REPORT_SQL),
     (ledger.repeated_txn_lines, ledger.REPEATED_TXN_LINES_SQL),
+    (ledger.account_balance_history, ledger.ACCOUNT_BALANCE_HISTORY_SQL),
+    (ledger.late_restatements, ledger.LATE_RESTATEMENTS_SQL),
 ]
 
 
