@@ -21,7 +21,7 @@ from ledgerloom.operators.ledger import ledger_totals
 from ledgerloom.operators.positions import batch_winners, split_usable
 from ledgerloom.operators.store import CellStore
 from ledgerloom.plans.ingest import parse_txn_lines, source_columns
-from ledgerloom.plans.positions import _WINNERS, CATALOG_BY_ACCOUNT, WIDE_STATE_SQL, wide_batch_cells
+from ledgerloom.plans.positions import CATALOG_BY_ACCOUNT, WIDE_STATE_SQL, WIDE_WINNERS_SQL, wide_batch_cells
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.tables import read_table
 
@@ -40,7 +40,7 @@ POSITION_UPSERT_LOAD_SQL = WIDE_STATE_SQL
 ACCOUNT_ATOMIC_LOAD_SQL = WIDE_STATE_SQL
 
 POSITION_BULK_LOAD_SQL = f"""
-WITH {_WINNERS},
+WITH {WIDE_WINNERS_SQL},
 c AS (
   SELECT batch_id, acct_key || '_' || posn || '_0_account_number' AS row_key, 'account_number' AS qualifier,
          acct_key AS value FROM winners

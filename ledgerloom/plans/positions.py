@@ -202,11 +202,17 @@ def cell_value_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 _VALID = ("acct_key IS NOT NULL AND posn IS NOT NULL AND NOT contains(acct_key, '_') "
           "AND NOT contains(posn, '_')")
-_WINNERS = f"""
+
+
+def _winners_sql(condition: str) -> str:
+    return f"""
 winners AS (
-  SELECT * FROM positions WHERE {_VALID}
+  SELECT * FROM positions WHERE {condition}
   QUALIFY row_number() OVER (PARTITION BY batch_id, acct_key, posn ORDER BY seq DESC) = 1)"""
-_WIDE_BATCH_CELLS = f"""WITH {_WINNERS},
+
+
+def _batch_cells_sql(winners: str) -> str:
+    return f"""WITH {winners},
 batch_cells AS (
   SELECT batch_id, acct_key, acct_key || '_' || posn AS row_key, 'pp_code' AS qualifier, pp_code AS value
   FROM winners WHERE pp_code IS NOT NULL
@@ -215,6 +221,10 @@ batch_cells AS (
   WHERE amount IS NOT NULL)"""
 
 
+WIDE_WINNERS_SQL = _winners_sql(_VALID)
+WIDE_BATCH_CELLS_SQL = _batch_cells_sql(WIDE_WINNERS_SQL)
+
+
 def wide_batch_cells(records: DataFrame) -> DataFrame:
     """Cells each batch writes in the wide layout: one winner per key and batch."""
     valid, _ = split_usable(records)
@@ -230,7 +240,7 @@ def wide_state(records: DataFrame) -> DataFrame:
 
 
 POSITION_STATE_AS_OF_SQL = f"""
-{_WIDE_BATCH_CELLS.replace("FROM positions WHERE", "FROM positions WHERE batch_id <= 70 AND")}
+{_batch_cells_sql(_winners_sql("batch_id <= 70 AND " + _VALID))}
 SELECT row_key, 'position' AS family, qualifier, value, batch_id FROM batch_cells
 QUALIFY row_number() OVER (PARTITION BY row_key, qualifier ORDER BY batch_id DESC) = 1
 """
@@ -243,7 +253,7 @@ def position_state_as_of(spark: SparkSession, base_dir: str, batch_id: int = 70)
 
 
 POSITION_CELL_CHANGES_SQL = f"""
-{_WIDE_BATCH_CELLS},
+{WIDE_BATCH_CELLS_SQL},
 ordered AS (
   SELECT batch_id, row_key, qualifier, value AS new_value,
          lag(value) OVER (PARTITION BY row_key, qualifier ORDER BY batch_id) AS old_value
@@ -268,7 +278,7 @@ def position_cell_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 POSITION_LOAD_MARKERS_SQL = f"""
-WITH {_WINNERS}
+WITH {WIDE_WINNERS_SQL}
 SELECT 'wide' AS target, batch_id, acct_key, count(pp_code) + count(posn) + count(amount) AS cell_count
 FROM winners GROUP BY batch_id, acct_key
 """
@@ -329,7 +339,7 @@ def generic_row_upsert_joined_key(spark: SparkSession, base_dir: str) -> DataFra
 
 
 WIDE_STATE_SQL = f"""
-{_WIDE_BATCH_CELLS}
+{WIDE_BATCH_CELLS_SQL}
 SELECT row_key, 'position' AS family, qualifier, value FROM batch_cells
 QUALIFY row_number() OVER (PARTITION BY row_key, qualifier ORDER BY batch_id DESC) = 1
 """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.positions import latest_cells
 from ledgerloom.operators.store import CellStore, SnapshotTable
-from ledgerloom.plans.positions import _WIDE_BATCH_CELLS, wide_batch_cells
+from ledgerloom.plans.positions import WIDE_BATCH_CELLS_SQL, wide_batch_cells
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.tables import read_table
 
@@ -117,7 +117,7 @@ def load_progress_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 POSITION_STORE_MERGE_SQL = f"""
-{_WIDE_BATCH_CELLS}, {_VISIBLE_SQL},
+{WIDE_BATCH_CELLS_SQL}, {_VISIBLE_SQL},
 layered AS (
   SELECT row_key, family, qualifier, value, batch_id, 0 AS layer FROM visible
   UNION ALL SELECT row_key, 'position', qualifier, value, batch_id, 1 FROM batch_cells)
@@ -142,7 +142,7 @@ def position_store_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 POSITION_LOAD_RESUME_SQL = f"""
-{_WIDE_BATCH_CELLS}
+{WIDE_BATCH_CELLS_SQL}
 SELECT batch_id, row_key, 'position' AS family, qualifier, value FROM batch_cells b
 WHERE NOT EXISTS (SELECT 1 FROM load_marks m
                   WHERE m.target = 'wide' AND m.batch_id = b.batch_id AND m.acct_key = b.acct_key)
