@@ -52,9 +52,14 @@ def work_dir(spark: SparkSession) -> str:
     folder (also registered as its checkpoint folder); a cluster session
     raises, because a machine-local folder is not visible to executors.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    if configured:
+        if not sc.getCheckpointDir():
+            # Set on a running session: register it so checkpoint() can use it.
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    configured = sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not _is_local(spark):
