@@ -25,6 +25,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.sources.tables import read_parquet_or_empty
+
 CELL_SCHEMA = ("row_key string, family string, qualifier string, value string, acct_key string, "
                "batch_id bigint, attempt string")
 MARK_SCHEMA = ("target string, batch_id bigint, acct_key string, cell_count bigint, "
@@ -55,13 +57,7 @@ class CellStore:
         return f"{self.root}/{kind}"
 
     def _read(self, kind: str, schema: str) -> DataFrame:
-        path = self._path(kind)
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", path).parquet(path)
+        return read_parquet_or_empty(self.spark, self._path(kind), schema)
 
     def cells(self) -> DataFrame:
         """Every stored cell version of every attempt, published or not."""

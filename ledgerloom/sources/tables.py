@@ -6,6 +6,7 @@ the scan; Spark prunes columns and pushes filters into it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,3 +22,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def table_columns(spark: SparkSession, base_dir: str, name: str) -> list[str]:
     """Column names of a table, read from the file footer only."""
     return spark.read.parquet(table_path(base_dir, name)).columns
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet folder read with ``schema`` (partition folders discovered from
+    ``path``), or an empty frame of that schema when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -14,12 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.store import new_attempt_id
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+from ledgerloom.sources.tables import read_parquet_or_empty
 
 
 class EpochTable:
@@ -37,10 +32,7 @@ class EpochTable:
         return self.write
 
     def _all(self) -> DataFrame:
-        full = f"{self.schema}, epoch bigint, attempt string"
-        if not path_exists(self.spark, self.root):
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).option("basePath", self.root).parquet(self.root)
+        return read_parquet_or_empty(self.spark, self.root, f"{self.schema}, epoch bigint, attempt string")
 
     def rows(self, before_epoch: int | None = None) -> DataFrame:
         """Every row of the latest try of each epoch (only epochs before ``before_epoch`` if given)."""
