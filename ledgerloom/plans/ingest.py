@@ -7,6 +7,8 @@ and line, plus the name of the first check it failed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,25 +36,21 @@ def first_failure(checks: list[tuple[str, Column]]) -> Column:
     return expr
 
 
-def write_split(valid: DataFrame, quarantined: DataFrame, out_dir: str) -> DataFrame:
-    """Write valid rows and quarantined rows as two tables; return the valid table."""
-    quarantined.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    valid.write.mode("errorifexists").parquet(f"{out_dir}/valid")
-    return valid.sparkSession.read.parquet(f"{out_dir}/valid")
-
-
-def write_checked(tagged: DataFrame, columns: list[str], typed: dict[str, Column], out_dir: str) -> DataFrame:
+def write_checked(tagged: DataFrame, columns: list[str], typed: dict[str, Column], out_dir: str,
+                  quarantine_only: Sequence[str] = ()) -> DataFrame:
     """Write every row once, partitioned by outcome, and return the valid rows.
 
     ``tagged`` carries a ``reason`` (null when valid).  ``typed`` gives the
     typed value of columns that change type; a quarantined row keeps their
-    original text in ``raw_<column>`` instead.  One scan of the input feeds
+    original text in ``raw_<column>`` instead.  ``quarantine_only`` columns
+    (such as the raw line) are kept for quarantined rows only.  One scan of the input feeds
     both outcomes, so ingest reads its input once however large it is.
     """
     ok = F.col("reason").isNull()
     out = tagged.select(
         *[F.when(ok, typed[c]).alias(c) if c in typed else F.col(c) for c in columns],
         *[F.when(~ok, F.col(c)).alias(f"raw_{c}") for c in typed],
+        *[F.when(~ok, F.col(c)).alias(c) for c in quarantine_only],
         "reason", F.when(ok, F.lit("valid")).otherwise(F.lit("quarantine")).alias("outcome"))
     out.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
     schema = out.schema
@@ -118,24 +116,32 @@ def strip_line_end(value: str | Column = "value") -> Column:
     return F.regexp_replace(c, "\r$", "")
 
 
-def parse_txn_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Four text fields per line, split on every comma with no quoting.
+def tag_txn_lines(lines: DataFrame) -> DataFrame:
+    """Non-header lines with their four text fields and a ``reason`` for short lines.
 
-    Header lines are skipped.  Lines with fewer than four pieces (blank and
-    junk lines included) are quarantined with their file and line number;
-    pieces after the fourth are ignored.
+    A trailing carriage return is dropped and lines equal to the header are
+    skipped.  The rest split on every comma with no quoting: pieces 1 to 4
+    are account, date, type and amount as written, later pieces are ignored,
+    and a line with fewer than four pieces (blank and junk lines included)
+    gets the reason ``fields``.
     """
-    line = strip_line_end("value")
-    body = lines.withColumn("_line", line).where(F.col("_line") != HEADER_LINE)
+    body = lines.withColumn("_line", strip_line_end("value")).where(F.col("_line") != HEADER_LINE)
     pieces = F.split(F.col("_line"), ",", -1)
-    tagged = body.withColumn("_p", pieces)
-    parsed = tagged.where(F.size("_p") >= 4).select(
-        "src_file", "line_no",
-        F.col("_p")[0].alias("account"), F.col("_p")[1].alias("txn_date"),
-        F.col("_p")[2].alias("txn_type"), F.col("_p")[3].alias("amount"))
-    short = tagged.where(F.size("_p") < 4).select("src_file", "line_no", "value",
-                                                  F.lit("fields").alias("reason"))
-    return parsed, short
+    names = ("account", "txn_date", "txn_type", "amount")
+    return (body.withColumn("_p", pieces)
+            .select("src_file", "line_no", "value",
+                    *[F.get(F.col("_p"), i).alias(n) for i, n in enumerate(names)],
+                    F.when(F.size("_p") < 4, F.lit("fields")).alias("reason")))
+
+
+TXN_LINE_COLUMNS = ["src_file", "line_no", "account", "txn_date", "txn_type", "amount"]
+
+
+def parse_txn_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Four text fields per line, and the short lines with file, line number and reason."""
+    tagged = tag_txn_lines(lines)
+    return (tagged.where(F.col("reason").isNull()).select(*TXN_LINE_COLUMNS),
+            tagged.where(F.col("reason").isNotNull()).select("src_file", "line_no", "value", "reason"))
 
 
 TXN_TEXT_INGEST_SQL = """
@@ -149,8 +155,9 @@ FROM p WHERE len(f) >= 4
 
 def txn_text_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse raw transaction lines into four text fields; quarantine short lines."""
-    parsed, short = parse_txn_lines(read_table(spark, base_dir, "txn_lines"))
-    return write_split(parsed, short, out_dir or scratch_path(spark, "txn-text-ingest"))
+    tagged = tag_txn_lines(read_table(spark, base_dir, "txn_lines"))
+    return write_checked(tagged, TXN_LINE_COLUMNS, {}, out_dir or scratch_path(spark, "txn-text-ingest"),
+                         quarantine_only=["value"])
 
 
 def read_lines_as_csv(lines: DataFrame, header: tuple[str, ...] = TXN_FILE_HEADER) -> DataFrame:
