@@ -135,10 +135,23 @@ def merged_state(stored_versions: DataFrame, incoming_cells: DataFrame) -> DataF
             .select(*CELL_KEY, "_v.value", "_v.batch_id"))
 
 
-def position_store_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Visible store with the incoming position batches applied on top."""
-    incoming = wide_batch_cells(read_table(spark, base_dir, "positions"))
-    return merged_state(visible_versions(spark, base_dir), incoming)
+def merge_into_store(spark: SparkSession, base_dir: str, overlay_dir: str) -> DataFrame:
+    """Load the incoming position batches on top of the existing store and return the new state.
+
+    The given store tables are never rewritten: incoming cells and their
+    markers go to a :class:`CellStore` at ``overlay_dir``, and readers combine
+    the existing visible versions with the overlay's marked ones, the overlay
+    taking precedence.  Rerunning skips the pairs already marked, so the
+    state does not change.
+    """
+    overlay = CellStore(spark, overlay_dir, target="wide")
+    overlay.load(wide_batch_cells(read_table(spark, base_dir, "positions")))
+    return merged_state(visible_versions(spark, base_dir), overlay.visible_versions())
+
+
+def position_store_merge(spark: SparkSession, base_dir: str, overlay_dir: str | None = None) -> DataFrame:
+    """Visible store with the incoming position batches applied on top (written as an overlay)."""
+    return merge_into_store(spark, base_dir, overlay_dir or scratch_path(spark, "merge-overlay"))
 
 
 POSITION_LOAD_RESUME_SQL = f"""
@@ -155,9 +168,10 @@ def resume_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return cells.join(wide_marks(spark, base_dir), ["batch_id", "acct_key"], "left_anti")
 
 
-def position_load_resume(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cells a restarted wide load writes: only pairs without a marker."""
-    return resume_cells(spark, base_dir).select("batch_id", "row_key", "family", "qualifier", "value")
+def position_load_resume(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Restart a wide load: write and mark only the pairs without a marker; return what was written."""
+    resumed = run_position_load_resume(spark, base_dir, store_dir or scratch_path(spark, "resume-store"))
+    return resumed.visible_versions().select("batch_id", "row_key", "family", "qualifier", "value")
 
 
 def run_position_load_resume(spark: SparkSession, base_dir: str, store_dir: str) -> CellStore:

@@ -40,9 +40,19 @@ def test_atomic_load_after_a_stop(spark, sf_small, tmp_dir):
 def test_resume_writes_only_unmarked_pairs_once(spark, sf_small, tmp_dir):
     resumed = store.run_position_load_resume(spark, sf_small, tmp_dir)
     written = _rows(resumed.cells().select("batch_id", "row_key", "family", "qualifier", "value"))
-    assert written == _rows(store.position_load_resume(spark, sf_small))
+    assert written == _rows(store.resume_cells(spark, sf_small)
+                            .select("batch_id", "row_key", "family", "qualifier", "value"))
     marked = resumed.marks().select("batch_id", "acct_key")
     already = read_table(spark, sf_small, "load_marks").where("target = 'wide'").select("batch_id", "acct_key")
     assert marked.join(already, ["batch_id", "acct_key"], "left_semi").count() == 0
     store.run_position_load_resume(spark, sf_small, tmp_dir)
     assert resumed.cells().count() == len(written)
+
+
+def test_merge_rerun_leaves_state_unchanged(spark, sf_small, tmp_dir):
+    first = _rows(store.position_store_merge(spark, sf_small, tmp_dir))
+    assert len(first) > 0
+    again = _rows(store.position_store_merge(spark, sf_small, tmp_dir))
+    assert first == again
+    marks = CellStore(spark, tmp_dir).marks().groupBy("batch_id", "acct_key").count()
+    assert marks.where(F.col("count") > 1).count() == 0
