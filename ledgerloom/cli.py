@@ -63,7 +63,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "cell_value_bytes": positions.cell_value_bytes,
     "position_state_as_of": positions.position_state_as_of,
     "position_cell_changes": positions.position_cell_changes,
-    "position_load_markers": positions.position_load_markers,
+    "position_load_markers": loads.position_load_markers,
     "generic_row_upsert": positions.generic_row_upsert,
     "generic_row_upsert_joined_key": positions.generic_row_upsert_joined_key,
     "monthly_balance_cells": loads.monthly_balance_cells,

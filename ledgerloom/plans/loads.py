@@ -21,7 +21,12 @@ from ledgerloom.operators.ledger import ledger_totals
 from ledgerloom.operators.positions import batch_winners, split_usable
 from ledgerloom.operators.store import CellStore
 from ledgerloom.plans.ingest import parse_txn_lines, source_columns
-from ledgerloom.plans.positions import CATALOG_BY_ACCOUNT, WIDE_STATE_SQL, WIDE_WINNERS_SQL, wide_batch_cells
+from ledgerloom.plans.positions import (
+    CATALOG_BY_ACCOUNT,
+    WIDE_STATE_SQL,
+    WIDE_WINNERS_SQL,
+    wide_batch_cells,
+)
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.tables import read_table
 
@@ -80,6 +85,13 @@ def position_upsert_load(spark: SparkSession, base_dir: str, store_dir: str | No
     return store.visible().select(*CELL_COLUMNS)
 
 
+def position_load_markers(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Run the wide-layout load and return the completion markers it appended after its cells."""
+    store = load_wide(spark, read_table(spark, base_dir, "positions"),
+                      _store_dir(spark, store_dir, "marked-store"))
+    return store.marks().select("target", "batch_id", "acct_key", "cell_count")
+
+
 def account_atomic_load(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Wide-layout load in which each account's cells of a batch appear together.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans import ingest as I
 from ledgerloom.plans import loads as L
+from ledgerloom.plans import positions
 from ledgerloom.sources.tables import read_table
 from tests.oracle import assert_same_rows
 
@@ -24,6 +25,7 @@ CASES = [
     (L.position_catalog_load, L.POSITION_CATALOG_LOAD_SQL),
     (L.monthly_balance_cells, L.MONTHLY_BALANCE_CELLS_SQL),
     (L.monthly_balance_load, L.MONTHLY_BALANCE_LOAD_SQL),
+    (L.position_load_markers, positions.POSITION_LOAD_MARKERS_SQL),
 ]
 
 
