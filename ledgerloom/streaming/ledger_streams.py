@@ -132,10 +132,18 @@ def run_closed_month_balances(spark: SparkSession, landing_glob: str, out_dir: s
     clock = EpochTable(spark, f"{out_dir}/clock", "max_event_time timestamp")
     allowance = F.expr(f"INTERVAL {int(lateness_days)} DAYS")
 
+    # Latest event time per committed epoch.  foreachBatch runs on the driver, so the
+    # log is read from storage once per (re)start and then kept up to date here.
+    seen: dict[int, dt.datetime] = {}
+    loaded = []
+
     def watermark_before(epoch_id: int):
-        # One row per earlier epoch: a tiny table, reduced to one value.
-        latest = clock.rows(before_epoch=epoch_id).agg(F.max("max_event_time")).first()[0]
-        return None if latest is None else latest - dt.timedelta(days=int(lateness_days))
+        if not loaded:
+            for row in clock.rows(with_epoch=True).where(F.col("max_event_time").isNotNull()).collect():
+                seen[row["epoch"]] = row["max_event_time"]
+            loaded.append(True)
+        earlier = [t for e, t in seen.items() if e < epoch_id]
+        return max(earlier) - dt.timedelta(days=int(lateness_days)) if earlier else None
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         watermark = watermark_before(epoch_id)
@@ -147,8 +155,10 @@ def run_closed_month_balances(spark: SparkSession, landing_glob: str, out_dir: s
                        epoch_id)
             on_time = dated.where(~is_late)
             partials.write(ledger_totals(on_time, PERIOD_KEYS).select(*PERIOD_KEYS, "debit", "credit"), epoch_id)
-            clock.write(dated.agg(F.max(midnight_utc(strict_txn_date("txn_date"))).alias("max_event_time")),
-                        epoch_id)
+            latest = dated.agg(F.max(midnight_utc(strict_txn_date("txn_date")))).first()[0]
+            clock.write(spark.createDataFrame([(latest,)], "max_event_time timestamp"), epoch_id)
+            if latest is not None:
+                seen[epoch_id] = latest
         finally:
             dated.unpersist()
 

@@ -34,13 +34,18 @@ class EpochTable:
     def _all(self) -> DataFrame:
         return read_parquet_or_empty(self.spark, self.root, f"{self.schema}, epoch bigint, attempt string")
 
-    def rows(self, before_epoch: int | None = None) -> DataFrame:
-        """Every row of the latest try of each epoch (only epochs before ``before_epoch`` if given)."""
+    def rows(self, before_epoch: int | None = None, with_epoch: bool = False) -> DataFrame:
+        """Every row of the latest try of each epoch.
+
+        ``before_epoch`` keeps only earlier epochs; ``with_epoch`` keeps the
+        ``epoch`` column.
+        """
         rows = self._all()
         if before_epoch is not None:
             rows = rows.where(F.col("epoch") < F.lit(before_epoch))
         tries = rows.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
-        return rows.join(tries, ["epoch", "attempt"], "left_semi").drop("epoch", "attempt")
+        kept = rows.join(tries, ["epoch", "attempt"], "left_semi").drop("attempt")
+        return kept if with_epoch else kept.drop("epoch")
 
     def latest_by_key(self, keys: Sequence[str]) -> DataFrame:
         """Per key, the row of the latest epoch (and try) that wrote it."""
