@@ -68,7 +68,14 @@ class CellStore:
         return self._read("marks", MARK_SCHEMA).where(F.col("target") == self.target)
 
     def quarantine(self, schema: str) -> DataFrame:
-        return self._read("quarantine", schema + ", reason string, attempt string")
+        """Rows the latest try refused, with their reason.
+
+        Every try checks its whole input again, so the latest try's
+        quarantine is complete and earlier tries' copies are ignored.
+        """
+        rows = self._read("quarantine", schema + ", reason string, attempt string")
+        latest = rows.agg(F.max("attempt").alias("attempt"))
+        return rows.join(latest, ["attempt"], "left_semi").drop("attempt")
 
     # -- reading ----------------------------------------------------------
     def visible_versions(self) -> DataFrame:

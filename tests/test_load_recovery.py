@@ -56,3 +56,14 @@ def test_merge_rerun_leaves_state_unchanged(spark, sf_small, tmp_dir):
     assert first == again
     marks = CellStore(spark, tmp_dir).marks().groupBy("batch_id", "acct_key").count()
     assert marks.where(F.col("count") > 1).count() == 0
+
+
+def test_quarantine_is_read_once_after_reruns(spark, sf_small, tmp_dir):
+    loads.position_upsert_load(spark, sf_small, tmp_dir)
+    loads.position_upsert_load(spark, sf_small, tmp_dir)
+    quarantined = CellStore(spark, tmp_dir).quarantine(
+        "batch_id bigint, seq bigint, acct_key string, pp_code string, posn string, amount string")
+    positions = read_table(spark, sf_small, "positions")
+    _, expected = split_usable(positions)
+    assert quarantined.count() == expected.count() > 0
+    assert quarantined.where(F.col("reason").isNull()).count() == 0
