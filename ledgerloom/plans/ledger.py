@@ -37,10 +37,13 @@ def _txns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- balances -------------------------------------------------------------
 
-MONTHLY_BALANCE_SQL = """
+# A counted amount in DuckDB: zeros before a sign dropped, missing as 0.
+AMOUNT_SQL = "coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0)"
+
+MONTHLY_BALANCE_SQL = f"""
 SELECT account_number, substring(txn_date, 3, 3) AS month, substring(txn_date, 6, 4) AS year,
-       CAST(sum(CASE WHEN txn_type = 'D' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END)
-          - sum(CASE WHEN txn_type = 'c' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END) AS BIGINT) AS balance
+       CAST(sum(CASE WHEN txn_type = 'D' THEN {AMOUNT_SQL} ELSE 0 END)
+          - sum(CASE WHEN txn_type = 'c' THEN {AMOUNT_SQL} ELSE 0 END) AS BIGINT) AS balance
 FROM txn_records GROUP BY 1, 2, 3
 """
 
@@ -50,10 +53,10 @@ def monthly_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     return period_balance(_txns(spark, base_dir))
 
 
-MONTHLY_BALANCE_ANY_CASE_CREDIT_SQL = """
+MONTHLY_BALANCE_ANY_CASE_CREDIT_SQL = f"""
 SELECT account_number, substring(txn_date, 3, 3) AS month, substring(txn_date, 6, 4) AS year,
-       CAST(sum(CASE WHEN txn_type = 'D' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END)
-          - sum(CASE WHEN txn_type IN ('c', 'C') THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END) AS BIGINT) AS balance
+       CAST(sum(CASE WHEN txn_type = 'D' THEN {AMOUNT_SQL} ELSE 0 END)
+          - sum(CASE WHEN txn_type IN ('c', 'C') THEN {AMOUNT_SQL} ELSE 0 END) AS BIGINT) AS balance
 FROM txn_records GROUP BY 1, 2, 3
 """
 
@@ -63,10 +66,10 @@ def monthly_balance_any_case_credit(spark: SparkSession, base_dir: str) -> DataF
     return period_balance(_txns(spark, base_dir), credit_codes=("c", "C"))
 
 
-MONTH_OF_YEAR_BALANCE_SQL = """
+MONTH_OF_YEAR_BALANCE_SQL = f"""
 SELECT account_number, substring(txn_date, 3, 3) AS month,
-       CAST(sum(CASE WHEN txn_type = 'D' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END)
-          - sum(CASE WHEN txn_type = 'c' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END) AS BIGINT) AS balance
+       CAST(sum(CASE WHEN txn_type = 'D' THEN {AMOUNT_SQL} ELSE 0 END)
+          - sum(CASE WHEN txn_type = 'c' THEN {AMOUNT_SQL} ELSE 0 END) AS BIGINT) AS balance
 FROM txn_records GROUP BY 1, 2
 """
 
@@ -76,12 +79,12 @@ def month_of_year_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     return period_balance(_txns(spark, base_dir), keys=("account_number", "month"))
 
 
-ACCOUNT_BALANCE_SQL = """
+ACCOUNT_BALANCE_SQL = f"""
 SELECT account_number,
-       CAST(sum(CASE WHEN txn_type = 'D' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END) AS BIGINT) AS debit,
-       CAST(sum(CASE WHEN txn_type = 'C' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END) AS BIGINT) AS credit,
-       CAST(sum(CASE WHEN txn_type = 'D' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END)
-          - sum(CASE WHEN txn_type = 'C' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END) AS BIGINT) AS balance
+       CAST(sum(CASE WHEN txn_type = 'D' THEN {AMOUNT_SQL} ELSE 0 END) AS BIGINT) AS debit,
+       CAST(sum(CASE WHEN txn_type = 'C' THEN {AMOUNT_SQL} ELSE 0 END) AS BIGINT) AS credit,
+       CAST(sum(CASE WHEN txn_type = 'D' THEN {AMOUNT_SQL} ELSE 0 END)
+          - sum(CASE WHEN txn_type = 'C' THEN {AMOUNT_SQL} ELSE 0 END) AS BIGINT) AS balance
 FROM txn_records GROUP BY 1
 """
 
@@ -106,10 +109,10 @@ def monthly_txn_count(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("txn_count")))
 
 
-MONTHLY_BALANCE_DEDUP_SQL = """
+MONTHLY_BALANCE_DEDUP_SQL = f"""
 SELECT account_number, substring(txn_date, 3, 3) AS month, substring(txn_date, 6, 4) AS year,
-       CAST(sum(CASE WHEN txn_type = 'D' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END)
-          - sum(CASE WHEN txn_type = 'c' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END) AS BIGINT) AS balance
+       CAST(sum(CASE WHEN txn_type = 'D' THEN {AMOUNT_SQL} ELSE 0 END)
+          - sum(CASE WHEN txn_type = 'c' THEN {AMOUNT_SQL} ELSE 0 END) AS BIGINT) AS balance
 FROM (SELECT DISTINCT * FROM txn_records) GROUP BY 1, 2, 3
 """
 
@@ -124,12 +127,12 @@ def monthly_balance_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return period_balance(_txns(spark, base_dir).distinct())
 
 
-ACCOUNT_MONTH_SUMMARY_SQL = """
+ACCOUNT_MONTH_SUMMARY_SQL = f"""
 SELECT account_number, substring(txn_date, 3, 3) AS month, substring(txn_date, 6, 4) AS year,
-       CAST(sum(CASE WHEN txn_type = 'D' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END) AS BIGINT) AS debit_total,
-       CAST(sum(CASE WHEN txn_type = 'c' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END) AS BIGINT) AS credit_total,
-       CAST(sum(CASE WHEN txn_type = 'D' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END)
-          - sum(CASE WHEN txn_type = 'c' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END) AS BIGINT) AS balance,
+       CAST(sum(CASE WHEN txn_type = 'D' THEN {AMOUNT_SQL} ELSE 0 END) AS BIGINT) AS debit_total,
+       CAST(sum(CASE WHEN txn_type = 'c' THEN {AMOUNT_SQL} ELSE 0 END) AS BIGINT) AS credit_total,
+       CAST(sum(CASE WHEN txn_type = 'D' THEN {AMOUNT_SQL} ELSE 0 END)
+          - sum(CASE WHEN txn_type = 'c' THEN {AMOUNT_SQL} ELSE 0 END) AS BIGINT) AS balance,
        count(*) AS txn_count,
        count(*) FILTER (WHERE txn_type IS NULL OR txn_type NOT IN ('D', 'c')) AS other_count
 FROM txn_records GROUP BY 1, 2, 3
@@ -147,12 +150,12 @@ def account_month_summary(spark: SparkSession, base_dir: str) -> DataFrame:
             .select(*PERIOD_KEYS, "debit_total", "credit_total", "balance", "txn_count", "other_count"))
 
 
-PRODUCT_BALANCE_SQL = """
+PRODUCT_BALANCE_SQL = f"""
 SELECT acct_key, pp_code,
-       CAST(sum(CASE WHEN txn_type = 'D' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END) AS BIGINT) AS debit,
-       CAST(sum(CASE WHEN txn_type = 'C' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END) AS BIGINT) AS credit,
-       CAST(sum(CASE WHEN txn_type = 'D' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END)
-          - sum(CASE WHEN txn_type = 'C' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END) AS BIGINT) AS balance
+       CAST(sum(CASE WHEN txn_type = 'D' THEN {AMOUNT_SQL} ELSE 0 END) AS BIGINT) AS debit,
+       CAST(sum(CASE WHEN txn_type = 'C' THEN {AMOUNT_SQL} ELSE 0 END) AS BIGINT) AS credit,
+       CAST(sum(CASE WHEN txn_type = 'D' THEN {AMOUNT_SQL} ELSE 0 END)
+          - sum(CASE WHEN txn_type = 'C' THEN {AMOUNT_SQL} ELSE 0 END) AS BIGINT) AS balance
 FROM product_txns GROUP BY 1, 2
 """
 
@@ -179,10 +182,10 @@ def txn_period_projection(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("amount", "account_number", "txn_type", "month", "year"))
 
 
-DEBIT_CREDIT_SPLIT_SQL = """
+DEBIT_CREDIT_SPLIT_SQL = f"""
 SELECT src_file, src_line, account_number, txn_type,
-       CASE WHEN txn_type = 'D' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END AS debit,
-       CASE WHEN txn_type = 'c' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END AS credit
+       CASE WHEN txn_type = 'D' THEN {AMOUNT_SQL} ELSE 0 END AS debit,
+       CASE WHEN txn_type = 'c' THEN {AMOUNT_SQL} ELSE 0 END AS credit
 FROM txn_records
 """
 
@@ -279,8 +282,8 @@ def late_txn_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 _VALID_DATE_SQL = """regexp_full_match(txn_date, '[0-9]{2}(JAN|FEB|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC)[0-9]{4}')
     AND try_strptime(txn_date, '%d%b%Y') IS NOT NULL"""
-_SIGNED_SQL = """CASE WHEN txn_type = 'D' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0)
-            WHEN txn_type = 'c' THEN -coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0)
+_SIGNED_SQL = f"""CASE WHEN txn_type = 'D' THEN {AMOUNT_SQL}
+            WHEN txn_type = 'c' THEN -{AMOUNT_SQL}
             ELSE 0 END"""
 
 

@@ -21,6 +21,7 @@ from ledgerloom.operators.ledger import ledger_totals
 from ledgerloom.operators.positions import batch_winners, split_usable
 from ledgerloom.operators.store import CellStore
 from ledgerloom.plans.ingest import parse_txn_lines, source_columns
+from ledgerloom.plans.ledger import AMOUNT_SQL
 from ledgerloom.plans.positions import (
     CATALOG_BY_ACCOUNT,
     WIDE_STATE_SQL,
@@ -70,6 +71,7 @@ SELECT row_key, 'position' AS family, qualifier, value FROM c
 QUALIFY row_number() OVER (PARTITION BY row_key, qualifier ORDER BY batch_id DESC) = 1
 """
 
+
 def load_wide(spark: SparkSession, records: DataFrame, store_dir: str) -> CellStore:
     """Upsert position batches into the wide layout of ``store_dir`` and mark them."""
     valid, bad = split_usable(records)
@@ -152,11 +154,11 @@ def monthly_cells(balances: DataFrame, account: str = "account_number") -> DataF
                     carry=("acct_key",))
 
 
-MONTHLY_BALANCE_CELLS_SQL = """
+MONTHLY_BALANCE_CELLS_SQL = f"""
 WITH b AS (
   SELECT account_number, substring(txn_date, 3, 3) AS month, substring(txn_date, 6, 4) AS year,
-         CAST(sum(CASE WHEN txn_type = 'D' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END)
-            - sum(CASE WHEN txn_type = 'c' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END) AS BIGINT) AS balance
+         CAST(sum(CASE WHEN txn_type = 'D' THEN {AMOUNT_SQL} ELSE 0 END)
+            - sum(CASE WHEN txn_type = 'c' THEN {AMOUNT_SQL} ELSE 0 END) AS BIGINT) AS balance
   FROM txn_records WHERE account_number IS NOT NULL AND txn_date IS NOT NULL GROUP BY 1, 2, 3),
 k AS (SELECT *, sha256(to_json([account_number, year, month])) AS row_key FROM b)
 SELECT row_key, 'monthly' AS family, 'account_number' AS qualifier, account_number AS value FROM k

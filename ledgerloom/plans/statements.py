@@ -15,6 +15,7 @@ from ledgerloom.functions.dates import month_label
 from ledgerloom.operators.ledger import debit_credit_columns, with_period
 from ledgerloom.operators.ordering import with_row_number_in_group
 from ledgerloom.operators.records import group_records
+from ledgerloom.plans.ledger import AMOUNT_SQL
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.tables import read_table
 
@@ -24,11 +25,11 @@ def _text(c: str) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit("null"))
 
 
-MONTHLY_STATEMENT_SQL = """
+MONTHLY_STATEMENT_SQL = f"""
 WITH t AS (
   SELECT account_number, substring(txn_date, 3, 3) AS month, txn_type, txn_date, amount, src_file, src_line,
-         CASE WHEN txn_type = 'D' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END AS debit,
-         CASE WHEN txn_type = 'c' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END AS credit
+         CASE WHEN txn_type = 'D' THEN {AMOUNT_SQL} ELSE 0 END AS debit,
+         CASE WHEN txn_type = 'c' THEN {AMOUNT_SQL} ELSE 0 END AS credit
   FROM txn_records),
 n AS (SELECT *, row_number() OVER (PARTITION BY account_number, month ORDER BY src_file, src_line) AS rn FROM t),
 g AS (SELECT account_number, month, count(*) AS cnt, CAST(sum(debit) - sum(credit) AS BIGINT) AS bal

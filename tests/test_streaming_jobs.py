@@ -12,7 +12,8 @@ SCHEMA = ledger_streams.TXN_RECORD_SCHEMA
 def _land(spark, root, arrivals):
     """Write each arrival as its own folder, in order, so the file source reads them in turn."""
     for i, rows in enumerate(arrivals):
-        recs = [(acct, date, typ, amt, "f", n, dt.datetime(2020, 1, 1)) for n, (acct, date, typ, amt) in enumerate(rows)]
+        recs = [(acct, date, typ, amt, "f", n, dt.datetime(2020, 1, 1))
+                for n, (acct, date, typ, amt) in enumerate(rows)]
         spark.createDataFrame(recs, SCHEMA).coalesce(1).write.parquet(f"{root}/m{i:04d}")
     return f"{root}/*"
 
