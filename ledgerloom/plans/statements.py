@@ -58,16 +58,17 @@ def statement_lines(txns: DataFrame) -> DataFrame:
     numbered, groups = with_row_number_in_group(
         rows, group, [F.col("src_file").asc_nulls_first(), F.col("src_line").asc_nulls_first()], "_n",
         group_aggs=[F.count(F.lit(1)).alias("_count"), (F.sum(debit) - F.sum(credit)).alias("_balance")])
-    heading = groups.select(*group, F.lit(1).alias("line_no"),
-                            F.concat(F.lit("For Account Number = "), _text("account_number"),
-                                     F.lit(" Txn Month = "), _text("month")).alias("line"))
+    heading = F.struct(F.lit(1).alias("line_no"),
+                       F.concat(F.lit("For Account Number = "), _text("account_number"),
+                                F.lit(" Txn Month = "), _text("month")).alias("line"))
+    total = F.struct((F.col("_count") + 2).cast("int").alias("line_no"),
+                     F.concat(F.lit("Total Balance for Month "), _text("month"), F.lit(" = "),
+                              F.col("_balance").cast("string")).alias("line"))
+    frame = groups.select(*group, F.inline(F.array(heading, total)))
     body = numbered.select(*group, (F.col("_n") + 1).cast("int").alias("line_no"),
                            F.concat(F.lit("Txn Type = "), _text("txn_type"), F.lit(" Txn Date = "),
                                     _text("txn_date"), F.lit(" Amount = "), _text("amount")).alias("line"))
-    total = groups.select(*group, (F.col("_count") + 2).cast("int").alias("line_no"),
-                          F.concat(F.lit("Total Balance for Month "), _text("month"), F.lit(" = "),
-                                   F.col("_balance").cast("string")).alias("line"))
-    return heading.unionByName(body).unionByName(total)
+    return frame.unionByName(body)
 
 
 def monthly_statement(spark: SparkSession, base_dir: str) -> DataFrame:
