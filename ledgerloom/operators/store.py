@@ -182,7 +182,7 @@ class SnapshotTable:
         return snapshot
 
     def current_snapshot(self) -> str | None:
-        row = (self.spark.read.schema(self.LOG_SCHEMA).parquet(f"{self.root}/published")
+        row = (read_parquet_or_empty(self.spark, f"{self.root}/published", self.LOG_SCHEMA)
                .orderBy(F.col("published_at").desc(), F.col("snapshot").desc()).select("snapshot").first())
         return None if row is None else row["snapshot"]
 

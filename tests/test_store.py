@@ -58,3 +58,21 @@ def test_stop_before_markers_stays_invisible_and_rerun_completes(spark, tmp_dir)
     marks = store.marks().groupBy("batch_id", "acct_key").count()
     assert marks.where(F.col("count") > 1).count() == 0 and marks.count() == 4
     assert store.cells().count() == 6
+
+
+def test_snapshot_table_switches_readers_whole(spark, tmp_dir):
+    from ledgerloom.operators.store import SnapshotTable
+
+    table = SnapshotTable(spark, tmp_dir)
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    first = spark.createDataFrame([("1_2", "amount", "20")], "row_key string, qualifier string, value string")
+    table.write(first)
+    assert [tuple(r) for r in table.read().collect()] == [("1_2", "amount", "20")]
+    # A snapshot folder without its publish row is not what readers see.
+    first.write.parquet(f"{tmp_dir}/snapshots/unpublished")
+    second = spark.createDataFrame([("1_2", "amount", "25"), ("7_1", "amount", "1")],
+                                   "row_key string, qualifier string, value string")
+    snap = table.write(second)
+    assert table.current_snapshot() == snap
+    assert sorted(tuple(r) for r in table.read().collect()) == [("1_2", "amount", "25"), ("7_1", "amount", "1")]
