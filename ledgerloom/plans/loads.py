@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import is_integer_text
 from ledgerloom.functions.dates import month_label, year_label
-from ledgerloom.functions.keys import stable_row_key
+from ledgerloom.functions.keys import joined_key, stable_row_key
 from ledgerloom.operators.catalogs import apply_catalog, read_catalog, validate_catalogs
 from ledgerloom.operators.cells import tall_cells, to_cells
 from ledgerloom.operators.ledger import ledger_totals
@@ -139,6 +139,30 @@ def position_catalog_load(spark: SparkSession, base_dir: str, store_dir: str | N
     return store.visible().select(*CELL_COLUMNS)
 
 
+def generic_load(spark: SparkSession, records: DataFrame, store_dir: str,
+                 key_parts: tuple[str, ...] = ("acct_key", "posn"), sep: str = "_",
+                 family: str = "position", order: tuple[str, str] = ("batch_id", "seq")) -> CellStore:
+    """Upsert records of any schema in the generic layout and mark each batch and account.
+
+    Every column other than the ``order`` pair (batch, sequence) becomes a
+    cell qualified by its upper-cased name, under the key parts joined by
+    ``sep``.  With a separator, key parts holding it are quarantined; with
+    ``sep=""`` only null key parts are.  Within a batch the highest sequence
+    per row key wins; a null field writes no cell.  The first key part is
+    the account the markers are kept for.
+    """
+    batch_col, seq_col = order
+    fields = [(c.upper(), c) for c in records.columns if c not in order]
+    valid, bad = split_usable(records, key_parts, sep or None)
+    keyed = valid.withColumn("_rk", joined_key(*key_parts, sep=sep))
+    winners = batch_winners(keyed, ["_rk"], batch_col=batch_col, order_col=seq_col)
+    cells = to_cells(winners.withColumn("batch_id", F.col(batch_col)).withColumn("_acct", F.col(key_parts[0])),
+                     F.col("_rk"), family, fields, carry=("batch_id", "_acct"))
+    store = CellStore(spark, store_dir, target="generic")
+    store.load(cells.withColumnRenamed("_acct", "acct_key"), quarantined=bad)
+    return store
+
+
 # --- monthly balances -----------------------------------------------------------------
 
 def monthly_cells(balances: DataFrame, account: str = "account_number") -> DataFrame:

@@ -67,3 +67,19 @@ def test_quarantine_is_read_once_after_reruns(spark, sf_small, tmp_dir):
     _, expected = split_usable(positions)
     assert quarantined.count() == expected.count() > 0
     assert quarantined.where(F.col("reason").isNull()).count() == 0
+
+
+def test_generic_load_matches_generic_state_and_takes_any_schema(spark, sf_small, tmp_dir):
+    from ledgerloom.plans.positions import generic_state
+
+    records = read_table(spark, sf_small, "positions")
+    for sep, sub in (("_", "sep"), ("", "joined")):
+        written = loads.generic_load(spark, records, f"{tmp_dir}/{sub}", sep=sep)
+        assert _rows(written.visible().select("row_key", "family", "qualifier", "value")) == \
+            _rows(generic_state(records, sep=sep))
+    # Made-up records of another schema: every data column becomes a cell.
+    other = spark.createDataFrame([(1, 1, "A", "x", None), (1, 2, "A", "y", "5"), (2, 1, "A", None, "6")],
+                                  "batch_id long, seq long, acct_key string, note string, qty string")
+    state = loads.generic_load(spark, other, f"{tmp_dir}/other", key_parts=("acct_key",), family="f")
+    got = {(r.row_key, r.qualifier): r.value for r in state.visible().collect()}
+    assert got == {("A", "ACCT_KEY"): "A", ("A", "NOTE"): "y", ("A", "QTY"): "6"}
