@@ -83,3 +83,24 @@ def test_generic_load_matches_generic_state_and_takes_any_schema(spark, sf_small
     state = loads.generic_load(spark, other, f"{tmp_dir}/other", key_parts=("acct_key",), family="f")
     got = {(r.row_key, r.qualifier): r.value for r in state.visible().collect()}
     assert got == {("A", "ACCT_KEY"): "A", ("A", "NOTE"): "y", ("A", "QTY"): "6"}
+
+
+def _jobs_for(spark, group, run):
+    sc = spark.sparkContext
+    sc.setJobGroup(group, group)
+    try:
+        run()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    return len(sc.statusTracker().getJobIdsForGroup(group))
+
+
+def test_load_job_count_does_not_grow_with_accounts(spark, sf_small, sf_medium, tmp_dir):
+    small = _jobs_for(spark, "load-small", lambda: loads.position_upsert_load(
+        spark, sf_small, f"{tmp_dir}/small").collect())
+    medium = _jobs_for(spark, "load-medium", lambda: loads.position_upsert_load(
+        spark, sf_medium, f"{tmp_dir}/medium").collect())
+    accounts = (read_table(spark, sf_medium, "positions").select("acct_key").distinct().count(),
+                read_table(spark, sf_small, "positions").select("acct_key").distinct().count())
+    assert accounts[0] > 5 * accounts[1]
+    assert 0 < medium <= small + 3, (small, medium)
