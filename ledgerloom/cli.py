@@ -1,6 +1,7 @@
 """Command line: run any ledger query or load job and write its result.
 
     python -m ledgerloom list
+    python -m ledgerloom explain monthly_balance --data /data/ledger
     python -m ledgerloom run monthly_balance --data /data/ledger --output /out/monthly_balance
     python -m ledgerloom run position_upsert_load --data /data/ledger --output /out/state \\
         --store /shared/stores/positions
@@ -101,10 +102,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     run.add_argument("--output", required=True, help="folder to write the result to")
     run.add_argument("--store", help="store folder for load jobs")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
+    explain = sub.add_parser("explain", help="print the physical plan of a query (loads run first)")
+    explain.add_argument("job", choices=sorted(JOBS))
+    explain.add_argument("--data", required=True, help="folder holding <table>.parquet inputs")
+    explain.add_argument("--store", help="store folder for load jobs")
+    explain.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
     spark = build_session(app_name=f"ledgerloom-{args.job}", master=args.master)
-    run_job(spark, args.job, args.data, args.store).write.mode("errorifexists").parquet(args.output)
+    result = run_job(spark, args.job, args.data, args.store)
+    if args.command == "explain":
+        result.explain(mode="formatted")
+        return 0
+    result.write.mode("errorifexists").parquet(args.output)
     return 0

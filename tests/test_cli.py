@@ -17,3 +17,8 @@ def test_cli_runs_a_query_and_a_load(spark, sf_small, tmp_dir):
 def test_cli_lists_every_job(capsys):
     assert cli.main(["list"]) == 0
     assert set(capsys.readouterr().out.split()) == set(cli.JOBS)
+
+
+def test_cli_explains_a_plan(spark, sf_small, capsys):
+    assert cli.main(["explain", "monthly_balance", "--data", sf_small]) == 0
+    assert "HashAggregate" in capsys.readouterr().out
