@@ -6,7 +6,8 @@ A store folder holds
   acct_key, batch_id)`` written by one try of a load;
 * ``marks/attempt=<id>/``: completion markers ``(target, batch_id, acct_key,
   cell_count, marked_at)`` written after that try's cells;
-* ``quarantine/attempt=<id>/``: input rows a load refused, with a reason.
+* ``quarantine/attempt=<id>/``: input rows a load refused, with a reason;
+* ``base/``: a log of compactions; readers skip attempts older than the latest.
 
 Readers see a cell only through a marker of the same batch, account and
 attempt, and per cell the highest batch wins.  A try that stops between its
@@ -78,11 +79,24 @@ class CellStore:
         return rows.join(latest, ["attempt"], "left_semi").drop("attempt")
 
     # -- reading ----------------------------------------------------------
+    def base_attempt(self) -> str | None:
+        """The latest compaction's attempt, below which versions are superseded."""
+        log = read_parquet_or_empty(self.spark, self._path("base"), "attempt string, published_at timestamp")
+        return log.agg(F.max("attempt")).first()[0]
+
     def visible_versions(self) -> DataFrame:
-        """Cell versions whose batch, account and attempt carry a marker."""
+        """Cell versions whose batch, account and attempt carry a marker.
+
+        After a compaction only its attempt and later ones are read; the
+        attempt is a partition folder, so older folders are pruned unread.
+        """
         keys = ["batch_id", "acct_key", "attempt"] if self.unit == "account" else ["attempt"]
-        done = self.marks().select(*keys)
-        return self.cells().join(done, keys, "left_semi")
+        cells, done = self.cells(), self.marks().select(*keys)
+        base = self.base_attempt()
+        if base is not None:
+            cells = cells.where(F.col("attempt") >= F.lit(base))
+            done = done.where(F.col("attempt") >= F.lit(base))
+        return cells.join(done, keys, "left_semi")
 
     def visible(self) -> DataFrame:
         """The table as readers see it: per cell, the highest marked batch.
@@ -144,6 +158,22 @@ class CellStore:
     def write_quarantine(self, rows: DataFrame, attempt: str) -> None:
         rows.write.mode("errorifexists").parquet(f"{self._path('quarantine')}/attempt={attempt}")
 
+    def compact(self, sort: bool = True) -> str:
+        """Rewrite the visible table as one new, marked attempt and make it the base.
+
+        Readers then skip every older attempt, so reading costs one version
+        per cell however long the history.  Nothing is deleted: markers of
+        older attempts still tell later loads which pairs are done, and the
+        old folders stay until an operator retires them.
+        """
+        attempt = new_attempt_id()
+        self.stage(self.visible(), attempt, sort=sort)
+        self.publish(attempt)
+        log = self.spark.createDataFrame([(attempt,)], "attempt string").withColumn(
+            "published_at", F.current_timestamp())
+        log.coalesce(1).write.mode("append").parquet(self._path("base"))
+        return attempt
+
     def load(self, batch_cells: DataFrame, sort: bool = False, quarantined: DataFrame | None = None,
              ranges: int | None = None) -> str:
         """Stage and publish the cells of every pair not yet marked; returns the attempt.

@@ -104,3 +104,24 @@ def test_load_job_count_does_not_grow_with_accounts(spark, sf_small, sf_medium,
                 read_table(spark, sf_small, "positions").select("acct_key").distinct().count())
     assert accounts[0] > 5 * accounts[1]
     assert 0 < medium <= small + 3, (small, medium)
+
+
+def test_compaction_keeps_the_table_and_prunes_old_attempts(spark, sf_small, tmp_dir, capsys):
+    positions = read_table(spark, sf_small, "positions")
+    valid, _ = split_usable(positions)
+    cells = wide_batch_cells(valid)
+    target = CellStore(spark, tmp_dir)
+    target.load(cells.where(F.col("batch_id") <= 60))
+    target.load(cells.where(F.col("batch_id") <= 80))
+    before = _rows(target.visible())
+    target.compact()
+    assert _rows(target.visible()) == before
+    versions = target.visible_versions()
+    assert versions.count() == len(before)
+    capsys.readouterr()
+    versions.explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(attempt" in capsys.readouterr().out
+    # Loading after a compaction still skips marked pairs and ends in the full state.
+    target.load(cells)
+    assert _rows(target.visible().select("row_key", "family", "qualifier", "value")) == \
+        _rows(loads.position_upsert_load(spark, sf_small, f"{tmp_dir}-clean"))
