@@ -45,3 +45,22 @@ def test_live_balances_restate_late_months(spark, tmp_dir):
     out = ledger_streams.run_monthly_balance(spark, glob, f"{tmp_dir}/out")
     got = {(r.account_number, r.month): r.balance for r in out.collect()}
     assert got == {("A", "JAN"): 7, ("B", "JAN"): -4, ("A", "FEB"): 0}
+
+
+def test_restart_after_new_files_counts_each_row_once(spark, tmp_dir):
+    # Made-up transactions: the job runs, stops, more files land, and it resumes.
+    root = f"{tmp_dir}/landing"
+    glob = _land(spark, root, [[("A", "05JAN2018", "D", "10"), ("B", "05JAN2018", "c", "4")]])
+    out = f"{tmp_dir}/out"
+    first = {(r.account_number, r.month): r.balance
+             for r in ledger_streams.run_monthly_balance(spark, glob, out).collect()}
+    assert first == {("A", "JAN"): 10, ("B", "JAN"): -4}
+    spark.createDataFrame([("A", "07JAN2018", "D", "5", "g", 1, dt.datetime(2020, 1, 2)),
+                           ("C", "01FEB2018", "D", "1", "g", 2, dt.datetime(2020, 1, 2))],
+                          SCHEMA).coalesce(1).write.parquet(f"{root}/m0001")
+    second = {(r.account_number, r.month): r.balance
+              for r in ledger_streams.run_monthly_balance(spark, glob, out).collect()}
+    assert second == {("A", "JAN"): 15, ("B", "JAN"): -4, ("C", "FEB"): 1}
+    third = {(r.account_number, r.month): r.balance
+             for r in ledger_streams.run_monthly_balance(spark, glob, out).collect()}
+    assert third == second
