@@ -47,10 +47,48 @@ class EpochTable:
         kept = rows.join(tries, ["epoch", "attempt"], "left_semi").drop("attempt")
         return kept if with_epoch else kept.drop("epoch")
 
+    def _base(self) -> tuple[int | None, DataFrame | None]:
+        """The latest compacted snapshot: its epoch and rows, if any."""
+        log = read_parquet_or_empty(self.spark, f"{self.root}_base/published",
+                                    "epoch bigint, snapshot string")
+        row = log.orderBy(F.col("epoch").desc(), F.col("snapshot").desc()).first()
+        if row is None:
+            return None, None
+        snap = self.spark.read.schema(self.schema).parquet(f"{self.root}_base/{row['snapshot']}")
+        return row["epoch"], snap
+
     def latest_by_key(self, keys: Sequence[str]) -> DataFrame:
-        """Per key, the row of the latest epoch (and try) that wrote it."""
+        """Per key, the row of the latest epoch (and try) that wrote it.
+
+        After :meth:`compact`, the snapshot stands for every epoch up to its
+        own and only later epoch folders are read (pruned by partition).
+        """
         rows = self._all()
+        base_epoch, snapshot = self._base()
+        if snapshot is not None:
+            rows = rows.where(F.col("epoch") > F.lit(base_epoch)).unionByName(
+                snapshot.withColumn("epoch", F.lit(base_epoch).cast("bigint"))
+                        .withColumn("attempt", F.lit("")))
         values = [c for c in rows.columns if c not in (*keys, "epoch", "attempt")]
         return (rows.groupBy(*keys)
                 .agg(F.max_by(F.struct(*values), F.struct("epoch", "attempt")).alias("_v"))
                 .select(*keys, "_v.*"))
+
+    def compact(self, keys: Sequence[str]) -> int | None:
+        """Snapshot the latest row per key and publish it as the new base; returns its epoch.
+
+        Reads then cost one row per key plus the epochs written since, however
+        long the stream has run.  Run it between micro-batches (for example
+        every so many epochs inside the batch writer) or while the stream is
+        stopped.  Epoch folders are left in place.
+        """
+        latest_epoch = self._all().agg(F.max("epoch")).first()[0]
+        if latest_epoch is None:
+            return None
+        snapshot = new_attempt_id()
+        columns = [c.split(" ")[0] for c in self.schema.split(", ")]
+        (self.latest_by_key(keys).select(*columns)
+         .write.mode("errorifexists").parquet(f"{self.root}_base/{snapshot}"))
+        (self.spark.createDataFrame([(latest_epoch, snapshot)], "epoch bigint, snapshot string")
+         .coalesce(1).write.mode("append").parquet(f"{self.root}_base/published"))
+        return latest_epoch

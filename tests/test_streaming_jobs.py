@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from ledgerloom.streaming import ledger_streams
 
@@ -64,3 +65,24 @@ def test_restart_after_new_files_counts_each_row_once(spark, tmp_dir):
     third = {(r.account_number, r.month): r.balance
              for r in ledger_streams.run_monthly_balance(spark, glob, out).collect()}
     assert third == second
+
+
+def test_compacted_changelog_reads_the_same_and_prunes_epochs(spark, tmp_dir, capsys):
+    from ledgerloom.streaming.sinks import EpochTable
+
+    # Made-up transactions in three arrivals; the changelog is compacted after two.
+    root = f"{tmp_dir}/landing"
+    glob = _land(spark, root, [[("A", "05JAN2018", "D", "10")], [("A", "06JAN2018", "c", "3")]])
+    out = f"{tmp_dir}/out"
+    ledger_streams.run_monthly_balance(spark, glob, out)
+    table = EpochTable(spark, f"{out}/balances", "account_number string, month string, year string, balance bigint")
+    base = table.compact(["account_number", "month", "year"])
+    assert base is not None
+    spark.createDataFrame([("A", "07FEB2018", "D", "2", "g", 1, dt.datetime(2020, 1, 2))],
+                          SCHEMA).coalesce(1).write.parquet(f"{root}/m0002")
+    result = ledger_streams.run_monthly_balance(spark, glob, out)
+    assert {(r.month, r.balance) for r in result.collect()} == {("JAN", 7), ("FEB", 2)}
+    capsys.readouterr()
+    table.latest_by_key(["account_number", "month", "year"]).explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: \[isnotnull\(epoch#\d+L?\), \(epoch#\d+L? > %d\)\]" % base, plan), plan
