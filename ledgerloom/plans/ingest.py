@@ -43,8 +43,10 @@ def write_checked(tagged: DataFrame, columns: list[str], typed: dict[str, Column
     ``tagged`` carries a ``reason`` (null when valid).  ``typed`` gives the
     typed value of columns that change type; a quarantined row keeps their
     original text in ``raw_<column>`` instead.  ``quarantine_only`` columns
-    (such as the raw line) are kept for quarantined rows only.  One scan of the input feeds
-    both outcomes, so ingest reads its input once however large it is.
+    (such as the raw line) are kept for quarantined rows only.  One scan of
+    the input feeds both outcomes, so ingest reads its input once however
+    large it is.  Typed values are computed only for valid rows, so a
+    malformed value never fails the job.
     """
     ok = F.col("reason").isNull()
     out = tagged.select(
