@@ -75,6 +75,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "load_progress_report": store.load_progress_report,
     "position_store_merge": store.position_store_merge,
     "position_load_resume": store.position_load_resume,
+    "position_merge_preview": store.position_merge_preview,
     # loads
     "position_upsert_load": loads.position_upsert_load,
     "account_atomic_load": loads.account_atomic_load,

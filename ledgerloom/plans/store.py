@@ -154,6 +154,39 @@ def position_store_merge(spark: SparkSession, base_dir: str, overlay_dir: str |
     return merge_into_store(spark, base_dir, overlay_dir or scratch_path(spark, "merge-overlay"))
 
 
+POSITION_MERGE_PREVIEW_SQL = f"""
+{WIDE_BATCH_CELLS_SQL}, {_VISIBLE_SQL},
+stored AS (
+  SELECT row_key, family, qualifier, value, batch_id FROM visible
+  QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY batch_id DESC) = 1),
+incoming AS (
+  SELECT row_key, 'position' AS family, qualifier, value, batch_id FROM batch_cells
+  QUALIFY row_number() OVER (PARTITION BY row_key, qualifier ORDER BY batch_id DESC) = 1)
+SELECT i.row_key, i.family, i.qualifier, s.value AS old_value, i.value AS new_value,
+       s.batch_id AS old_batch_id, i.batch_id AS new_batch_id
+FROM incoming i LEFT JOIN stored s
+  ON s.row_key = i.row_key AND s.family = i.family AND s.qualifier = i.qualifier
+WHERE s.value IS NULL OR s.value <> i.value
+"""
+
+
+def position_merge_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cells whose visible value the incoming position batches would change, before merging.
+
+    Each row is a cell the merge sets to a new value (or creates), with the
+    value and batch readers see now and the value and batch it would get.
+    Both sides are one row per cell after their folds, so the join is
+    between two tables keyed by cell, never between raw versions.
+    """
+    stored = latest_cells(visible_versions(spark, base_dir)).select(
+        *CELL_KEY, F.col("value").alias("old_value"), F.col("batch_id").alias("old_batch_id"))
+    incoming = latest_cells(wide_batch_cells(read_table(spark, base_dir, "positions"))).select(
+        *CELL_KEY, F.col("value").alias("new_value"), F.col("batch_id").alias("new_batch_id"))
+    return (incoming.join(stored, CELL_KEY, "left")
+            .where(F.col("old_value").isNull() | (F.col("old_value") != F.col("new_value")))
+            .select(*CELL_KEY, "old_value", "new_value", "old_batch_id", "new_batch_id"))
+
+
 POSITION_LOAD_RESUME_SQL = f"""
 {WIDE_BATCH_CELLS_SQL}
 SELECT batch_id, row_key, 'position' AS family, qualifier, value FROM batch_cells b

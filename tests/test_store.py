@@ -16,6 +16,7 @@ CASES = [
     (S.load_progress_report, S.LOAD_PROGRESS_REPORT_SQL),
     (S.position_store_merge, S.POSITION_STORE_MERGE_SQL),
     (S.position_load_resume, S.POSITION_LOAD_RESUME_SQL),
+    (S.position_merge_preview, S.POSITION_MERGE_PREVIEW_SQL),
 ]
 
 
