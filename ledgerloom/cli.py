@@ -85,6 +85,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def describe(job: Callable[..., DataFrame]) -> str:
+    """First sentence of a job's docstring, on one line."""
+    text = " ".join((job.__doc__ or "").split())
+    return text.split(". ")[0].rstrip(".")
+
+
 def run_job(spark: SparkSession, name: str, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The result of job ``name`` over ``data_dir``; loads write into ``store_dir``."""
     job = JOBS[name]
@@ -110,7 +116,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     explain.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
     if args.command == "list":
-        print("\n".join(sorted(JOBS)))
+        width = max(len(name) for name in JOBS)
+        for name in sorted(JOBS):
+            print(f"{name:<{width}}  {describe(JOBS[name])}")
         return 0
     spark = build_session(app_name=f"ledgerloom-{args.job}", master=args.master)
     result = run_job(spark, args.job, args.data, args.store)

@@ -16,7 +16,9 @@ def test_cli_runs_a_query_and_a_load(spark, sf_small, tmp_dir):
 
 def test_cli_lists_every_job(capsys):
     assert cli.main(["list"]) == 0
-    assert set(capsys.readouterr().out.split()) == set(cli.JOBS)
+    lines = capsys.readouterr().out.splitlines()
+    assert {line.split()[0] for line in lines} == set(cli.JOBS)
+    assert all(len(line.split()) > 2 for line in lines)
 
 
 def test_cli_explains_a_plan(spark, sf_small, capsys):
