@@ -158,6 +158,22 @@ class CellStore:
     def write_quarantine(self, rows: DataFrame, attempt: str) -> None:
         rows.write.mode("errorifexists").parquet(f"{self._path('quarantine')}/attempt={attempt}")
 
+    def export_sorted(self, path: str, ranges: int | None = None) -> None:
+        """Write the visible table as key-ordered text files for a bulk import elsewhere.
+
+        One line per cell, ``row_key<TAB>family:qualifier<TAB>value``, with
+        files holding disjoint key ranges in order and lines sorted within
+        each file, the layout key-value stores take for bulk loading.  Tabs
+        and newlines inside values are escaped as ``\\t`` and ``\\n``.
+        """
+        keys = ("row_key", "family", "qualifier")
+        cells = self.visible()
+        cells = cells.repartitionByRange(ranges, *keys) if ranges else cells.repartitionByRange(*keys)
+        escaped = F.regexp_replace(F.regexp_replace(F.col("value"), "\t", "\\\\t"), "\n", "\\\\n")
+        (cells.sortWithinPartitions(*keys)
+         .select(F.concat_ws("\t", "row_key", F.concat_ws(":", "family", "qualifier"), escaped).alias("value"))
+         .write.mode("errorifexists").text(path))
+
     def compact(self, sort: bool = True) -> str:
         """Rewrite the visible table as one new, marked attempt and make it the base.
 

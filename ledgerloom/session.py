@@ -41,31 +41,35 @@ def build_session(app_name: str = "ledgerloom", master: str | None = None,
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
 
 
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for job outputs: ``spark.checkpoint.dir`` of the session.
 
     When the setting is absent, a local-mode session gets a fresh temporary
-    folder (also registered as its checkpoint folder); a cluster session
+    folder (also registered as its checkpoint folder); any other session
     raises, because a machine-local folder is not visible to executors.
     """
-    sc = spark.sparkContext
+    sc = _context(spark)
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        if not sc.getCheckpointDir():
+        if sc is not None and not sc.getCheckpointDir():
             # Set on a running session: register it so checkpoint() can use it.
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    configured = sc.getCheckpointDir()
+    configured = sc.getCheckpointDir() if sc is not None else None
     if configured:
         return configured.rstrip("/")
-    if not _is_local(spark):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     folder = tempfile.mkdtemp(prefix="ledgerloom-")
-    spark.sparkContext.setCheckpointDir(folder)
+    sc.setCheckpointDir(folder)
     spark.conf.set("spark.checkpoint.dir", folder)
     return folder
 

@@ -125,3 +125,17 @@ def test_compaction_keeps_the_table_and_prunes_old_attempts(spark, sf_small, tmp
     target.load(cells)
     assert _rows(target.visible().select("row_key", "family", "qualifier", "value")) == \
         _rows(loads.position_upsert_load(spark, sf_small, f"{tmp_dir}-clean"))
+
+
+def test_sorted_export_is_in_key_order_across_files(spark, sf_small, tmp_dir):
+    import glob as globmod
+
+    state = loads.load_wide(spark, read_table(spark, sf_small, "positions"), f"{tmp_dir}/store")
+    state.export_sorted(f"{tmp_dir}/export", ranges=4)
+    lines = []
+    for part in sorted(globmod.glob(f"{tmp_dir}/export/part-*")):
+        with open(part, encoding="utf-8") as fh:
+            lines.extend(fh.read().splitlines())
+    keys = [tuple(part.encode() for part in line.split("\t")[:2]) for line in lines]
+    assert keys == sorted(keys) and len(lines) == state.visible().count()
+    assert all(len(line.split("\t")) == 3 for line in lines)
