@@ -1,42 +1,76 @@
-"""Streaming wide-layout position upsert: each arriving batch file is loaded and marked."""
+"""Streaming wide-layout position upsert: batches are loaded and marked once complete."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.operators.positions import split_usable
 from ledgerloom.operators.store import CellStore
 from ledgerloom.plans.positions import wide_batch_cells
+from ledgerloom.streaming.sinks import EpochTable
 
 POSITION_SCHEMA = ("batch_id bigint, seq bigint, acct_key string, pp_code string, posn string, "
                    "amount string")
 
 
 def position_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Position records arriving as Parquet files, one folder per load batch."""
-    return (spark.readStream.schema(POSITION_SCHEMA).option("basePath", landing_dir)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
+    """Position records arriving as Parquet files under a folder or a glob.
+
+    Under a plain folder, ``batch_id=<n>`` partition folders are discovered.
+    """
+    reader = spark.readStream.schema(POSITION_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    if not any(ch in landing_dir for ch in "*?["):
+        reader = reader.option("basePath", landing_dir)
+    return reader.parquet(landing_dir)
 
 
 def run_position_upsert(spark: SparkSession, landing_dir: str, store_dir: str,
                         max_files_per_trigger: int = 1) -> DataFrame:
-    """Upsert arriving position batches into the wide layout and mark each pair.
-
-    Every micro-batch is an ordinary :meth:`CellStore.load`: pairs already
-    marked (by an earlier micro-batch or a replay) are skipped, the rest are
-    staged and then marked.  A position batch must arrive whole in one
-    micro-batch (one file per batch), because its winners are chosen within
-    it.  Cells fold by batch number, so the final table does not depend on
-    the order in which batches arrive.
+    """Upsert arriving position batches into the wide layout and mark each batch and account.
+
+    Batches arrive in order, but one batch may be spread over several files
+    and micro-batches.  Each micro-batch first appends its raw records to an
+    exactly-once staging table; a batch counts as complete once a later
+    batch has been seen, and only complete batches are loaded (winners chosen
+    over all their records, cells staged, then markers written).  When the
+    stream has drained, the batches still open are loaded too.  The load
+    skips (batch, account) pairs already marked, so replays and restarts
+    write nothing twice, and cells fold by batch number, so the final table
+    is that of applying the batches in order.
     """
     store = CellStore(spark, store_dir, target="wide")
+    staged = EpochTable(spark, f"{store_dir}/incoming", POSITION_SCHEMA)
+    # Highest batch already loaded; only an optimisation, since loads skip marked pairs.
+    loaded_upto: list[int] = []
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        valid, bad = split_usable(batch)
+    def load_batches(upto_exclusive: int | None) -> None:
+        records = staged.rows()
+        if loaded_upto:
+            records = records.where(F.col("batch_id") > F.lit(loaded_upto[-1]))
+        if upto_exclusive is not None:
+            records = records.where(F.col("batch_id") < F.lit(upto_exclusive))
+        valid, bad = split_usable(records)
         store.load(wide_batch_cells(valid), quarantined=bad)
+        if upto_exclusive is not None:
+            loaded_upto.append(upto_exclusive - 1)
+
+    # Newest batch seen so far: read from the staging table once per (re)start, then kept here.
+    newest_seen: list[int | None] = []
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        if not newest_seen:
+            newest_seen.append(staged.rows(before_epoch=epoch_id).agg(F.max("batch_id")).first()[0])
+        staged.write(batch, epoch_id)
+        arrived = batch.agg(F.max("batch_id")).first()[0]
+        newest = max((b for b in (newest_seen[-1], arrived) if b is not None), default=None)
+        newest_seen.append(newest)
+        if newest is not None and (not loaded_upto or newest - 1 > loaded_upto[-1]):
+            load_batches(upto_exclusive=newest)
 
     query = (position_stream(spark, landing_dir, max_files_per_trigger).writeStream
              .foreachBatch(write).option("checkpointLocation", f"{store_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    load_batches(upto_exclusive=None)
     return store.visible().select("row_key", "family", "qualifier", "value")

@@ -86,3 +86,24 @@ def test_compacted_changelog_reads_the_same_and_prunes_epochs(spark, tmp_dir, ca
     table.latest_by_key(["account_number", "month", "year"]).explain(mode="formatted")
     plan = capsys.readouterr().out
     assert re.search(r"PartitionFilters: \[isnotnull\(epoch#\d+L?\), \(epoch#\d+L? > %d\)\]" % base, plan), plan
+
+
+def test_position_stream_handles_batches_split_over_files(spark, tmp_dir):
+    from ledgerloom.plans.positions import wide_state
+    from ledgerloom.streaming import position_stream
+
+    # Made-up position records; batch 2 arrives in two files, the second after batch 3 began.
+    files = [[(1, 1, "1", "AA", "2", "10"), (1, 2, "1", "AB", "2", "20")],
+             [(2, 1, "1", "AC", "2", "30")],
+             [(2, 2, "1", None, "2", "40"), (2, 3, "7", "ZZ", "1", "5")],
+             [(3, 1, "7", "YY", "1", None), (3, 2, None, "QQ", "1", "1")]]
+    root = f"{tmp_dir}/landing"
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, position_stream.POSITION_SCHEMA).coalesce(1).write.parquet(f"{root}/f{i}")
+    out = position_stream.run_position_upsert(spark, f"{root}/*", f"{tmp_dir}/store")
+    every = spark.createDataFrame([r for rows in files for r in rows], position_stream.POSITION_SCHEMA)
+    expected = wide_state(every).select("row_key", "family", "qualifier", "value")
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.collect()))
+    got = {(r.row_key, r.qualifier): r.value for r in out.collect()}
+    # Batch 2's winner (seq 2) has no product code, so batch 1's stays; its amount replaces.
+    assert got[("1_2", "pp_code")] == "AB" and got[("1_2", "amount")] == "40"
