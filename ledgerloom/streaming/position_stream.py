@@ -31,7 +31,8 @@ def run_position_upsert(spark: SparkSession, landing_dir: str, store_dir: str,
 
     Batches arrive in order, but one batch may be spread over several files
     and micro-batches.  Each micro-batch first appends its raw records to an
-    exactly-once staging table; a batch counts as complete once a later
+    exactly-once staging table and sets unusable rows aside in an
+    exactly-once quarantine table; a batch counts as complete once a later
     batch has been seen, and only complete batches are loaded (winners chosen
     over all their records, cells staged, then markers written).  When the
     stream has drained, the batches still open are loaded too.  The load
@@ -41,6 +42,8 @@ def run_position_upsert(spark: SparkSession, landing_dir: str, store_dir: str,
     """
     store = CellStore(spark, store_dir, target="wide")
     staged = EpochTable(spark, f"{store_dir}/incoming", POSITION_SCHEMA)
+    # Rows that cannot be keyed, set aside as they arrive (once per epoch).
+    refused = EpochTable(spark, f"{store_dir}/quarantine", POSITION_SCHEMA + ", reason string")
     # Highest batch already loaded; only an optimisation, since loads skip marked pairs.
     loaded_upto: list[int] = []
 
@@ -50,8 +53,8 @@ def run_position_upsert(spark: SparkSession, landing_dir: str, store_dir: str,
             records = records.where(F.col("batch_id") > F.lit(loaded_upto[-1]))
         if upto_exclusive is not None:
             records = records.where(F.col("batch_id") < F.lit(upto_exclusive))
-        valid, bad = split_usable(records)
-        store.load(wide_batch_cells(valid), quarantined=bad)
+        valid, _ = split_usable(records)
+        store.load(wide_batch_cells(valid))
         if upto_exclusive is not None:
             loaded_upto.append(upto_exclusive - 1)
 
@@ -62,6 +65,7 @@ def run_position_upsert(spark: SparkSession, landing_dir: str, store_dir: str,
         if not newest_seen:
             newest_seen.append(staged.rows(before_epoch=epoch_id).agg(F.max("batch_id")).first()[0])
         staged.write(batch, epoch_id)
+        refused.write(split_usable(batch)[1], epoch_id)
         arrived = batch.agg(F.max("batch_id")).first()[0]
         newest = max((b for b in (newest_seen[-1], arrived) if b is not None), default=None)
         newest_seen.append(newest)

@@ -107,3 +107,6 @@ def test_position_stream_handles_batches_split_over_files(spark, tmp_dir):
     got = {(r.row_key, r.qualifier): r.value for r in out.collect()}
     # Batch 2's winner (seq 2) has no product code, so batch 1's stays; its amount replaces.
     assert got[("1_2", "pp_code")] == "AB" and got[("1_2", "amount")] == "40"
+    from ledgerloom.streaming.sinks import EpochTable
+    refused = EpochTable(spark, f"{tmp_dir}/store/quarantine", position_stream.POSITION_SCHEMA + ", reason string")
+    assert [(r.batch_id, r.reason) for r in refused.rows().collect()] == [(3, "null_acct_key")]
