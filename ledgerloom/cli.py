@@ -5,6 +5,7 @@
     python -m ledgerloom run monthly_balance --data /data/ledger --output /out/monthly_balance
     python -m ledgerloom run position_upsert_load --data /data/ledger --output /out/state \\
         --store /shared/stores/positions
+    python -m ledgerloom stream monthly_balance --landing "/landing/txn/*" --output /shared/streams/balances
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.plans import ingest, ledger, loads, positions, statements, store
 from ledgerloom.session import build_session
+from ledgerloom.streaming import ledger_streams, position_stream
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     # ledger analytics
@@ -85,6 +87,17 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+# Streaming jobs: each processes the files available in the landing folder (or glob), keeps its
+# own checkpoint and result tables under the output folder, and returns its result table.
+STREAMS: dict[str, Callable[..., DataFrame]] = {
+    "monthly_balance": ledger_streams.run_monthly_balance,
+    "monthly_txn_count": ledger_streams.run_monthly_txn_count,
+    "txn_quarantine": ledger_streams.run_txn_quarantine,
+    "closed_month_balances": ledger_streams.run_closed_month_balances,
+    "position_upsert": position_stream.run_position_upsert,
+}
+
+
 def describe(job: Callable[..., DataFrame]) -> str:
     """First sentence of a job's docstring, on one line."""
     text = " ".join((job.__doc__ or "").split())
@@ -114,7 +127,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     explain.add_argument("--data", required=True, help="folder holding <table>.parquet inputs")
     explain.add_argument("--store", help="store folder for load jobs")
     explain.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
+    stream = sub.add_parser("stream", help="process the files that have arrived, from the last checkpoint")
+    stream.add_argument("job", choices=sorted(STREAMS))
+    stream.add_argument("--landing", required=True, help="landing folder or glob of Parquet files")
+    stream.add_argument("--output", required=True, help="folder for checkpoint and result tables")
+    stream.add_argument("--files-per-trigger", type=int, default=1, help="files per micro-batch")
+    stream.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
+    if args.command == "stream":
+        spark = build_session(app_name=f"ledgerloom-stream-{args.job}", master=args.master)
+        rows = STREAMS[args.job](spark, args.landing, args.output,
+                                 max_files_per_trigger=args.files_per_trigger).count()
+        print(f"{args.job}: {rows} rows in the result table")
+        return 0
     if args.command == "list":
         width = max(len(name) for name in JOBS)
         for name in sorted(JOBS):
