@@ -33,6 +33,8 @@ CELL_SCHEMA = ("row_key string, family string, qualifier string, value string, a
 MARK_SCHEMA = ("target string, batch_id bigint, acct_key string, cell_count bigint, "
                "marked_at timestamp, attempt string")
 CELL_KEY = ("row_key", "family", "qualifier")
+# Codec for the bulk tables (cells, snapshots): smaller than Spark's default at similar speed.
+BULK_COMPRESSION = "zstd"
 
 
 def new_attempt_id() -> str:
@@ -137,7 +139,8 @@ class CellStore:
             keys = ("row_key", "family", "qualifier")
             cells = cells.repartitionByRange(ranges, *keys) if ranges else cells.repartitionByRange(*keys)
             cells = cells.sortWithinPartitions(*keys)
-        cells.write.mode("errorifexists").parquet(f"{self._path('cells')}/attempt={attempt}")
+        (cells.write.mode("errorifexists").option("compression", BULK_COMPRESSION)
+         .parquet(f"{self._path('cells')}/attempt={attempt}"))
 
     def publish(self, attempt: str) -> None:
         """Write one marker per (batch, account) of the try, after its cells exist."""
@@ -221,7 +224,8 @@ class SnapshotTable:
 
     def write(self, df: DataFrame) -> str:
         snapshot = new_attempt_id()
-        df.write.mode("errorifexists").parquet(f"{self.root}/snapshots/{snapshot}")
+        (df.write.mode("errorifexists").option("compression", BULK_COMPRESSION)
+         .parquet(f"{self.root}/snapshots/{snapshot}"))
         log = self.spark.createDataFrame([(snapshot,)], "snapshot string").withColumn(
             "published_at", F.current_timestamp())
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/published")

@@ -16,6 +16,7 @@ from ledgerloom.functions.amounts import is_integer_text, parse_int64
 from ledgerloom.functions.dates import strict_txn_date
 from ledgerloom.operators.catalogs import validate_catalogs
 from ledgerloom.operators.positions import key_problem
+from ledgerloom.operators.store import BULK_COMPRESSION
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.files import TXN_FILE_HEADER
 from ledgerloom.sources.tables import read_table, table_columns
@@ -54,7 +55,8 @@ def write_checked(tagged: DataFrame, columns: list[str], typed: dict[str, Column
         *[F.when(~ok, F.col(c)).alias(f"raw_{c}") for c in typed],
         *[F.when(~ok, F.col(c)).alias(c) for c in quarantine_only],
         "reason", F.when(ok, F.lit("valid")).otherwise(F.lit("quarantine")).alias("outcome"))
-    out.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
+    (out.write.mode("errorifexists").option("compression", BULK_COMPRESSION)
+     .partitionBy("outcome").parquet(out_dir))
     schema = out.schema
     written = tagged.sparkSession.read.schema(schema).option("basePath", out_dir).parquet(out_dir)
     return written.where(F.col("outcome") == "valid").select(*columns)
