@@ -42,6 +42,15 @@ def _run(df: DataFrame, mode: str, sink, checkpoint_dir: str) -> None:
     query.awaitTermination()
 
 
+def _compacting_writer(table: EpochTable, keys: list[str], compact_every: int | None):
+    """The table's epoch writer, compacting its changelog after every ``compact_every`` epochs."""
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        table.write(batch, epoch_id)
+        if compact_every and (epoch_id + 1) % compact_every == 0:
+            table.compact(keys)
+    return write
+
+
 def monthly_balance_updates(txns: DataFrame) -> DataFrame:
     """Running debit minus credit per account, month and year, updated per micro-batch."""
     debit, credit = debit_credit_columns()
@@ -51,30 +60,35 @@ def monthly_balance_updates(txns: DataFrame) -> DataFrame:
 
 
 def run_monthly_balance(spark: SparkSession, landing_glob: str, out_dir: str,
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_files_per_trigger: int = 1, compact_every: int | None = None) -> DataFrame:
     """Keep monthly balances current as files arrive; late rows restate their month.
 
     Each micro-batch emits the balances it changed; the table holds, per
-    period, the latest emitted balance.  Returns the table after all
-    available files are processed.
+    period, the latest emitted balance.  ``compact_every`` folds the
+    changelog into a snapshot after that many epochs, keeping reads short.
+    Returns the table after all available files are processed.
     """
     _use_rocksdb_state(spark)
     table = EpochTable(spark, f"{out_dir}/balances",
                        "account_number string, month string, year string, balance bigint")
     _run(monthly_balance_updates(txn_stream(spark, landing_glob, max_files_per_trigger)), "update",
-         table.writer(), f"{out_dir}/_checkpoint")
+         _compacting_writer(table, PERIOD_KEYS, compact_every), f"{out_dir}/_checkpoint")
     return table.latest_by_key(PERIOD_KEYS).select(*PERIOD_KEYS, "balance")
 
 
 def run_monthly_txn_count(spark: SparkSession, landing_glob: str, out_dir: str,
-                          max_files_per_trigger: int = 1) -> DataFrame:
-    """Keep per-month transaction counts per account current as files arrive."""
+                          max_files_per_trigger: int = 1, compact_every: int | None = None) -> DataFrame:
+    """Keep per-month transaction counts per account current as files arrive.
+
+    ``compact_every`` folds the changelog into a snapshot after that many epochs.
+    """
     _use_rocksdb_state(spark)
     counts = (with_period(txn_stream(spark, landing_glob, max_files_per_trigger))
               .groupBy("month", "year", "account_number").agg(F.count(F.lit(1)).alias("txn_count")))
     table = EpochTable(spark, f"{out_dir}/counts",
                        "month string, year string, account_number string, txn_count bigint")
-    _run(counts, "update", table.writer(), f"{out_dir}/_checkpoint")
+    _run(counts, "update", _compacting_writer(table, ["month", "year", "account_number"], compact_every),
+         f"{out_dir}/_checkpoint")
     return table.latest_by_key(["month", "year", "account_number"]).select(
         "month", "year", "account_number", "txn_count")
 

@@ -110,3 +110,17 @@ def test_position_stream_handles_batches_split_over_files(spark, tmp_dir):
     from ledgerloom.streaming.sinks import EpochTable
     refused = EpochTable(spark, f"{tmp_dir}/store/quarantine", position_stream.POSITION_SCHEMA + ", reason string")
     assert [(r.batch_id, r.reason) for r in refused.rows().collect()] == [(3, "null_acct_key")]
+
+
+def test_streams_that_compact_as_they_go_end_the_same(spark, tmp_dir):
+    # Made-up transactions in five arrivals, compacted every second epoch.
+    arrivals = [[("A", f"0{d}JAN2018", "D", str(d)), ("B", f"0{d}FEB2018", "c", "1")] for d in range(1, 6)]
+    glob = _land(spark, f"{tmp_dir}/landing", arrivals)
+    plain = ledger_streams.run_monthly_balance(spark, glob, f"{tmp_dir}/plain")
+    compacted = ledger_streams.run_monthly_balance(spark, glob, f"{tmp_dir}/compacted", compact_every=2)
+    assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, plain.collect()))
+    assert {(r.account_number, r.balance) for r in plain.collect()} == {("A", 15), ("B", -5)}
+    snapshots = spark.read.parquet(f"{tmp_dir}/compacted/balances_base/published").count()
+    assert snapshots == 2
+    counts = ledger_streams.run_monthly_txn_count(spark, glob, f"{tmp_dir}/counts", compact_every=2)
+    assert {(r.account_number, r.txn_count) for r in counts.collect()} == {("A", 5), ("B", 5)}
