@@ -132,12 +132,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     stream.add_argument("--landing", required=True, help="landing folder or glob of Parquet files")
     stream.add_argument("--output", required=True, help="folder for checkpoint and result tables")
     stream.add_argument("--files-per-trigger", type=int, default=1, help="files per micro-batch")
+    stream.add_argument("--compact-every", type=int,
+                        help="fold the result changelog into a snapshot every N epochs (balances, counts)")
     stream.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
     if args.command == "stream":
         spark = build_session(app_name=f"ledgerloom-stream-{args.job}", master=args.master)
-        rows = STREAMS[args.job](spark, args.landing, args.output,
-                                 max_files_per_trigger=args.files_per_trigger).count()
+        job = STREAMS[args.job]
+        options = {"max_files_per_trigger": args.files_per_trigger}
+        if args.compact_every:
+            if "compact_every" not in inspect.signature(job).parameters:
+                parser.error(f"{args.job} keeps no changelog to compact")
+            options["compact_every"] = args.compact_every
+        rows = job(spark, args.landing, args.output, **options).count()
         print(f"{args.job}: {rows} rows in the result table")
         return 0
     if args.command == "list":

@@ -30,6 +30,6 @@ def test_cli_runs_a_stream(spark, sf_small, tmp_dir, capsys):
     read_txns = spark.read.parquet(f"{sf_small}/txn_records.parquet")
     read_txns.write.parquet(f"{tmp_dir}/landing/m0000")
     assert cli.main(["stream", "monthly_balance", "--landing", f"{tmp_dir}/landing/*",
-                     "--output", f"{tmp_dir}/out"]) == 0
+                     "--output", f"{tmp_dir}/out", "--compact-every", "1"]) == 0
     expected = cli.JOBS["monthly_balance"](spark, sf_small).count()
     assert capsys.readouterr().out.strip() == f"monthly_balance: {expected} rows in the result table"
