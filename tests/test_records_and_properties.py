@@ -16,6 +16,7 @@ from ledgerloom.sources.tables import read_table
 
 
 def test_typed_bind_errors_on_a_missing_column(spark):
+    # Made-up record with upper-case column names.
     df = spark.createDataFrame([("1", "7")], "ACCT_KEY string, AMOUNT string")
     schema = StructType([StructField("acct_key", StringType()), StructField("amount", LongType())])
     assert typed_bind(df, schema).collect()[0].amount == 7
@@ -24,6 +25,7 @@ def test_typed_bind_errors_on_a_missing_column(spark):
 
 
 def test_filter_account_is_exact_text(spark):
+    # Made-up account keys that differ only by leading zeros, a space or null.
     df = spark.createDataFrame([("007",), ("7",), (" 007",), (None,)], "acct_key string")
     assert [r.acct_key for r in filter_account(df, "007").collect()] == ["007"]
     assert filter_account(df, None).count() == 1
@@ -31,6 +33,7 @@ def test_filter_account_is_exact_text(spark):
 
 
 def test_period_key_round_trip_and_ordered_fields(spark):
+    # Made-up accounts and periods.
     df = spark.createDataFrame([("1", "JAN", "2018"), ("5000000001", "DEC", "2019")], "a string, m string, y string")
     k = df.select(period_key("a", "m", "y").alias("k"))
     a, m, y = split_period_key("k")

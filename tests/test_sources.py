@@ -37,12 +37,14 @@ def test_csv_bound_by_position_ignores_header_names(spark, tmp_dir):
 
 
 def test_position_csv_keeps_commas_and_leading_zeros(spark, tmp_dir):
+    # Made-up positions: a quoted comma, a non-ASCII letter, an empty amount.
     _write(tmp_dir, "p.csv", 'ACCT_KEY,PP_CODE,POSN,AMOUNT\n007,"A,E",1,50\n7,ÅBCD,12,\n')
     rows = {r.acct_key: r for r in read_csv_by_position(spark, tmp_dir, POSITION_FILE_SCHEMA).collect()}
     assert rows["007"].pp_code == "A,E" and rows["7"].pp_code == "ÅBCD" and rows["7"].amount is None
 
 
 def test_header_csv_and_text_lines(spark, tmp_dir):
+    # Made-up transaction file with a header line.
     _write(tmp_dir, "h.csv", "Dummy_ID,Date_of_Txn,Transaction_Type,Amount\n1,05JAN2018,D,10\n")
     df = read_csv_with_header(spark, tmp_dir)
     assert df.columns[:4] == ["Dummy_ID", "Date_of_Txn", "Transaction_Type", "Amount"]

@@ -41,6 +41,7 @@ def _state(store):
 
 def test_stop_before_markers_stays_invisible_and_rerun_completes(spark, tmp_dir):
     store = CellStore(spark, tmp_dir)
+    # Made-up cells of two batches.
     first = _cells(spark, [(1, "1", "1_2", "position", "amount", "20"),
                            (1, "11", "11_1", "position", "amount", "40")])
     store.load(first)
@@ -67,6 +68,7 @@ def test_snapshot_table_switches_readers_whole(spark, tmp_dir):
     table = SnapshotTable(spark, tmp_dir)
     with pytest.raises(FileNotFoundError):
         table.read()
+    # Made-up cells.
     first = spark.createDataFrame([("1_2", "amount", "20")], "row_key string, qualifier string, value string")
     table.write(first)
     assert [tuple(r) for r in table.read().collect()] == [("1_2", "amount", "20")]
