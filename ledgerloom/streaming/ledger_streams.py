@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import midnight_utc, strict_txn_date
 from ledgerloom.operators.ledger import debit_credit_columns, ledger_totals, with_period
 from ledgerloom.plans.ingest import validate_txns
+from ledgerloom.sources.files import TXN_FILE_SCHEMA
 from ledgerloom.streaming.sinks import EpochTable
 
 TXN_RECORD_SCHEMA = ("account_number string, txn_date string, txn_type string, amount string, "
@@ -18,10 +19,26 @@ PERIOD_KEYS = ["account_number", "month", "year"]
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def txn_stream(spark: SparkSession, landing_glob: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Transaction records arriving as Parquet files, oldest file first."""
-    return (spark.readStream.schema(TXN_RECORD_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_glob))
+def txn_stream(spark: SparkSession, landing_glob: str, max_files_per_trigger: int = 1,
+               fmt: str = "parquet") -> DataFrame:
+    """Transaction records arriving as files, oldest file first.
+
+    ``parquet`` files carry the record columns.  ``csv`` files are landing
+    files with a header line and four fields bound by position; the record
+    gets the file it came from as ``src_file`` and the file's arrival
+    (modification) time as ``received_at``, and no line number.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fmt == "parquet":
+        return reader.schema(TXN_RECORD_SCHEMA).parquet(landing_glob)
+    if fmt != "csv":
+        raise ValueError("fmt must be 'parquet' or 'csv'")
+    lines = (reader.schema(TXN_FILE_SCHEMA).option("header", True).option("enforceSchema", True)
+             .csv(landing_glob))
+    return lines.select("account_number", "txn_date", "txn_type", "amount",
+                        F.col("_metadata.file_path").alias("src_file"),
+                        F.lit(None).cast("bigint").alias("src_line"),
+                        F.col("_metadata.file_modification_time").alias("received_at"))
 
 
 def _use_rocksdb_state(spark: SparkSession) -> None:
@@ -60,7 +77,8 @@ def monthly_balance_updates(txns: DataFrame) -> DataFrame:
 
 
 def run_monthly_balance(spark: SparkSession, landing_glob: str, out_dir: str,
-                        max_files_per_trigger: int = 1, compact_every: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int = 1, compact_every: int | None = None,
+                        fmt: str = "parquet") -> DataFrame:
     """Keep monthly balances current as files arrive; late rows restate their month.
 
     Each micro-batch emits the balances it changed; the table holds, per
@@ -71,19 +89,20 @@ def run_monthly_balance(spark: SparkSession, landing_glob: str, out_dir: str,
     _use_rocksdb_state(spark)
     table = EpochTable(spark, f"{out_dir}/balances",
                        "account_number string, month string, year string, balance bigint")
-    _run(monthly_balance_updates(txn_stream(spark, landing_glob, max_files_per_trigger)), "update",
+    _run(monthly_balance_updates(txn_stream(spark, landing_glob, max_files_per_trigger, fmt)), "update",
          _compacting_writer(table, PERIOD_KEYS, compact_every), f"{out_dir}/_checkpoint")
     return table.latest_by_key(PERIOD_KEYS).select(*PERIOD_KEYS, "balance")
 
 
 def run_monthly_txn_count(spark: SparkSession, landing_glob: str, out_dir: str,
-                          max_files_per_trigger: int = 1, compact_every: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int = 1, compact_every: int | None = None,
+                          fmt: str = "parquet") -> DataFrame:
     """Keep per-month transaction counts per account current as files arrive.
 
     ``compact_every`` folds the changelog into a snapshot after that many epochs.
     """
     _use_rocksdb_state(spark)
-    counts = (with_period(txn_stream(spark, landing_glob, max_files_per_trigger))
+    counts = (with_period(txn_stream(spark, landing_glob, max_files_per_trigger, fmt))
               .groupBy("month", "year", "account_number").agg(F.count(F.lit(1)).alias("txn_count")))
     table = EpochTable(spark, f"{out_dir}/counts",
                        "month string, year string, account_number string, txn_count bigint")
@@ -98,7 +117,7 @@ VALID_TXN_SCHEMA = ("account_number string, txn_date date, txn_type string, amou
 
 
 def run_txn_quarantine(spark: SparkSession, landing_glob: str, out_dir: str,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int = 1, fmt: str = "parquet") -> DataFrame:
     """Validate arriving transactions: valid rows to a typed table, the rest to quarantine."""
     valid_table = EpochTable(spark, f"{out_dir}/valid", VALID_TXN_SCHEMA)
     bad_table = EpochTable(spark, f"{out_dir}/quarantine", TXN_RECORD_SCHEMA + ", reason string")
@@ -113,7 +132,7 @@ def run_txn_quarantine(spark: SparkSession, landing_glob: str, out_dir: str,
         finally:
             batch.unpersist()
 
-    _run(txn_stream(spark, landing_glob, max_files_per_trigger), "append", write, f"{out_dir}/_checkpoint")
+    _run(txn_stream(spark, landing_glob, max_files_per_trigger, fmt), "append", write, f"{out_dir}/_checkpoint")
     return valid_table.rows()
 
 

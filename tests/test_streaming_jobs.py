@@ -124,3 +124,21 @@ def test_streams_that_compact_as_they_go_end_the_same(spark, tmp_dir):
     assert snapshots == 2
     counts = ledger_streams.run_monthly_txn_count(spark, glob, f"{tmp_dir}/counts", compact_every=2)
     assert {(r.account_number, r.txn_count) for r in counts.collect()} == {("A", 5), ("B", 5)}
+
+
+def test_streams_read_csv_landing_files(spark, tmp_dir):
+    import os
+
+    # Made-up landing files with a header line, as the transaction feeds deliver them.
+    os.makedirs(f"{tmp_dir}/csv", exist_ok=True)
+    for i, body in enumerate(["A,05JAN2018,D,10\nB,05JAN2018,c,4\n", "A,06JAN2018,D,00-3\nA,01FEB2018,X,n/a\n"]):
+        with open(f"{tmp_dir}/csv/t{i}.csv", "w") as fh:
+            fh.write("Dummy_ID,Date_of_Txn,Transaction_Type,Amount\n" + body)
+    out = ledger_streams.run_monthly_balance(spark, f"{tmp_dir}/csv/*.csv", f"{tmp_dir}/out", fmt="csv")
+    assert {(r.account_number, r.month): r.balance for r in out.collect()} == \
+        {("A", "JAN"): 7, ("B", "JAN"): -4, ("A", "FEB"): 0}
+    valid = ledger_streams.run_txn_quarantine(spark, f"{tmp_dir}/csv/*.csv", f"{tmp_dir}/q", fmt="csv")
+    rows = valid.collect()
+    # Only the first file's two rows pass the strict checks ("00-3" and type X are refused).
+    assert sorted(r.amount for r in rows) == [4, 10] and all(r.src_file.endswith(".csv") for r in rows)
+    assert all(r.received_at is not None for r in rows)
