@@ -113,6 +113,7 @@ def run_job(spark: SparkSession, name: str, data_dir: str, store_dir: str | None
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Parse the command line and run it; returns the process exit code."""
     parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

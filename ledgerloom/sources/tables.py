@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Location of table ``name`` in the data folder ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
