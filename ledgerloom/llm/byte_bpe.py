@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.texts import saved, utf8_values
+from ledgerloom.llm.texts import most_frequent, saved, utf8_values
 
 # How the tokenizer splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -79,10 +79,7 @@ def merged(word: Column, ranks: dict[bytes, int]) -> Column:
 
 
 def frequent_words(docs: DataFrame, limit: int = FREQUENT_WORDS) -> DataFrame:
-    """The words seen most often in all texts, at most ``limit`` of them (column word, binary).
-
-    Words tie by powers of two: the whole class that would pass the limit stays out.
-    """
+    """The words seen most often in all texts, at most ``limit`` of them (column word, binary)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
@@ -102,16 +99,8 @@ def frequent_words(docs: DataFrame, limit: int = FREQUENT_WORDS) -> DataFrame:
                     seen.clear()
         yield rows()
 
-    counted = saved(docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word")
-                    .agg(F.floor(F.log2(F.sum("n"))).cast("int").alias("size")), "word-counts")
-    sizes = {r["size"]: r["count"] for r in counted.groupBy("size").count().collect()}  # 63 rows at most
-    least, kept = 64, 0
-    for size in sorted(sizes, reverse=True):
-        kept += sizes[size]
-        if kept > limit:
-            break
-        least = size
-    return counted.where(F.col("size") >= least).select("word")
+    counted = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return most_frequent(saved(counted, "word-counts"), limit).select("word")
 
 
 def _merge(word: bytes, ranks: dict[bytes, int]) -> bytes:

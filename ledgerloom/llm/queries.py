@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import byte_bpe, packing, quality, toxicity
+from ledgerloom.llm import byte_bpe, lm_scoring, packing, quality, quality_rules, toxicity, url_filter
 from ledgerloom.llm.texts import in_fold
 from ledgerloom.sources.tables import read_table
 
@@ -59,3 +59,31 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into as few sequences of 2,048 tokens as best-fit merging finds."""
     pieces = packing.document_pieces(read_table(spark, sf_dir, "documents"), _tokenizer_text("word_bpe_49k.json"))
     return packing.pack_pieces(pieces)
+
+
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
+             ("allow", "com/fr/"), ("block", "com/de/")]
+
+
+def page_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block every page by URL rules, and by path templates where no rule fits."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
+    return url_filter.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keep or drop every document by base rules and a learned decision list."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    rules = quality_rules.learn(docs, read_table(spark, sf_dir, "labels"))
+    failed = quality_rules.base_failed()
+    return quality_rules.text_statistics(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & quality_rules.verdict(rules)).alias("kept"))
+
+
+def document_lm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document by a language model and a word baseline fitted outside the held-out seventh."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = in_fold("doc_id", 7, 2)
+    scored = lm_scoring.score(docs.withColumn("held_out", held_out), docs.where(~held_out))
+    return scored.drop("text")

@@ -65,3 +65,20 @@ def with_text_score(docs: DataFrame, name: str, model) -> DataFrame:
             yield pa.array([model.score(t) for t in utf8_values(texts)], pa.float64())
 
     return docs.withColumn(name, F.arrow_udf(scores, "double")("text"))
+
+
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows of a saved table of counts (column n), the largest ones.
+
+    Counts tie by powers of two: the whole class that would pass the limit
+    stays out, so the choice needs one small histogram and no global sort.
+    """
+    size = F.floor(F.log2("n")).cast("int")
+    sizes = {r["size"]: r["count"] for r in counts.groupBy(size.alias("size")).count().collect()}  # 63 rows at most
+    least, kept = 63, 0
+    for one in sorted(sizes, reverse=True):
+        kept += sizes[one]
+        if kept > limit:
+            break
+        least = one
+    return counts.where(size >= least)
