@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.components import connected, spanning_links
+from ledgerloom.llm.components import connected, in_block_pairs, spanning_links
 from ledgerloom.llm.texts import saved
 
 SIMILAR = 0.93         # least cosine of a link
@@ -119,16 +119,3 @@ def _planes(size: int, count: int) -> np.ndarray:
 
 
 _kept_planes: dict[tuple[int, int], np.ndarray] = {}
-
-
-def in_block_pairs(rows: DataFrame, key: str) -> DataFrame:
-    """Deal the rows of a group into its ``blocks`` blocks and copy each to the pairs it takes part in.
-
-    Adds block, low and high: a task that gets all rows of one (low, high) pair
-    compares block low with block high, and all pairs cover the whole group.
-    """
-    block = F.pmod(F.xxhash64(key), "blocks").cast("int")
-    return (rows.withColumn("block", block)
-            .withColumn("with_", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumns({"low": F.least("block", "with_"), "high": F.greatest("block", "with_")})
-            .drop("with_", "blocks"))

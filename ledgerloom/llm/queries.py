@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import byte_bpe, embedding_dedup, lm_scoring, packing, quality, quality_rules, toxicity, url_filter
+from ledgerloom.llm import byte_bpe, embedding_dedup, lm_scoring, ngram_join, packing, quality, quality_rules, toxicity, url_filter
 from ledgerloom.llm.texts import in_fold
 from ledgerloom.sources.tables import read_table
 
@@ -92,3 +92,8 @@ def document_lm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Link vectors of equal label and a cosine of at least 0.93; keep the first of each component."""
     return embedding_dedup.near_duplicates(read_table(spark, sf_dir, "embeddings"))
+
+
+def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group documents whose five-word n-gram sets have a Jaccard similarity of at least 0.8."""
+    return ngram_join.near_duplicates(read_table(spark, sf_dir, "documents"))
