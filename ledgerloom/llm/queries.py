@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import byte_bpe, embedding_dedup, lm_scoring, ngram_join, packing, quality, quality_rules, toxicity, url_filter
+from ledgerloom.llm import byte_bpe, embedding_dedup, lm_scoring, ngram_join, packing, quality, quality_rules, repeated_text, toxicity, url_filter
 from ledgerloom.llm.texts import in_fold
 from ledgerloom.sources.tables import read_table
 
@@ -97,3 +97,12 @@ def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group documents whose five-word n-gram sets have a Jaccard similarity of at least 0.8."""
     return ngram_join.near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def documents_without_repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove every 400-byte string that occurs twice: counts and a digest of what each document keeps."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return repeated_text.remove_repeated(docs).select(
+        "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
