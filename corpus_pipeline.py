@@ -1,3 +1,74 @@
-"""Clean a corpus and pack it for training: the stages and a runner for all of them."""
+"""Clean a corpus and pack it for training.
 
-STAGES = []
+Five stages run in order.  Each takes all documents that the one before kept;
+its result is written as Parquet and read back for the next.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerloom.llm import ngram_join, packing, quality, repeated_text, toxicity
+from ledgerloom.llm.texts import saved, tokenizer_text
+from ledgerloom.sources.tables import read_table
+
+LIKELY = 0.7   # a document goes when it is toxic, or of low quality, with this probability
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the documents that are not likely toxic."""
+    model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
+    scored = toxicity.score(docs, model)
+    return scored.where(F.col("toxicity") < LIKELY).select(*docs.columns)
+
+
+def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the documents that are not likely of low quality."""
+    model = quality.train(docs, read_table(spark, sf_dir, "labels"))
+    return quality.score(docs, model).where(F.col("quality") > 1 - LIKELY).select(*docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the first document of each group of near duplicates.
+
+    A repeated doc_id is one document; rows without a doc_id stay.
+    """
+    found = ngram_join.near_duplicates(docs)
+    later = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+
+
+def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut long passages that occur more than once; n_chars follows the text.
+
+    A character of which only some bytes repeat goes as a whole.
+    """
+    cut = repeated_text.remove_repeated(docs)
+    whole = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
+    cut = cut.withColumn("text", F.when(F.size("removed") > 0, whole).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(*docs.columns)
+
+
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack the documents' tokens into training sequences."""
+    return packing.pack_pieces(packing.document_pieces(docs, tokenizer_text("word_bpe_49k.json")))
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("quality", drop_low_quality),
+    ("near_duplicates", drop_near_duplicates),
+    ("repeated_text", cut_repeated_text),
+    ("packing", pack),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents of a data folder; returns the packed pieces."""
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = saved(stage(spark, docs, sf_dir), name)
+    return docs

@@ -7,27 +7,19 @@ return the texts, ids and spans.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import byte_bpe, embedding_dedup, lm_scoring, ngram_join, packing, quality, quality_rules, repeated_text, toxicity, url_filter
-from ledgerloom.llm.texts import in_fold
+from ledgerloom.llm.texts import in_fold, tokenizer_text
 from ledgerloom.sources.tables import read_table
 
 LIKELY = 0.7   # a score from here on counts as the positive class
 
 
-def _tokenizer_text(name: str) -> str:
-    """A vocabulary file of the folder that TOKENIZER_DIR names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
-        return file.read()
-
-
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document to token ids and decode them: counts and digests of both."""
-    ranks = byte_bpe.parse_ranks(_tokenizer_text("byte_bpe_50k.tiktoken"))
+    ranks = byte_bpe.parse_ranks(tokenizer_text("byte_bpe_50k.tiktoken"))
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     both = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
@@ -57,7 +49,7 @@ def _judged(scored: DataFrame, column: str, held_out) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into as few sequences of 2,048 tokens as best-fit merging finds."""
-    pieces = packing.document_pieces(read_table(spark, sf_dir, "documents"), _tokenizer_text("word_bpe_49k.json"))
+    pieces = packing.document_pieces(read_table(spark, sf_dir, "documents"), tokenizer_text("word_bpe_49k.json"))
     return packing.pack_pieces(pieces)
 
 

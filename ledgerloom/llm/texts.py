@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -82,3 +83,9 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
             break
         least = one
     return counts.where(size >= least)
+
+
+def tokenizer_text(name: str) -> str:
+    """A vocabulary file of the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
