@@ -118,7 +118,10 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> list[list
     # Thresholds: where good documents end, and the spread of the bad ones.
     shares = F.array(*map(F.lit, (0.002, 0.02, 0.1, 0.25, 0.5, 0.75, 0.9, 0.98, 0.998)))
     spread = features.groupBy("quality_").agg(*(F.percentile_approx(n, shares, 1000).alias(n) for n in FEATURES)).collect()
-    cuts = {n: sorted({v for row in spread for v in row[n]}) for n in FEATURES}
+    cuts = {}
+    for name in FEATURES:
+        ends = sorted({v for row in spread for v in row[name]})
+        cuts[name] = sorted({*ends, *((a + b) / 2 for a, b in zip(ends, ends[1:]))})
     # Rows between the same thresholds are alike to every rule: count them together.
     places = [reduce(lambda a, b: a + b, [(F.col(n) > c).cast("int") for c in cuts[n]], F.lit(0)).alias(n)
               for n in FEATURES]
@@ -129,7 +132,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> list[list
 
 def _cover(cells: list[dict], cuts: dict[str, list[float]]) -> list[list[Condition]]:
     """Sequential covering over counted cells; a cell holds how many cuts each feature passes."""
-    tests = [(n, side, k) for n in cuts for k in range(len(cuts[n])) for side in (">", "<=")]
+    tests = [(n, side, k) for n in cuts for side in (">", "<=") for k in range(len(cuts[n]))]
     fits = lambda cell, test: (cell[test[0]] > test[2]) == (test[1] == ">")
 
     def purity(rows: list[dict]) -> tuple[float, int]:
@@ -141,15 +144,17 @@ def _cover(cells: list[dict], cuts: dict[str, list[float]]) -> list[list[Conditi
         rule, grown = [], [c for c in cells if not c["pruning"]]
         while len(rule) < CONDITIONS:
             share, _ = purity(grown)
-            best, gain = None, (1e-9, 0)
+            gains = {}
             for test in tests:
                 own_share, bad = purity([c for c in grown if fits(c, test)])
-                # Of equally good thresholds, take the one that leaves good documents most room.
-                room = test[2] if test[1] == ">" else -test[2]
-                if (own := (round(bad * (own_share - share), 9), room)) > gain:
-                    best, gain = test, own
-            if best is None:
+                gains[test] = round(bad * (own_share - share), 9)
+            top = max(gains.values(), default=0)
+            if top <= 0:
                 break
+            # Equally good thresholds lie between good and bad documents: take the middle one.
+            tied = [t for t in tests if gains[t] == top]
+            tied = [t for t in tied if t[:2] == tied[0][:2]]
+            best = tied[len(tied) // 2]
             rule.append(best)
             grown = [c for c in grown if fits(c, best)]
         spare = [c for c in cells if c["pruning"]]
