@@ -90,7 +90,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     linked = connected(links).toDF("set_id", "component")
     placed = described.drop("keys").join(linked, "set_id", "left").withColumn("set_", F.coalesce("component", "set_id"))
     first = placed.where("set_ is not null").groupBy("set_").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(first, "set_", "left").select(
+    # A saved table gets an exchange of its own, so that Spark can split a large group's rows.
+    return placed.join(saved(first, "first-documents"), "set_", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

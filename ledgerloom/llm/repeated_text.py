@@ -109,7 +109,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     runs = docs.select(*key, "text").mapInArrow(_find_runs, _RUNS)
     shared = (runs.groupBy("least").agg(F.count("*").alias("n"), (F.min("whole") < F.max("whole")).alias("differ"))
               .where("n > 1").drop("n"))
-    met = saved(runs.join(shared, "least"), "runs")
+    # A saved table gets an exchange of its own, so that Spark can split a frequent name's rows.
+    met = saved(runs.join(saved(shared, "shared"), "least"), "runs")
     kinds = met.groupBy("least", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*key, "start")).alias("first"),
                                               F.first("differ").alias("differ"))
     twice = met.join(kinds.where("n > 1").select("least", "whole"), ["least", "whole"]).select(
