@@ -104,23 +104,33 @@ def frequent_words(docs: DataFrame, limit: int = FREQUENT_WORDS) -> DataFrame:
 
 
 def _merge(word: bytes, ranks: dict[bytes, int]) -> bytes:
-    """The ids of one word, as 4 bytes each: all places of the lowest-ranked pair merge together."""
+    """The ids of one word, as 4 bytes each: the lowest-ranked pair merges, the first of equals."""
+    none, rank = 1 << 30, ranks.get
     parts = [word[i:i + 1] for i in range(len(word))]
-    while len(parts) > 1:
-        pairs = list(map(bytes.__add__, parts, parts[1:]))
-        best = min(pairs, key=lambda p: ranks.get(p, 1 << 30))
-        if best not in ranks:
-            break
-        out, at = [], 0
-        while at < len(parts):
-            if at < len(pairs) and pairs[at] == best:
-                out.append(best)
-                at += 2
-            else:
-                out.append(parts[at])
-                at += 1
-        parts = out
-    return b"".join(ranks[p].to_bytes(4, "little") for p in parts)
+    pairs = [rank(word[i:i + 2], none) for i in range(len(word) - 1)]
+    while pairs and (best := min(pairs)) < none:
+        if len(parts) > 200:  # many equal pairs are likely, so merge them in one go
+            parts = _merged_everywhere(parts, best, pairs)
+            pairs = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
+            continue
+        at = pairs.index(best)
+        parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        del pairs[at]
+        if at < len(pairs):
+            pairs[at] = rank(parts[at] + parts[at + 1], none)
+        if at:
+            pairs[at - 1] = rank(parts[at - 1] + parts[at], none)
+    return b"".join([ranks[p].to_bytes(4, "little") for p in parts])
+
+
+def _merged_everywhere(parts: list[bytes], best: int, pairs: list[int]) -> list[bytes]:
+    """Merge every pair of rank ``best``, from left to right."""
+    out, at = [], 0
+    while at < len(parts):
+        both = at < len(pairs) and pairs[at] == best
+        out.append(parts[at] + parts[at + 1] if both else parts[at])
+        at += 1 + both
+    return out
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], words: DataFrame | None = None) -> DataFrame:
@@ -132,14 +142,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], words: DataFrame | None = N
     words = frequent_words(docs) if words is None else words
     found = words.select("word", merged(F.col("word"), ranks).alias("ids")).toArrow()
     table = {w: np.array(i, "<u4").tobytes() for w, i in zip(found["word"].to_pylist(), found["ids"].to_pylist())}
-    sent = docs.sparkSession.sparkContext.broadcast((ranks, table))
+    # A worker keeps what it was sent between tasks, and with it the words it has merged.
+    sent = docs.sparkSession.sparkContext.broadcast(_Words(ranks, {w.decode(): i for w, i in table.items()}))
 
     def ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import regex
 
         split = regex.compile(SPLIT_PATTERN).findall
-        ranks, table = sent.value
-        known = _Words(ranks, {w.decode("utf-8", "surrogateescape"): i for w, i in table.items()})
+        known = sent.value
         for texts in columns:
             yield pa.array([b"".join(map(known.__getitem__, split(t.decode()))) for t in utf8_values(texts)],
                            pa.binary())
