@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,10 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
 
 
+def _slot(keys: np.ndarray, shift: np.uint64) -> np.ndarray:
+    return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> shift).view(np.int64)
+
+
 class PartialMatching:
     """The trie as sorted arrays: for each order, (context, byte) pairs and contexts."""
 
@@ -70,13 +75,26 @@ class PartialMatching:
         at, _ = _find(contexts, keys >> 8)
         self.known = np.log10(n / (total + kinds)[at]) if len(keys) else np.zeros(0)
 
+    @cached_property
+    def _slots(self) -> tuple[np.uint64, np.ndarray, np.ndarray]:
+        """A hash table of the longest pairs; those that lose their slot to another are searched for."""
+        keys = self.pairs[ORDER][0]
+        bits = max(8, (4 * len(keys)).bit_length())
+        held, value = np.full(1 << bits, -1), np.zeros(1 << bits)
+        slot = _slot(keys, shift := np.uint64(64 - bits))
+        held[slot], value[slot] = keys, self.known
+        return shift, held, value
+
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """log10 of each byte's probability after its context."""
-        at, found = _find(self.pairs[ORDER][0], grams)
-        out = np.zeros(len(grams))
-        out[found] = self.known[at[found]]
-        if not found.all():
-            out[~found] = self._escaped(grams[~found])
+        shift, held, value = self._slots
+        slot = _slot(grams, shift)
+        out = value[slot]
+        other = np.flatnonzero(held[slot] != grams)
+        if len(other):
+            at, found = _find(self.pairs[ORDER][0], grams[other])
+            out[other[found]] = self.known[at[found]]
+            out[other[~found]] = self._escaped(grams[other[~found]])
         return out
 
     def _escaped(self, grams: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -106,6 +107,12 @@ class WordEncoder:
         return b"".join(map(known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder per Python worker, so that its tasks share the cache."""
+    return WordEncoder(tokenizer_json)
+
+
 def _byte_letters() -> list[str]:
     """The printable letter that byte-level vocabularies write for each byte.
 
@@ -124,7 +131,7 @@ def document_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACI
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer_json), END_ID.to_bytes(4, "little")
+        encoder, end = _worker_encoder(tokenizer_json), END_ID.to_bytes(4, "little")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), utf8_values(batch.column(1))):
