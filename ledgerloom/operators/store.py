@@ -7,10 +7,11 @@ A store folder holds
 * ``marks/attempt=<id>/``: completion markers ``(target, batch_id, acct_key,
   cell_count, marked_at)`` written after that try's cells;
 * ``quarantine/attempt=<id>/``: input rows a load refused, with a reason;
-* ``base/``: a log of compactions; readers skip attempts older than the latest.
+* ``base/``: a log of compactions with the attempts each one folded in, which
+  readers skip.
 
-Readers see a cell only through a marker of the same batch, account and
-attempt, and per cell the highest batch wins.  A try that stops between its
+Readers see a cell only through the latest marker of its batch and account,
+which names the attempt, and per cell the highest batch wins.  A try that stops between its
 cells and its markers therefore stays invisible; a rerun skips the pairs
 already marked and writes the rest under a new attempt, so nothing is ever
 visible twice or in part.  Each (batch, account) marker sits in exactly one
@@ -31,7 +32,8 @@ from ledgerloom.sources.tables import read_parquet_or_empty
 CELL_SCHEMA = ("row_key string, family string, qualifier string, value string, acct_key string, "
                "batch_id bigint, attempt string")
 MARK_SCHEMA = ("target string, batch_id bigint, acct_key string, cell_count bigint, "
-               "marked_at timestamp, attempt string")
+               "records bigint, marked_at timestamp, attempt string")
+BASE_SCHEMA = "attempt string, folded array<string>, published_at timestamp"
 CELL_KEY = ("row_key", "family", "qualifier")
 # Codec for the bulk tables (cells, snapshots): smaller than Spark's default at similar speed.
 BULK_COMPRESSION = "zstd"
@@ -39,7 +41,7 @@ BULK_COMPRESSION = "zstd"
 
 def new_attempt_id() -> str:
     """A fresh, sortable attempt label that partition discovery keeps as text."""
-    return "a" + _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S") + uuid.uuid4().hex[:8]
+    return "a" + _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + uuid.uuid4().hex[:8]
 
 
 class CellStore:
@@ -81,24 +83,27 @@ class CellStore:
         return rows.join(latest, ["attempt"], "left_semi").drop("attempt")
 
     # -- reading ----------------------------------------------------------
-    def base_attempt(self) -> str | None:
-        """The latest compaction's attempt, below which versions are superseded."""
-        log = read_parquet_or_empty(self.spark, self._path("base"), "attempt string, published_at timestamp")
-        return log.agg(F.max("attempt")).first()[0]
+    def folded_attempts(self) -> list[str]:
+        """Attempts whose visible cells a compaction has taken over: one name per load."""
+        log = read_parquet_or_empty(self.spark, self._path("base"), BASE_SCHEMA)
+        return sorted(r[0] for r in log.select(F.explode("folded")).distinct().collect())
 
     def visible_versions(self) -> DataFrame:
-        """Cell versions whose batch, account and attempt carry a marker.
+        """Cell versions of the latest marked attempt of each batch and account.
 
-        After a compaction only its attempt and later ones are read; the
-        attempt is a partition folder, so older folders are pruned unread.
+        Attempts that a compaction folded in are left out; the attempt is a
+        partition folder, so theirs are pruned unread.  Markers are listed
+        before cells: a load that finishes in between stays out as a whole.
         """
-        keys = ["batch_id", "acct_key", "attempt"] if self.unit == "account" else ["attempt"]
-        cells, done = self.cells(), self.marks().select(*keys)
-        base = self.base_attempt()
-        if base is not None:
-            cells = cells.where(F.col("attempt") >= F.lit(base))
-            done = done.where(F.col("attempt") >= F.lit(base))
-        return cells.join(done, keys, "left_semi")
+        done, folded = self.marks(), self.folded_attempts()
+        cells = self.cells()
+        if folded:
+            current = F.col("attempt").isNotNull() & ~F.col("attempt").isin(folded)
+            cells, done = cells.where(current), done.where(current)
+        if self.unit == "load":
+            return cells.join(done.select("attempt"), ["attempt"], "left_semi")
+        latest = done.groupBy("batch_id", "acct_key").agg(F.max("attempt").alias("attempt"))
+        return cells.join(latest, ["batch_id", "acct_key", "attempt"], "left_semi")
 
     def visible(self) -> DataFrame:
         """The table as readers see it: per cell, the highest marked batch.
@@ -106,7 +111,10 @@ class CellStore:
         Between versions of the same batch (a batch loaded again), the later
         attempt wins; attempt labels sort by time.
         """
-        versions = self.visible_versions()
+        return self._newest(self.visible_versions())
+
+    @staticmethod
+    def _newest(versions: DataFrame) -> DataFrame:
         return (versions.groupBy(*CELL_KEY)
                 .agg(F.max_by(F.struct("value", "batch_id", "acct_key"),
                               F.struct("batch_id", "attempt")).alias("_v"))
@@ -142,12 +150,19 @@ class CellStore:
         (cells.write.mode("errorifexists").option("compression", BULK_COMPRESSION)
          .parquet(f"{self._path('cells')}/attempt={attempt}"))
 
-    def publish(self, attempt: str) -> None:
-        """Write one marker per (batch, account) of the try, after its cells exist."""
+    def publish(self, attempt: str, pairs: DataFrame | None = None) -> None:
+        """Write one marker per (batch, account) of the try, after its cells exist.
+
+        ``pairs`` (batch_id, acct_key, records) names the pairs where some may
+        have no cells, and how many input records each load covers.
+        """
         path = f"{self._path('cells')}/attempt={attempt}"
         written = self.spark.read.schema(CELL_SCHEMA.rsplit(",", 1)[0]).parquet(path)
         if self.unit == "account":
             marks = written.groupBy("batch_id", "acct_key").agg(F.count(F.lit(1)).alias("cell_count"))
+            if pairs is not None:
+                marks = (pairs.join(marks, ["batch_id", "acct_key"], "left")
+                         .withColumn("cell_count", F.coalesce("cell_count", F.lit(0))))
         else:
             # One marker row, written as one file: the load appears as a unit.
             marks = (written.agg(F.count(F.lit(1)).alias("cell_count"))
@@ -155,6 +170,7 @@ class CellStore:
                              F.lit(None).cast("string").alias("acct_key"), "cell_count")
                      .coalesce(1))
         marks = marks.select(F.lit(self.target).alias("target"), "batch_id", "acct_key", "cell_count",
+                             (F.lit(None) if pairs is None else F.col("records")).cast("bigint").alias("records"),
                              F.current_timestamp().alias("marked_at"))
         marks.write.mode("errorifexists").parquet(f"{self._path('marks')}/attempt={attempt}")
 
@@ -180,15 +196,18 @@ class CellStore:
     def compact(self, sort: bool = True) -> str:
         """Rewrite the visible table as one new, marked attempt and make it the base.
 
-        Readers then skip every older attempt, so reading costs one version
-        per cell however long the history.  Nothing is deleted: markers of
+        Readers then skip the attempts folded in, so reading costs one version
+        per cell however long the history.  A load that was under way meanwhile
+        isn't among them and stays visible.  Nothing is deleted: markers of
         older attempts still tell later loads which pairs are done, and the
         old folders stay until an operator retires them.
         """
         attempt = new_attempt_id()
-        self.stage(self.visible(), attempt, sort=sort)
+        marked = {r[0] for r in self.marks().select("attempt").distinct().collect()}  # one name per load
+        table = self.visible_versions().where(F.col("attempt").isin(sorted(marked)))
+        self.stage(self._newest(table), attempt, sort=sort)
         self.publish(attempt)
-        log = self.spark.createDataFrame([(attempt,)], "attempt string").withColumn(
+        log = self.spark.createDataFrame([(attempt, sorted(marked))], "attempt string, folded array<string>").withColumn(
             "published_at", F.current_timestamp())
         log.coalesce(1).write.mode("append").parquet(self._path("base"))
         return attempt
@@ -207,6 +226,13 @@ class CellStore:
         self.publish(attempt)
         return attempt
 
+    def replace(self, batch_cells: DataFrame, pairs: DataFrame) -> str:
+        """Load whole (batch, account) pairs again; readers then take only this try's cells for them."""
+        attempt = new_attempt_id()
+        self.stage(batch_cells, attempt)
+        self.publish(attempt, pairs)
+        return attempt
+
 
 class SnapshotTable:
     """A table replaced as a whole: each version is a new folder, published by a log row.

@@ -1,4 +1,4 @@
-"""Streaming wide-layout position upsert: batches are loaded and marked once complete."""
+"""Streaming wide-layout position upsert: each run loads what has arrived and marks it."""
 
 from __future__ import annotations
 
@@ -29,52 +29,34 @@ def run_position_upsert(spark: SparkSession, landing_dir: str, store_dir: str,
                         max_files_per_trigger: int = 1) -> DataFrame:
     """Upsert arriving position batches into the wide layout and mark each batch and account.
 
-    Batches arrive in order, but one batch may be spread over several files
-    and micro-batches.  Each micro-batch first appends its raw records to an
-    exactly-once staging table and sets unusable rows aside in an
-    exactly-once quarantine table; a batch counts as complete once a later
-    batch has been seen, and only complete batches are loaded (winners chosen
-    over all their records, cells staged, then markers written).  When the
-    stream has drained, the batches still open are loaded too.  The load
-    skips (batch, account) pairs already marked, so replays and restarts
-    write nothing twice, and cells fold by batch number, so the final table
-    is that of applying the batches in order.
+    Files may arrive in any order, and a batch may be spread over files and
+    runs.  Each micro-batch appends its raw records to an exactly-once staging
+    table and sets unusable rows aside.  When the stream has drained, every
+    batch and account with more staged records than its marker covers is
+    loaded whole: winners chosen over all its records, cells written, then the
+    marker with their number.  Cells fold by batch number, so the table is
+    that of applying the batches in order, and a run without new records
+    writes nothing new.
     """
     store = CellStore(spark, store_dir, target="wide")
     staged = EpochTable(spark, f"{store_dir}/incoming", POSITION_SCHEMA)
     # Rows that cannot be keyed, set aside as they arrive (once per epoch).
     refused = EpochTable(spark, f"{store_dir}/quarantine", POSITION_SCHEMA + ", reason string")
-    # Highest batch already loaded; only an optimisation, since loads skip marked pairs.
-    loaded_upto: list[int] = []
-
-    def load_batches(upto_exclusive: int | None) -> None:
-        records = staged.rows()
-        if loaded_upto:
-            records = records.where(F.col("batch_id") > F.lit(loaded_upto[-1]))
-        if upto_exclusive is not None:
-            records = records.where(F.col("batch_id") < F.lit(upto_exclusive))
-        valid, _ = split_usable(records)
-        store.load(wide_batch_cells(valid))
-        if upto_exclusive is not None:
-            loaded_upto.append(upto_exclusive - 1)
-
-    # Newest batch seen so far: read from the staging table once per (re)start, then kept here.
-    newest_seen: list[int | None] = []
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        if not newest_seen:
-            newest_seen.append(staged.rows(before_epoch=epoch_id).agg(F.max("batch_id")).first()[0])
         staged.write(batch, epoch_id)
         refused.write(split_usable(batch)[1], epoch_id)
-        arrived = batch.agg(F.max("batch_id")).first()[0]
-        newest = max((b for b in (newest_seen[-1], arrived) if b is not None), default=None)
-        newest_seen.append(newest)
-        if newest is not None and (not loaded_upto or newest - 1 > loaded_upto[-1]):
-            load_batches(upto_exclusive=newest)
 
     query = (position_stream(spark, landing_dir, max_files_per_trigger).writeStream
              .foreachBatch(write).option("checkpointLocation", f"{store_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    load_batches(upto_exclusive=None)
+
+    pair = ["batch_id", "acct_key"]
+    records, _ = split_usable(staged.rows())
+    arrived = records.groupBy(*pair).agg(F.count(F.lit(1)).alias("records"))
+    covered = store.marks().groupBy(*pair).agg(F.max("records").alias("covered"))
+    grown = (arrived.join(covered, pair, "left")
+             .where(F.col("records") > F.coalesce("covered", F.lit(0))).drop("covered"))
+    store.replace(wide_batch_cells(records.join(grown.select(*pair), pair, "left_semi")), grown)
     return store.visible().select("row_key", "family", "qualifier", "value")

@@ -139,3 +139,37 @@ def test_sorted_export_is_in_key_order_across_files(spark, sf_small, tmp_dir):
     keys = [tuple(part.encode() for part in line.split("\t")[:2]) for line in lines]
     assert keys == sorted(keys) and len(lines) == state.visible().count()
     assert all(len(line.split("\t")) == 3 for line in lines)
+
+
+def test_load_under_way_during_a_compaction_stays_visible(spark, tmp_dir):
+    # Made-up cells: batch 2 is staged before the compaction and published after it.
+    schema = "row_key string, family string, qualifier string, value string, acct_key string, batch_id bigint"
+    cell = lambda batch, value: spark.createDataFrame([("1_2", "position", "amount", value, "1", batch)], schema)
+    store = CellStore(spark, tmp_dir)
+    store.load(cell(1, "10"))
+    late = new_attempt_id()
+    store.stage(cell(2, "20"), late)
+    store.compact()
+    assert [r.value for r in store.visible().collect()] == ["10"]
+    store.publish(late)
+    assert [r.value for r in store.visible().collect()] == ["20"]
+
+
+def test_reader_sees_a_load_that_commits_while_it_lists_as_a_whole(spark, tmp_dir, monkeypatch):
+    # Made-up cells of one account; the load finishes between the reader's two listings.
+    schema = "row_key string, family string, qualifier string, value string, acct_key string, batch_id bigint"
+    rows = [(f"1_{k}", "position", "amount", str(k), "1", 1) for k in range(2)]
+    store, loader = CellStore(spark, tmp_dir), CellStore(spark, tmp_dir)
+    attempt, listed = new_attempt_id(), CellStore.marks
+    loader.stage(spark.createDataFrame(rows[:1], schema), attempt)
+
+    def marks(self):
+        found = listed(self)
+        monkeypatch.undo()
+        spark.createDataFrame(rows[1:], schema).write.mode("append").parquet(f"{tmp_dir}/cells/attempt={attempt}")
+        loader.publish(attempt)
+        return found
+
+    monkeypatch.setattr(CellStore, "marks", marks)
+    assert store.visible().count() == 0
+    assert store.visible().count() == 2

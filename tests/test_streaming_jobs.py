@@ -92,7 +92,7 @@ def test_position_stream_handles_batches_split_over_files(spark, tmp_dir):
     from ledgerloom.plans.positions import wide_state
     from ledgerloom.streaming import position_stream
 
-    # Made-up position records; batch 2 arrives in two files, the second after batch 3 began.
+    # Made-up position records; batch 2 arrives in two files.
     files = [[(1, 1, "1", "AA", "2", "10"), (1, 2, "1", "AB", "2", "20")],
              [(2, 1, "1", "AC", "2", "30")],
              [(2, 2, "1", None, "2", "40"), (2, 3, "7", "ZZ", "1", "5")],
@@ -112,6 +112,25 @@ def test_position_stream_handles_batches_split_over_files(spark, tmp_dir):
     assert [(r.batch_id, r.reason) for r in refused.rows().collect()] == [(3, "null_acct_key")]
 
 
+def test_position_stream_takes_files_in_any_order_and_batches_over_runs(spark, tmp_dir):
+    from ledgerloom.plans.positions import wide_state
+    from ledgerloom.streaming import position_stream
+
+    # Made-up position records: later batches first, and batch 2 ends in the second run with a null code.
+    runs = [[[(3, 1, "7", "YY", "1", "9")], [(2, 1, "1", "AC", "2", "30"), (2, 2, "7", "ZZ", "1", "8")]],
+            [[(2, 3, "1", None, "2", "40")], [(1, 1, "1", "AB", "2", "20"), (1, 2, "5", "NN", "1", "1")]]]
+    every = []
+    for i, files in enumerate(runs):
+        for k, rows in enumerate(files):
+            spark.createDataFrame(rows, position_stream.POSITION_SCHEMA).coalesce(1).write.parquet(
+                f"{tmp_dir}/landing/f{i}{k}")
+            every += rows
+        out = position_stream.run_position_upsert(spark, f"{tmp_dir}/landing/*", f"{tmp_dir}/store")
+        expected = wide_state(spark.createDataFrame(every, position_stream.POSITION_SCHEMA))
+        assert sorted(map(tuple, out.collect())) == sorted(
+            map(tuple, expected.select("row_key", "family", "qualifier", "value").collect()))
+
+
 def test_streams_that_compact_as_they_go_end_the_same(spark, tmp_dir):
     # Made-up transactions in five arrivals, compacted every second epoch.
     arrivals = [[("A", f"0{d}JAN2018", "D", str(d)), ("B", f"0{d}FEB2018", "c", "1")] for d in range(1, 6)]
