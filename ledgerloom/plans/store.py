@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.positions import latest_cells
+from ledgerloom.operators.positions import latest_cells, split_usable
 from ledgerloom.operators.store import CellStore, SnapshotTable
 from ledgerloom.plans.positions import WIDE_BATCH_CELLS_SQL, wide_batch_cells
 from ledgerloom.session import scratch_path
@@ -145,7 +145,8 @@ def merge_into_store(spark: SparkSession, base_dir: str, overlay_dir: str) -> Da
     state does not change.
     """
     overlay = CellStore(spark, overlay_dir, target="wide")
-    overlay.load(wide_batch_cells(read_table(spark, base_dir, "positions")))
+    positions = read_table(spark, base_dir, "positions")
+    overlay.load(wide_batch_cells(positions), quarantined=split_usable(positions)[1])
     return merged_state(visible_versions(spark, base_dir), overlay.visible_versions())
 
 
@@ -208,7 +209,8 @@ def position_load_resume(spark: SparkSession, base_dir: str, store_dir: str | No
 
 
 def run_position_load_resume(spark: SparkSession, base_dir: str, store_dir: str) -> CellStore:
-    """Write the unmarked pairs' cells into ``store_dir`` and mark them."""
+    """Write the unmarked pairs' cells into ``store_dir`` and mark them; unusable rows are set aside."""
     store = CellStore(spark, store_dir, target="wide")
-    store.load(resume_cells(spark, base_dir))
+    refused = split_usable(read_table(spark, base_dir, "positions"))[1]
+    store.load(resume_cells(spark, base_dir), quarantined=refused)
     return store

@@ -173,3 +173,13 @@ def test_reader_sees_a_load_that_commits_while_it_lists_as_a_whole(spark, tmp_di
     monkeypatch.setattr(CellStore, "marks", marks)
     assert store.visible().count() == 0
     assert store.visible().count() == 2
+
+
+def test_merge_and_resume_set_refused_rows_aside(spark, sf_small, tmp_dir):
+    positions = read_table(spark, sf_small, "positions")
+    refused = split_usable(positions)[1].count()
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in positions.schema)
+    store.merge_into_store(spark, sf_small, f"{tmp_dir}/merge")
+    store.run_position_load_resume(spark, sf_small, f"{tmp_dir}/resume")
+    assert refused > 0
+    assert [CellStore(spark, f"{tmp_dir}/{job}").quarantine(schema).count() for job in ("merge", "resume")] == [refused] * 2
