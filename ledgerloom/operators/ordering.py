@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.session import work_dir
+from ledgerloom.session import scratch_path
 
 # monotonically_increasing_id() keeps the partition index above bit 33 and
 # the record index within the partition in the low 33 bits.
@@ -29,14 +29,14 @@ def with_global_row_number(df: DataFrame, order: Sequence[Column | str],
                            name: str = "row_no") -> DataFrame:
     """Number all rows from 1 in ascending ``order`` (ties in any order).
 
-    The sorted, tagged rows are checkpointed to the session's checkpoint
-    folder, so the positions the numbers derive from are fixed once and
-    survive the loss of an executor.
+    The sorted, tagged rows are written as Parquet under the session's shared
+    work folder, so the positions the numbers derive from are fixed once,
+    survive the loss of an executor, and later steps read only their columns.
     """
-    work_dir(df.sparkSession)
-    tagged = (df.orderBy(*order)
-                .withColumn("_pos", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, "sorted-rows")
+    tagged = df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
+    tagged.write.parquet(path)
+    tagged = spark.read.schema(tagged.schema).parquet(path)
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_pos"), _RECORD_BITS))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
