@@ -67,8 +67,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "position_state_as_of": positions.position_state_as_of,
     "position_cell_changes": positions.position_cell_changes,
     "position_load_markers": loads.position_load_markers,
-    "generic_row_upsert": positions.generic_row_upsert,
-    "generic_row_upsert_joined_key": positions.generic_row_upsert_joined_key,
+    "generic_row_upsert": loads.generic_row_upsert,
+    "generic_row_upsert_joined_key": loads.generic_row_upsert_joined_key,
     "monthly_balance_cells": loads.monthly_balance_cells,
     # existing store
     "position_store_view": store.position_store_view,
@@ -104,12 +104,11 @@ def describe(job: Callable[..., DataFrame]) -> str:
     return text.split(". ")[0].rstrip(".")
 
 
-def run_job(spark: SparkSession, name: str, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """The result of job ``name`` over ``data_dir``; loads write into ``store_dir``."""
+def run_job(spark: SparkSession, name: str, data_dir: str | None, **options: str | None) -> DataFrame:
+    """The result of job ``name`` over ``data_dir``, with those ``options`` that are set and that it takes."""
     job = JOBS[name]
-    if store_dir and "store_dir" in inspect.signature(job).parameters:
-        return job(spark, data_dir, store_dir=store_dir)
-    return job(spark, data_dir)
+    known = inspect.signature(job).parameters
+    return job(spark, data_dir, **{k: v for k, v in options.items() if v and k in known})
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -119,7 +118,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run a job and write its result as Parquet")
     run.add_argument("job", choices=sorted(JOBS))
-    run.add_argument("--data", required=True, help="folder holding <table>.parquet inputs")
+    run.add_argument("--data", help="folder holding <table>.parquet inputs")
+    run.add_argument("--landing", help="CSV landing folder or glob, for ingest jobs that read files")
+    run.add_argument("--table", help="folder for an ingest job's typed and quarantined rows")
     run.add_argument("--output", required=True, help="folder to write the result to")
     run.add_argument("--store", help="store folder for load jobs")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
@@ -130,13 +131,18 @@ def main(argv: Sequence[str] | None = None) -> int:
     explain.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     stream = sub.add_parser("stream", help="process the files that have arrived, from the last checkpoint")
     stream.add_argument("job", choices=sorted(STREAMS))
-    stream.add_argument("--landing", required=True, help="landing folder or glob of Parquet files")
+    stream.add_argument("--landing", required=True, help="landing folder or glob")
+    stream.add_argument("--format", choices=("parquet", "csv"), default="parquet",
+                        help="format of the landing files (csv: transaction streams)")
     stream.add_argument("--output", required=True, help="folder for checkpoint and result tables")
     stream.add_argument("--files-per-trigger", type=int, default=1, help="files per micro-batch")
     stream.add_argument("--compact-every", type=int,
                         help="fold the result changelog into a snapshot every N epochs (balances, counts)")
     stream.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
+    if args.command == "run" and not args.data:
+        if not args.landing or "landing" not in inspect.signature(JOBS[args.job]).parameters:
+            parser.error(f"{args.job} needs --data")
     if args.command == "stream":
         spark = build_session(app_name=f"ledgerloom-stream-{args.job}", master=args.master)
         job = STREAMS[args.job]
@@ -145,6 +151,10 @@ def main(argv: Sequence[str] | None = None) -> int:
             if "compact_every" not in inspect.signature(job).parameters:
                 parser.error(f"{args.job} keeps no changelog to compact")
             options["compact_every"] = args.compact_every
+        if args.format != "parquet":
+            if "fmt" not in inspect.signature(job).parameters:
+                parser.error(f"{args.job} reads Parquet files only")
+            options["fmt"] = args.format
         rows = job(spark, args.landing, args.output, **options).count()
         print(f"{args.job}: {rows} rows in the result table")
         return 0
@@ -154,7 +164,10 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:<{width}}  {describe(JOBS[name])}")
         return 0
     spark = build_session(app_name=f"ledgerloom-{args.job}", master=args.master)
-    result = run_job(spark, args.job, args.data, args.store)
+    options = {"store_dir": args.store}
+    if args.command == "run":
+        options |= {"landing": args.landing, "out_dir": args.table}
+    result = run_job(spark, args.job, args.data, **options)
     if args.command == "explain":
         result.explain(mode="formatted")
         return 0

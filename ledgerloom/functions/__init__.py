@@ -13,7 +13,6 @@ from ledgerloom.functions.amounts import (
 from ledgerloom.functions.dates import month_label, strict_txn_date, year_label
 from ledgerloom.functions.keys import (
     joined_key,
-    ordered_fields,
     period_key,
     split_period_key,
     stable_row_key,
@@ -22,5 +21,5 @@ from ledgerloom.functions.keys import (
 __all__ = [
     "is_integer_text", "parse_int64", "parse_padded_int64", "routed_amount",
     "month_label", "year_label", "strict_txn_date",
-    "joined_key", "stable_row_key", "period_key", "split_period_key", "ordered_fields",
+    "joined_key", "stable_row_key", "period_key", "split_period_key",
 ]

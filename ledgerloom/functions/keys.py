@@ -49,14 +49,3 @@ def split_period_key(key: str | Column) -> tuple[Column, Column, Column]:
     n = F.length(k)
     return (F.substring(k, F.lit(1), n - 7), F.substring(k, n - 6, F.lit(3)),
             F.substring(k, n - 3, F.lit(4)))
-
-
-def ordered_fields(fields: dict[str, str | Column]) -> Column:
-    """``(name, value)`` pairs of a record sorted by name in byte order.
-
-    Names and values travel together, so sorting never pairs a name with
-    another field's value.
-    """
-    pairs = [F.struct(F.lit(name).alias("name"), _col(value).cast("string").alias("value"))
-             for name, value in fields.items()]
-    return F.array_sort(F.array(*pairs))

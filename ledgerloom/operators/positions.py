@@ -78,3 +78,10 @@ def latest_cells(cells: DataFrame, key: Sequence[str] = ("row_key", "family", "q
     return (cells.groupBy(*key)
                  .agg(F.max_by(payload, F.col(version)).alias("_v"))
                  .select(*key, "_v.*"))
+
+
+def latest_fields(winners: DataFrame, key: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """One row per key with, for each field, ``_<field>``: its latest non-null value and that value's batch."""
+    return winners.groupBy(*key).agg(*[
+        F.max_by(F.struct(F.col(f).alias("value"), "batch_id"), F.when(F.col(f).isNotNull(), F.col("batch_id")))
+        .alias(f"_{f}") for f in fields])

@@ -213,17 +213,21 @@ class CellStore:
         return attempt
 
     def load(self, batch_cells: DataFrame, sort: bool = False, quarantined: DataFrame | None = None,
-             ranges: int | None = None) -> str:
+             ranges: int | None = None, pairs: DataFrame | None = None) -> str:
         """Stage and publish the cells of every pair not yet marked; returns the attempt.
 
+        ``pairs`` (batch_id, acct_key) names all pairs of the load where some
+        may have no cells; those get a marker too.
+
         A rerun after a stop completes the load; a rerun after completion
         stages and marks nothing new.
         """
         attempt = new_attempt_id()
         if quarantined is not None:
             self.write_quarantine(quarantined, attempt)
+        new = None if pairs is None else self.pending(pairs.distinct()).withColumn("records", F.lit(None))
         self.stage(self.pending(batch_cells), attempt, sort=sort, ranges=ranges)
-        self.publish(attempt)
+        self.publish(attempt, new)
         return attempt
 
     def replace(self, batch_cells: DataFrame, pairs: DataFrame) -> str:

@@ -18,7 +18,7 @@ from ledgerloom.operators.catalogs import validate_catalogs
 from ledgerloom.operators.positions import key_problem
 from ledgerloom.operators.store import BULK_COMPRESSION
 from ledgerloom.session import scratch_path
-from ledgerloom.sources.files import TXN_FILE_HEADER
+from ledgerloom.sources.files import PRODUCT_FILE_SCHEMA, TXN_FILE_HEADER, read_csv_by_position, read_txn_files
 from ledgerloom.sources.tables import read_table, table_columns
 
 TXN_COLUMNS = ["account_number", "txn_date", "txn_type", "amount", "src_file", "src_line", "received_at"]
@@ -102,9 +102,14 @@ WHERE account_number IS NOT NULL AND account_number <> ''
 """
 
 
-def txn_csv_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bind dated transactions to a typed table, quarantining invalid rows."""
-    tagged = tag_txns(read_table(spark, base_dir, "txn_records"))
+def txn_csv_ingest(spark: SparkSession, base_dir: str | None, out_dir: str | None = None,
+                   landing: str | None = None) -> DataFrame:
+    """Bind dated transactions to a typed table, quarantining invalid rows.
+
+    They come from the CSV files of ``landing`` (a folder or glob) if given,
+    else from the table of a data folder.
+    """
+    tagged = tag_txns(read_txn_files(spark, landing) if landing else read_table(spark, base_dir, "txn_records"))
     typed = {"txn_date": strict_txn_date("txn_date"), "amount": parse_int64("amount")}
     return write_checked(tagged, TXN_COLUMNS, typed, out_dir or scratch_path(spark, "txn-ingest"))
 
@@ -202,14 +207,6 @@ def position_csv_ingest(spark: SparkSession, base_dir: str, out_dir: str | None
     return write_checked(tagged, records.columns, {}, out_dir or scratch_path(spark, "position-ingest"))
 
 
-def validate_product_txns(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed product transactions (integer amount), and the rest with a reason."""
-    tagged = tag_product_txns(txns)
-    valid = (tagged.where(F.col("reason").isNull())
-             .select("acct_key", "pp_code", "txn_type", parse_int64("amount").alias("amount")))
-    return valid, tagged.where(F.col("reason").isNotNull())
-
-
 def tag_product_txns(txns: DataFrame) -> DataFrame:
     """Product transactions with ``reason``: the first failed check, null when valid."""
     acct = F.col("acct_key")
@@ -227,22 +224,22 @@ WHERE acct_key IS NOT NULL AND acct_key <> '' AND txn_type IN ('D', 'C')
 """
 
 
-def product_txn_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bind product transactions to a typed table, quarantining invalid rows."""
-    tagged = tag_product_txns(read_table(spark, base_dir, "product_txns"))
+def product_txn_ingest(spark: SparkSession, base_dir: str | None, out_dir: str | None = None,
+                       landing: str | None = None) -> DataFrame:
+    """Bind product transactions of a table, or of CSV files, to a typed table, quarantining invalid rows."""
+    txns = (read_csv_by_position(spark, landing, PRODUCT_FILE_SCHEMA) if landing
+            else read_table(spark, base_dir, "product_txns"))
+    tagged = tag_product_txns(txns)
     return write_checked(tagged, ["acct_key", "pp_code", "txn_type", "amount"],
                          {"amount": parse_int64("amount")}, out_dir or scratch_path(spark, "product-ingest"))
 
 
 # --- catalogs -------------------------------------------------------------------
 
-# Tables a catalog may map, whose column names validation checks against.
-CATALOG_SOURCE_TABLES = ("positions", "product_txns", "txn_records")
-
-
 def source_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``(source_table, columns)`` read from table footers only."""
-    rows = [(name, table_columns(spark, base_dir, name)) for name in CATALOG_SOURCE_TABLES]
+    """``(source_table, columns)`` of every table that a catalog maps, read from table footers only."""
+    named = read_table(spark, base_dir, "mapping_catalogs").select("source_table").dropna().distinct().collect()
+    rows = [(name, table_columns(spark, base_dir, name)) for name, in named]
     return spark.createDataFrame(rows, "source_table string, columns array<string>")
 
 

@@ -20,7 +20,7 @@ from ledgerloom.operators.cells import tall_cells, to_cells
 from ledgerloom.operators.ledger import ledger_totals
 from ledgerloom.operators.positions import batch_winners, split_usable
 from ledgerloom.operators.store import CellStore
-from ledgerloom.plans.ingest import parse_txn_lines, source_columns
+from ledgerloom.plans.ingest import TXN_LINE_COLUMNS, source_columns, tag_txn_lines
 from ledgerloom.plans.ledger import AMOUNT_SQL
 from ledgerloom.plans.positions import (
     CATALOG_BY_ACCOUNT,
@@ -135,7 +135,7 @@ def position_catalog_load(spark: SparkSession, base_dir: str, store_dir: str | N
     winners = batch_winners(valid, ["acct_key"])
     cells = apply_catalog(winners, catalog, carry=("batch_id", "acct_key"))
     store = CellStore(spark, _store_dir(spark, store_dir, "catalog-store"), target="catalog")
-    store.load(cells, quarantined=bad, ranges=ranges)
+    store.load(cells, quarantined=bad, ranges=ranges, pairs=winners.select("batch_id", "acct_key"))
     return store.visible().select(*CELL_COLUMNS)
 
 
@@ -163,6 +163,19 @@ def generic_load(spark: SparkSession, records: DataFrame, store_dir: str,
     return store
 
 
+def generic_row_upsert(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Upsert positions keyed ``{acct_key}_{posn}``, one cell per field name; unusable rows are set aside."""
+    store = generic_load(spark, read_table(spark, base_dir, "positions"), _store_dir(spark, store_dir, "generic-store"))
+    return store.visible().select(*CELL_COLUMNS)
+
+
+def generic_row_upsert_joined_key(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Upsert positions keyed by account and position with no separator; coinciding keys compete as one."""
+    store = generic_load(spark, read_table(spark, base_dir, "positions"),
+                         _store_dir(spark, store_dir, "joined-key-store"), sep="")
+    return store.visible().select(*CELL_COLUMNS)
+
+
 # --- monthly balances -----------------------------------------------------------------
 
 def monthly_cells(balances: DataFrame, account: str = "account_number") -> DataFrame:
@@ -205,16 +218,13 @@ def parse_balance_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Transaction lines ready to total, and malformed lines with a reason.
 
     A line is malformed when it has fewer than four fields, or when its type
-    is exactly D or c and its amount is not integer text.
+    is exactly D or c and its amount is not integer text.  It is kept as it
+    was written.
     """
-    parsed, short = parse_txn_lines(lines)
-    counted = F.col("txn_type").isin("D", "c")
-    bad_amount = counted & ~is_integer_text("amount")
-    good = parsed.where(~bad_amount)
-    bad = (parsed.where(bad_amount)
-           .select("src_file", "line_no", F.concat_ws(",", "account", "txn_date", "txn_type", "amount")
-                   .alias("value"), F.lit("amount").alias("reason")))
-    return good, short.unionByName(bad)
+    bad_amount = F.col("txn_type").isin("D", "c") & ~is_integer_text("amount")
+    tagged = tag_txn_lines(lines).withColumn("reason", F.coalesce("reason", F.when(bad_amount, "amount")))
+    return (tagged.where(F.col("reason").isNull()).select(*TXN_LINE_COLUMNS),
+            tagged.where(F.col("reason").isNotNull()).select("src_file", "line_no", "value", "reason"))
 
 
 MONTHLY_BALANCE_LOAD_SQL = """

@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.keys import joined_key
 from ledgerloom.operators.catalogs import apply_catalog, read_catalog
-from ledgerloom.operators.cells import cell_bytes, generic_cells, tall_cells, wide_cells
+from ledgerloom.operators.cells import POSITION_FAMILY, WIDE_FIELDS, cell_bytes, generic_cells, tall_cells, wide_cells
 from ledgerloom.operators.positions import (
     POSITION_COLUMNS,
     batch_winners,
     latest_cells,
+    latest_fields,
     latest_record,
     split_usable,
     usable_key,
@@ -235,8 +237,16 @@ def wide_state(records: DataFrame) -> DataFrame:
     """Wide-layout table after applying every batch to an empty table.
 
     Columns: row_key, family, qualifier, value, batch_id (the last writer).
+    Winners fold to one record per key first, so few cells are ever made.
     """
-    return latest_cells(wide_batch_cells(records))
+    valid, _ = split_usable(records)
+    folded = latest_fields(batch_winners(valid, ["acct_key", "posn"]), ["acct_key", "posn"],
+                           [field for _, field in WIDE_FIELDS])
+    entries = F.array(*[F.struct(F.lit(name).alias("qualifier"), F.col(f"_{field}.value"), F.col(f"_{field}.batch_id"))
+                        for name, field in WIDE_FIELDS])
+    return (folded.select(joined_key("acct_key", "posn").alias("row_key"), F.lit(POSITION_FAMILY).alias("family"),
+                          F.inline(entries))
+            .where(F.col("value").isNotNull()))
 
 
 POSITION_STATE_AS_OF_SQL = f"""
@@ -284,17 +294,6 @@ FROM winners GROUP BY batch_id, acct_key
 """
 
 
-def load_markers(batch_cells: DataFrame, target: str = "wide") -> DataFrame:
-    """One marker per batch and account with the number of cells written."""
-    return (batch_cells.groupBy("batch_id", "acct_key").agg(F.count(F.lit(1)).alias("cell_count"))
-            .select(F.lit(target).alias("target"), "batch_id", "acct_key", "cell_count"))
-
-
-def position_load_markers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Markers a wide-layout load writes: cells per batch and account."""
-    return load_markers(wide_batch_cells(_positions(spark, base_dir)))
-
-
 def _generic_sql(sep: str, valid: str) -> str:
     key = f"acct_key || '{sep}' || posn" if sep else "acct_key || posn"
     return f"""
@@ -328,16 +327,6 @@ def generic_state(records: DataFrame, sep: str = "_") -> DataFrame:
     return latest_cells(cells).select("row_key", "family", "qualifier", "value")
 
 
-def generic_row_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Generic-layout upsert keyed ``{acct_key}_{posn}``, one cell per field name."""
-    return generic_state(_positions(spark, base_dir), sep="_")
-
-
-def generic_row_upsert_joined_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Generic-layout upsert keyed by account and position with no separator."""
-    return generic_state(_positions(spark, base_dir), sep="")
-
-
 WIDE_STATE_SQL = f"""
 {WIDE_BATCH_CELLS_SQL}
 SELECT row_key, 'position' AS family, qualifier, value FROM batch_cells

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.positions import latest_cells, split_usable
 from ledgerloom.operators.store import CellStore, SnapshotTable
-from ledgerloom.plans.positions import WIDE_BATCH_CELLS_SQL, wide_batch_cells
+from ledgerloom.plans.positions import WIDE_BATCH_CELLS_SQL, wide_batch_cells, wide_state
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.tables import read_table
 
@@ -181,7 +181,7 @@ def position_merge_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     stored = latest_cells(visible_versions(spark, base_dir)).select(
         *CELL_KEY, F.col("value").alias("old_value"), F.col("batch_id").alias("old_batch_id"))
-    incoming = latest_cells(wide_batch_cells(read_table(spark, base_dir, "positions"))).select(
+    incoming = wide_state(read_table(spark, base_dir, "positions")).select(
         *CELL_KEY, F.col("value").alias("new_value"), F.col("batch_id").alias("new_batch_id"))
     return (incoming.join(stored, CELL_KEY, "left")
             .where(F.col("old_value").isNull() | (F.col("old_value") != F.col("new_value")))

@@ -21,8 +21,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def table_columns(spark: SparkSession, base_dir: str, name: str) -> list[str]:
-    """Column names of a table, read from the file footer only."""
-    return spark.read.parquet(table_path(base_dir, name)).columns
+    """Column names of a table, read from the file footer only; none if there is no such table."""
+    try:
+        return read_table(spark, base_dir, name).columns
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import midnight_utc, strict_txn_date
 from ledgerloom.operators.ledger import debit_credit_columns, ledger_totals, with_period
 from ledgerloom.plans.ingest import validate_txns
-from ledgerloom.sources.files import TXN_FILE_SCHEMA
+from ledgerloom.sources.files import TXN_FILE_SCHEMA, TXN_RECORD_SCHEMA, as_txn_records
 from ledgerloom.streaming.sinks import EpochTable
 
-TXN_RECORD_SCHEMA = ("account_number string, txn_date string, txn_type string, amount string, "
-                     "src_file string, src_line bigint, received_at timestamp")
 PERIOD_KEYS = ["account_number", "month", "year"]
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -33,12 +31,8 @@ def txn_stream(spark: SparkSession, landing_glob: str, max_files_per_trigger: in
         return reader.schema(TXN_RECORD_SCHEMA).parquet(landing_glob)
     if fmt != "csv":
         raise ValueError("fmt must be 'parquet' or 'csv'")
-    lines = (reader.schema(TXN_FILE_SCHEMA).option("header", True).option("enforceSchema", True)
-             .csv(landing_glob))
-    return lines.select("account_number", "txn_date", "txn_type", "amount",
-                        F.col("_metadata.file_path").alias("src_file"),
-                        F.lit(None).cast("bigint").alias("src_line"),
-                        F.col("_metadata.file_modification_time").alias("received_at"))
+    return as_txn_records(reader.schema(TXN_FILE_SCHEMA).option("header", True).option("enforceSchema", True)
+                          .csv(landing_glob))
 
 
 def _use_rocksdb_state(spark: SparkSession) -> None:
@@ -48,8 +42,7 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
     should live on local disk with checkpointed changelogs, not on the heap.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+    if not spark.conf.get(key, None):
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
@@ -142,7 +135,8 @@ def month_close_time(txn_date: str = "txn_date") -> F.Column:
 
 
 def run_closed_month_balances(spark: SparkSession, landing_glob: str, out_dir: str,
-                              lateness_days: int = 30, max_files_per_trigger: int = 1) -> DataFrame:
+                              lateness_days: int = 30, max_files_per_trigger: int = 1,
+                              fmt: str = "parquet") -> DataFrame:
     """Monthly balances that close once the stream is ``lateness_days`` past a month's end.
 
     The watermark of a micro-batch is the latest transaction date seen in
@@ -153,7 +147,7 @@ def run_closed_month_balances(spark: SparkSession, landing_glob: str, out_dir: s
     and the partial sums are appended; a month's balance is the sum of its
     partials, and ``closed`` says whether the final watermark has passed
     the month's end.  Rows without a valid date cannot be placed in a
-    month and are left out.  Each micro-batch writes through
+    month and go to an ``undated`` table.  Each micro-batch writes through
     :class:`EpochTable`, so a replay after a failure changes nothing.
 
     Spark's own watermark only guarantees that state is evicted, not that
@@ -162,40 +156,32 @@ def run_closed_month_balances(spark: SparkSession, landing_glob: str, out_dir: s
     partials = EpochTable(spark, f"{out_dir}/partials",
                           "account_number string, month string, year string, debit bigint, credit bigint")
     late = EpochTable(spark, f"{out_dir}/late", TXN_RECORD_SCHEMA)
+    undated = EpochTable(spark, f"{out_dir}/undated", TXN_RECORD_SCHEMA)
+    record = [c.split(" ")[0] for c in TXN_RECORD_SCHEMA.split(", ")]
     clock = EpochTable(spark, f"{out_dir}/clock", "max_event_time timestamp")
     allowance = F.expr(f"INTERVAL {int(lateness_days)} DAYS")
 
-    # Latest event time per committed epoch.  foreachBatch runs on the driver, so the
-    # log is read from storage once per (re)start and then kept up to date here.
-    seen: dict[int, dt.datetime] = {}
-    loaded = []
-
-    def watermark_before(epoch_id: int):
-        if not loaded:
-            for row in clock.rows(with_epoch=True).where(F.col("max_event_time").isNotNull()).collect():
-                seen[row["epoch"]] = row["max_event_time"]
-            loaded.append(True)
-        earlier = [t for e, t in seen.items() if e < epoch_id]
-        return max(earlier) - dt.timedelta(days=int(lateness_days)) if earlier else None
+    # The latest date of earlier micro-batches: read once per (re)start, then kept up to date here.
+    seen: list[dt.datetime | None] = []
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        watermark = watermark_before(epoch_id)
-        dated = (with_period(batch).withColumn("_close", month_close_time())
-                 .where(F.col("_close").isNotNull()).persist())
+        if not seen:
+            seen.append(clock.rows(before_epoch=epoch_id).agg(F.max("max_event_time")).first()[0])
+        placed = with_period(batch).withColumn("_close", month_close_time()).persist()
         try:
-            is_late = (F.col("_close") <= F.lit(watermark)) if watermark is not None else F.lit(False)
-            late.write(dated.where(is_late).select(*[c.split(" ")[0] for c in TXN_RECORD_SCHEMA.split(", ")]),
-                       epoch_id)
-            on_time = dated.where(~is_late)
-            partials.write(ledger_totals(on_time, PERIOD_KEYS).select(*PERIOD_KEYS, "debit", "credit"), epoch_id)
+            undated.write(placed.where(F.col("_close").isNull()).select(*record), epoch_id)
+            dated = placed.where(F.col("_close").isNotNull())
+            is_late = F.lit(False) if seen[0] is None else F.col("_close") <= F.lit(seen[0]) - allowance
+            late.write(dated.where(is_late).select(*record), epoch_id)
+            partials.write(ledger_totals(dated.where(~is_late), PERIOD_KEYS)
+                           .select(*PERIOD_KEYS, "debit", "credit"), epoch_id)
             latest = dated.agg(F.max(midnight_utc(strict_txn_date("txn_date")))).first()[0]
             clock.write(spark.createDataFrame([(latest,)], "max_event_time timestamp"), epoch_id)
-            if latest is not None:
-                seen[epoch_id] = latest
+            seen[0] = max((t for t in (seen[0], latest) if t is not None), default=None)
         finally:
-            dated.unpersist()
+            placed.unpersist()
 
-    _run(txn_stream(spark, landing_glob, max_files_per_trigger), "append", write, f"{out_dir}/_checkpoint")
+    _run(txn_stream(spark, landing_glob, max_files_per_trigger, fmt), "append", write, f"{out_dir}/_checkpoint")
     latest = clock.rows().agg(F.max("max_event_time")).first()[0]
     final_watermark = F.lit(latest) - allowance if latest is not None else F.lit(None).cast("timestamp")
     month_end = midnight_utc(F.add_months(F.to_date(F.concat(F.lit("01"), "month", "year"), "ddMMMyyyy"), 1))

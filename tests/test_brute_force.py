@@ -34,7 +34,8 @@ def _catalog_reason(doc: str, source_cols: set[str] | None) -> str | None:
 @pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
 def test_catalog_validate_matches_python(spark, folder, request):
     base = request.getfixturevalue(folder)
-    sources = {t: {c.lower() for c in table_columns(spark, base, t)} for t in ingest.CATALOG_SOURCE_TABLES}
+    sources = {t: {c.lower() for c in table_columns(spark, base, t)}
+               for t in ("positions", "product_txns", "txn_records")}
     expected = {}
     for r in read_table(spark, base, "mapping_catalogs").collect():
         reason = _catalog_reason(r.catalog_json, sources.get(r.source_table))

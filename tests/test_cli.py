@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from ledgerloom import cli
 
 
@@ -33,3 +35,19 @@ def test_cli_runs_a_stream(spark, sf_small, tmp_dir, capsys):
                      "--output", f"{tmp_dir}/out", "--compact-every", "1"]) == 0
     expected = cli.JOBS["monthly_balance"](spark, sf_small).count()
     assert capsys.readouterr().out.strip() == f"monthly_balance: {expected} rows in the result table"
+
+
+def test_cli_goes_from_csv_files_to_a_typed_table_and_quarantine(spark, tmp_dir, capsys):
+    # Made-up landing file: two good lines and one whose amount is no number.
+    os.makedirs(f"{tmp_dir}/csv")
+    with open(f"{tmp_dir}/csv/t.csv", "w") as file:
+        file.write("Dummy_ID,Date_of_Txn,Transaction_Type,Amount\nA,05JAN2018,D,10\nB,06JAN2018,c,4\nA,07JAN2018,D,n/a\n")
+    assert cli.main(["run", "txn_csv_ingest", "--landing", f"{tmp_dir}/csv", "--output", f"{tmp_dir}/valid",
+                     "--table", f"{tmp_dir}/table"]) == 0
+    rows = spark.read.parquet(f"{tmp_dir}/valid").orderBy("txn_date").collect()
+    assert [(r.account_number, str(r.txn_date), r.amount) for r in rows] == [("A", "2018-01-05", 10), ("B", "2018-01-06", 4)]
+    refused = spark.read.parquet(f"{tmp_dir}/table").where("outcome = 'quarantine'").collect()
+    assert [(r.raw_amount, r.reason) for r in refused] == [("n/a", "amount")]
+    assert cli.main(["stream", "monthly_txn_count", "--landing", f"{tmp_dir}/csv", "--format", "csv",
+                     "--output", f"{tmp_dir}/counts"]) == 0
+    assert "2 rows" in capsys.readouterr().out

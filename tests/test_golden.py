@@ -73,10 +73,10 @@ def test_tall_catalog_and_generic_layouts(spark, golden_dir, tmp_path):
     assert {k for k, _ in catalog} == {"007", "1", "11", "1_2"}
     # Account 1's last record of batch 2 has no product code, so batch 1's winner's stays.
     assert catalog[("1", "POSN")] == "2" and catalog[("1", "PP_CODE")] == "AC"
-    separated = {r.row_key for r in positions.generic_row_upsert(spark, golden_dir).collect()}
+    separated = {r.row_key for r in loads.generic_row_upsert(spark, golden_dir).collect()}
     assert separated == {"007_1", "11_1", "1_11", "1_2"}
     joined = {(r.row_key, r.qualifier): r.value
-              for r in positions.generic_row_upsert_joined_key(spark, golden_dir).collect()}
+              for r in loads.generic_row_upsert_joined_key(spark, golden_dir).collect()}
     assert {k for k, _ in joined} == {"0071", "111", "12", "1_23"}
     assert joined[("111", "AMOUNT")] == "40"
 

@@ -26,6 +26,8 @@ CASES = [
     (L.monthly_balance_cells, L.MONTHLY_BALANCE_CELLS_SQL),
     (L.monthly_balance_load, L.MONTHLY_BALANCE_LOAD_SQL),
     (L.position_load_markers, positions.POSITION_LOAD_MARKERS_SQL),
+    (L.generic_row_upsert, positions.GENERIC_ROW_UPSERT_SQL),
+    (L.generic_row_upsert_joined_key, positions.GENERIC_ROW_UPSERT_JOINED_KEY_SQL),
 ]
 
 
@@ -98,3 +100,26 @@ def test_staged_tall_cells_are_key_ordered(spark, sf_small, tmp_dir):
         by_file.setdefault(r._f, []).append((r.row_key.encode(), r.family.encode(), r.qualifier.encode()))
     for rows in by_file.values():
         assert rows == sorted(rows)
+
+
+def test_catalog_load_marks_winners_without_cells(spark, tmp_dir, sf_small):
+    # Made-up positions: account 2's only record has no values.
+    from ledgerloom.operators.store import CellStore
+    data = f"{tmp_dir}/data"
+    read_table(spark, sf_small, "mapping_catalogs").write.parquet(f"{data}/mapping_catalogs.parquet")
+    spark.createDataFrame([(1, 1, "1", "AA", "2", "10"), (1, 2, "2", None, None, None)],
+                          "batch_id long, seq long, acct_key string, pp_code string, posn string, amount string"
+                          ).write.parquet(f"{data}/positions.parquet")
+    for _ in range(2):  # a rerun marks nothing again
+        assert L.position_catalog_load(spark, data, f"{tmp_dir}/store").count() == 3
+        marks = CellStore(spark, f"{tmp_dir}/store", target="catalog").marks().collect()
+        assert sorted((r.acct_key, r.cell_count) for r in marks) == [("1", 3), ("2", 0)]
+
+
+def test_malformed_balance_lines_are_kept_as_written(spark):
+    # Made-up lines: one good, one short, one with a quoted amount.
+    lines = ["1,05JAN2018,D,10", "1,05JAN2018", '1,05JAN2018,D,"25,000",x\r']
+    frame = spark.createDataFrame([("f", i, v) for i, v in enumerate(lines)], "src_file string, line_no long, value string")
+    good, bad = L.parse_balance_lines(frame)
+    assert [r.line_no for r in good.collect()] == [0]
+    assert sorted((r.value, r.reason) for r in bad.collect()) == sorted([(lines[1], "fields"), (lines[2], "amount")])

@@ -24,7 +24,7 @@ def _plan(df, capsys) -> str:
 QUERIES = [ledger.monthly_balance, ledger.account_month_summary, ledger.monthly_balance_dedup,
            ledger.txn_type_profile, ledger.late_txn_report, ledger.approx_amount_quantiles,
            ledger.account_balance_history, positions.latest_positions, positions.position_key_conflicts,
-           positions.position_cell_changes, positions.generic_row_upsert, positions.position_state_as_of,
+           positions.position_cell_changes, positions.position_state_as_of,
            positions.catalog_cells, store.position_store_view, store.load_progress_report,
            statements.account_txn_groups]
 

@@ -22,9 +22,6 @@ CASES = [
     (P.cell_value_bytes, P.CELL_VALUE_BYTES_SQL),
     (P.position_state_as_of, P.POSITION_STATE_AS_OF_SQL),
     (P.position_cell_changes, P.POSITION_CELL_CHANGES_SQL),
-    (P.position_load_markers, P.POSITION_LOAD_MARKERS_SQL),
-    (P.generic_row_upsert, P.GENERIC_ROW_UPSERT_SQL),
-    (P.generic_row_upsert_joined_key, P.GENERIC_ROW_UPSERT_JOINED_KEY_SQL),
 ]
 
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ledgerloom.functions.keys import ordered_fields, period_key, split_period_key
+from ledgerloom.functions.keys import period_key, split_period_key
 from ledgerloom.operators.ordering import with_global_row_number, with_row_number_in_group
 from ledgerloom.operators.records import filter_account, preview, typed_bind
 from ledgerloom.plans import ledger
@@ -32,16 +32,12 @@ def test_filter_account_is_exact_text(spark):
     assert [r.acct_key for r in preview(df, ["acct_key"], 2).collect()] == [None, " 007"]
 
 
-def test_period_key_round_trip_and_ordered_fields(spark):
+def test_period_key_round_trip(spark):
     # Made-up accounts and periods.
     df = spark.createDataFrame([("1", "JAN", "2018"), ("5000000001", "DEC", "2019")], "a string, m string, y string")
     k = df.select(period_key("a", "m", "y").alias("k"))
     a, m, y = split_period_key("k")
     assert [tuple(r) for r in k.select(a, m, y).collect()] == [tuple(r) for r in df.collect()]
-    fields = df.select(ordered_fields({"account_number": "a", "Month": "m", "Year": "y",
-                                       "Total_Balance": F.lit(5)}).alias("f")).first().f
-    assert [(p.name, p.value) for p in fields] == [("Month", "JAN"), ("Total_Balance", "5"),
-                                                   ("Year", "2018"), ("account_number", "1")]
 
 
 def test_balances_add_up_across_groupings(spark, sf_medium):

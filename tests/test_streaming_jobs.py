@@ -25,7 +25,7 @@ def test_closed_months_drop_rows_later_than_the_allowance(spark, tmp_dir):
         [("A", f"0{d}JAN2018", "D", "10") for d in range(1, 6)],
         [("A", "10MAR2018", "D", "7")],
         [("A", "20JAN2018", "D", "1000"), ("A", "15FEB2018", "c", "3")],
-        [("A", "20APR2018", "D", "1")],
+        [("A", "20APR2018", "D", "1"), ("A", "2018-04-20", "D", "5")],
     ])
     out = ledger_streams.run_closed_month_balances(spark, glob, f"{tmp_dir}/out", lateness_days=30)
     got = {(r.month, r.year): (r.balance, r.closed) for r in out.collect()}
@@ -35,6 +35,8 @@ def test_closed_months_drop_rows_later_than_the_allowance(spark, tmp_dir):
                    ("MAR", "2018"): (7, False), ("APR", "2018"): (1, False)}
     late = spark.read.parquet(f"{tmp_dir}/out/late").collect()
     assert [(r.txn_date, r.amount) for r in late] == [("20JAN2018", "1000")]
+    undated = spark.read.parquet(f"{tmp_dir}/out/undated").collect()
+    assert [(r.txn_date, r.amount) for r in undated] == [("2018-04-20", "5")]
 
 
 def test_live_balances_restate_late_months(spark, tmp_dir):
