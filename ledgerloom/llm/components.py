@@ -13,8 +13,10 @@ def connected(links: DataFrame) -> DataFrame:
     """The component of every node in ``links`` (long columns a and b): node, component.
 
     A component is named by its smallest node.  Every round contracts each node
-    into its neighbour that comes first in a random order, which leaves a
-    fraction of the nodes, so rounds grow with the logarithm of the links.
+    into its first neighbour.  Links mostly lead to the smallest member of a
+    group, so nodes are in their own order and such a group is done at once.
+    Every fourth round takes a random order, which leaves a fraction of any
+    graph's nodes, so rounds grow with the logarithm of the links at most.
     """
     edges = saved(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                   "links")
@@ -22,7 +24,8 @@ def connected(links: DataFrame) -> DataFrame:
     round_no = 0
     while not edges.isEmpty():
         round_no += 1
-        order = lambda node: F.struct(F.xxhash64(node, F.lit(round_no)).alias("rank"), F.col(node).alias("to"))
+        rank = (lambda node: F.col(node)) if round_no % 4 else (lambda node: F.xxhash64(node, F.lit(round_no)))
+        order = lambda node: F.struct(rank(node).alias("rank"), F.col(node).alias("to"))
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         into = saved(both.groupBy("a").agg(F.min(order("b")).alias("first"))
                      .select(F.col("a").alias("from"), F.least("first", order("a"))["to"].alias("to")), "contracted")

@@ -115,6 +115,7 @@ def _exact_links(texts: DataFrame, described: DataFrame, groups: DataFrame) -> D
             .mapInArrow(sets, "set_id long, group long, blocks int, ngrams array<long>"))
 
     def multiply(found: pa.Table) -> pa.Table:
+        found = found.sort_by("set_id")  # so that links lead to a smallest member
         ids = found["set_id"].to_numpy()
         left = found["block"].to_numpy() == found["low"].to_numpy()
         a = np.flatnonzero(left)
