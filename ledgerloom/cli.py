@@ -41,6 +41,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "approx_amount_quantiles": ledger.approx_amount_quantiles,
     "account_balance_history": ledger.account_balance_history,
     "late_restatements": ledger.late_restatements,
+    "account_open_items": ledger.account_open_items,
     "monthly_statement": statements.monthly_statement,
     "account_txn_groups": statements.account_txn_groups,
     "grouped_txn_text_export": statements.grouped_txn_text_export,
@@ -66,6 +67,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "cell_value_bytes": positions.cell_value_bytes,
     "position_state_as_of": positions.position_state_as_of,
     "position_cell_changes": positions.position_cell_changes,
+    "position_txn_reconciliation": positions.position_txn_reconciliation,
     "position_load_markers": loads.position_load_markers,
     "generic_row_upsert": loads.generic_row_upsert,
     "generic_row_upsert_joined_key": loads.generic_row_upsert_joined_key,
@@ -78,6 +80,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "position_store_merge": store.position_store_merge,
     "position_load_resume": store.position_load_resume,
     "position_merge_preview": store.position_merge_preview,
+    "position_batch_withdrawal": store.position_batch_withdrawal,
+    "position_store_export": store.position_store_export,
+    "position_store_snapshot_diff": store.position_store_snapshot_diff,
     # loads
     "position_upsert_load": loads.position_upsert_load,
     "account_atomic_load": loads.account_atomic_load,
@@ -93,6 +98,7 @@ STREAMS: dict[str, Callable[..., DataFrame]] = {
     "monthly_balance": ledger_streams.run_monthly_balance,
     "monthly_txn_count": ledger_streams.run_monthly_txn_count,
     "txn_quarantine": ledger_streams.run_txn_quarantine,
+    "txn_files": ingest.load_txn_files,
     "closed_month_balances": ledger_streams.run_closed_month_balances,
     "position_upsert": position_stream.run_position_upsert,
 }

@@ -38,11 +38,19 @@ def parse_padded_int64(amount: str | Column) -> Column:
     other malformed text is still an error under ANSI mode, and a missing
     amount adds nothing.
     """
+    return _unpadded(amount).cast("bigint")
+
+
+def parse_padded_decimal(amount: str | Column) -> Column:
+    """Like :func:`parse_padded_int64`, for amounts with up to two decimals."""
+    return _unpadded(amount).cast("decimal(38,2)")
+
+
+def _unpadded(amount: str | Column) -> Column:
     c = _col(amount)
     # Only text starting with a zero can carry padding before a sign; the
     # cheap prefix test keeps the regular expression off almost every row.
-    unpadded = F.when(c.startswith("0"), F.regexp_replace(c, r"^0+([+-])", "$1")).otherwise(c)
-    return unpadded.cast("bigint")
+    return F.when(c.startswith("0"), F.regexp_replace(c, r"^0+([+-])", "$1")).otherwise(c)
 
 
 def routed_amount(txn_type: str | Column, amount: str | Column,

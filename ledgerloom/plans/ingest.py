@@ -18,8 +18,14 @@ from ledgerloom.operators.catalogs import validate_catalogs
 from ledgerloom.operators.positions import key_problem
 from ledgerloom.operators.store import BULK_COMPRESSION
 from ledgerloom.session import scratch_path
-from ledgerloom.sources.files import PRODUCT_FILE_SCHEMA, TXN_FILE_HEADER, read_csv_by_position, read_txn_files
-from ledgerloom.sources.tables import read_table, table_columns
+from ledgerloom.sources.files import (
+    PRODUCT_FILE_SCHEMA,
+    TXN_FILE_HEADER,
+    TXN_FILE_SCHEMA,
+    read_csv_by_position,
+    read_txn_files,
+)
+from ledgerloom.sources.tables import read_parquet_or_empty, read_table, table_columns
 
 TXN_COLUMNS = ["account_number", "txn_date", "txn_type", "amount", "src_file", "src_line", "received_at"]
 # Transaction type codes a dated transaction may carry.
@@ -192,6 +198,61 @@ def txn_header_read(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_lines_as_csv(read_table(spark, base_dir, "txn_lines"))
 
 
+# --- landing files, once each -----------------------------------------------------
+
+TXN_LOAD_SCHEMA = ("src_file string, value string, account_number string, txn_date date, txn_type string, "
+                   "amount bigint, reason string, outcome string")
+
+
+def classify_txn_lines(lines: DataFrame) -> DataFrame:
+    """Every line of transaction files with its ``outcome``: header, blank, loaded or rejected.
+
+    Fields are bound by position and may be quoted.  Loaded lines carry typed
+    fields, rejected ones their text and the first check they failed.
+    """
+    line = F.col("_line")
+    parsed = F.from_csv(line, TXN_FILE_SCHEMA, {"escape": '"'})
+    kind = F.when(line == HEADER_LINE, "header").when(~line.rlike(r"\S"), "blank")
+    tagged = tag_txns(lines.withColumn("_line", strip_line_end("value")).withColumn("_kind", kind)
+                      .withColumn("_r", F.when(F.col("_kind").isNull(), parsed))
+                      .select("src_file", "value", "_kind", "_r.*"))
+    outcome = F.coalesce("_kind", F.when(F.col("reason").isNull(), "loaded").otherwise("rejected"))
+    loaded, rejected = F.col("outcome") == "loaded", F.col("outcome") == "rejected"
+    return tagged.withColumn("outcome", outcome).select(
+        "src_file", F.when(rejected, F.col("value")).alias("value"),
+        *[F.when(loaded, typed).alias(name) for name, typed in (
+            ("account_number", F.col("account_number")), ("txn_date", strict_txn_date("txn_date")),
+            ("txn_type", F.col("txn_type")), ("amount", parse_int64("amount")))],
+        F.when(rejected, F.col("reason")).alias("reason"), "outcome")
+
+
+def load_txn_files(spark: SparkSession, landing: str, out_dir: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load the transaction files of ``landing`` that are new, and return every file's control totals.
+
+    ``<out_dir>/lines`` gets the typed rows (``outcome=loaded``) and the
+    quarantine (``outcome=rejected``).  The file stream's log in
+    ``<out_dir>/progress`` remembers files, so a rerun, also after a stop,
+    loads none twice.  Per file: its lines, how many were headers, blank,
+    loaded and rejected, and the sum of the loaded amounts.
+    """
+    # Files that arrive late with an old date count too, hence the age limit of a century.
+    reader = spark.readStream.option("lineSep", "\n").option("maxFileAge", "36500d")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = (reader.text(landing)
+             .select("value", F.col("_metadata.file_path").alias("src_file")))
+    (classify_txn_lines(lines).writeStream.format("parquet").partitionBy("outcome")
+     .option("path", f"{out_dir}/lines").option("checkpointLocation", f"{out_dir}/progress")
+     .trigger(availableNow=True).start().awaitTermination())
+    written = read_parquet_or_empty(spark, f"{out_dir}/lines", TXN_LOAD_SCHEMA)
+    return written.groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        *[F.count_if(F.col("outcome") == kind).alias(f"{kind}_lines")
+          for kind in ("header", "blank", "loaded", "rejected")],
+        F.coalesce(F.sum("amount"), F.lit(0)).alias("amount_total"))
+
+
 # --- positions and product transactions ---------------------------------------
 
 POSITION_CSV_INGEST_SQL = """

@@ -320,6 +320,44 @@ def account_balance_history(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.sum("balance").over(w).alias("running_balance"))
 
 
+ACCOUNT_OPEN_ITEMS_SQL = f"""
+WITH t AS (
+  SELECT account_number, CAST(year(strptime(txn_date, '%d%b%Y')) AS INTEGER) AS year,
+         CAST(month(strptime(txn_date, '%d%b%Y')) AS INTEGER) AS month, {_SIGNED_SQL} AS signed
+  FROM txn_records WHERE {_VALID_DATE_SQL}),
+m AS (
+  SELECT account_number, year, month, sum(greatest(signed, 0)) AS charges, sum(greatest(-signed, 0)) AS payments
+  FROM t GROUP BY 1, 2, 3),
+r AS (
+  SELECT *, sum(charges) OVER (PARTITION BY account_number ORDER BY year, month) AS charged,
+         sum(payments) OVER (PARTITION BY account_number) AS paid FROM m)
+SELECT account_number, year, month, CAST(charges AS BIGINT) AS charges,
+       CAST(least(charges, charged - paid) AS BIGINT) AS open_amount
+FROM r WHERE charges > 0 AND charged > paid
+"""
+
+
+def account_open_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each account still owes, by the month it was charged.
+
+    All payments of an account settle its charges from the oldest month on.
+    The windows run over an account's months after aggregation, so a busy
+    account is no larger than a quiet one.
+    """
+    debit, credit = debit_credit_columns()
+    signed = F.col("_signed")
+    months = (_calendar_txns(_txns(spark, base_dir)).withColumn("_signed", debit - credit)
+              .groupBy("account_number", "year", "month")
+              .agg(F.sum(F.greatest(signed, F.lit(0))).alias("charges"),
+                   F.sum(F.greatest(-signed, F.lit(0))).alias("_payments")))
+    account = Window.partitionBy("account_number")
+    to_date = account.orderBy("year", "month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    unsettled = F.sum("charges").over(to_date) - F.sum("_payments").over(account)
+    return (months.withColumn("open_amount", F.least("charges", unsettled))
+            .where(F.col("open_amount") > 0)
+            .select("account_number", "year", "month", "charges", "open_amount"))
+
+
 LATE_RESTATEMENTS_SQL = f"""
 SELECT account_number, CAST(year(strptime(txn_date, '%d%b%Y')) AS INTEGER) AS year,
        CAST(month(strptime(txn_date, '%d%b%Y')) AS INTEGER) AS month,

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.amounts import parse_padded_decimal
 from ledgerloom.functions.keys import joined_key
 from ledgerloom.operators.catalogs import apply_catalog, read_catalog
 from ledgerloom.operators.cells import POSITION_FAMILY, WIDE_FIELDS, cell_bytes, generic_cells, tall_cells, wide_cells
+from ledgerloom.operators.ledger import ACCOUNT_CREDIT_CODES, debit_credit_columns
 from ledgerloom.operators.positions import (
     POSITION_COLUMNS,
     batch_winners,
@@ -332,3 +334,48 @@ WIDE_STATE_SQL = f"""
 SELECT row_key, 'position' AS family, qualifier, value FROM batch_cells
 QUALIFY row_number() OVER (PARTITION BY row_key, qualifier ORDER BY batch_id DESC) = 1
 """
+
+
+# --- reconciliation with product transactions -----------------------------------
+
+POSITION_TXN_RECONCILIATION_SQL = f"""
+WITH {WIDE_WINNERS_SQL},
+held AS (
+  SELECT acct_key, posn, arg_max(pp_code, batch_id) FILTER (WHERE pp_code IS NOT NULL) AS pp_code,
+         arg_max(amount, batch_id) FILTER (WHERE amount IS NOT NULL) AS amount
+  FROM winners GROUP BY acct_key, posn),
+both_sides AS (
+  SELECT acct_key, pp_code, 1 AS p, 0 AS t, 0 AS b,
+         coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS DECIMAL(38, 2)), 0) AS a FROM held
+  UNION ALL
+  SELECT acct_key, pp_code, 0, 1, CASE
+    WHEN txn_type = 'D' THEN coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0)
+    WHEN txn_type = 'C' THEN -coalesce(CAST(regexp_replace(amount, '^0+([+-])', '\\1') AS BIGINT), 0) ELSE 0 END, 0
+  FROM product_txns)
+SELECT acct_key, pp_code, CAST(sum(p) AS BIGINT) AS position_count, sum(a) AS position_total,
+       CAST(sum(t) AS BIGINT) AS txn_count, CAST(sum(b) AS BIGINT) AS txn_balance, sum(a) - sum(b) AS difference
+FROM both_sides GROUP BY acct_key, pp_code
+"""
+
+
+def position_txn_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loaded positions against product transactions, per account and product code.
+
+    Each side is one row per record; both meet in one aggregation, which also
+    matches null codes and keeps groups that only one side has.
+    """
+    valid, _ = split_usable(_positions(spark, base_dir))
+    held = latest_fields(batch_winners(valid, ["acct_key", "posn"]), ["acct_key", "posn"], ["pp_code", "amount"])
+    debit, credit = debit_credit_columns(credit_codes=ACCOUNT_CREDIT_CODES)
+    none = F.lit(0).cast("bigint")
+    positions = held.select("acct_key", F.col("_pp_code.value").alias("pp_code"), F.lit(1).alias("_position"),
+                            parse_padded_decimal("_amount.value").alias("_amount"), F.lit(0).alias("_txn"),
+                            none.alias("_balance"))
+    txns = read_table(spark, base_dir, "product_txns").select(
+        "acct_key", "pp_code", F.lit(0).alias("_position"), F.lit(0).cast("decimal(38,2)").alias("_amount"),
+        F.lit(1).alias("_txn"), (debit - credit).alias("_balance"))
+    total = F.coalesce(F.sum("_amount"), F.lit(0)).cast("decimal(38,2)")
+    return (positions.unionByName(txns).groupBy("acct_key", "pp_code")
+            .agg(F.sum("_position").alias("position_count"), total.alias("position_total"),
+                 F.sum("_txn").alias("txn_count"), F.sum("_balance").alias("txn_balance"))
+            .withColumn("difference", (F.col("position_total") - F.col("txn_balance")).cast("decimal(38,2)")))

@@ -15,10 +15,11 @@ from ledgerloom.operators.positions import latest_cells, split_usable
 from ledgerloom.operators.store import CellStore, SnapshotTable
 from ledgerloom.plans.positions import WIDE_BATCH_CELLS_SQL, wide_batch_cells, wide_state
 from ledgerloom.session import scratch_path
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import read_parquet_or_empty, read_table
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 STORE_COLUMNS = ["row_key", "family", "qualifier", "value", "batch_id", "acct_key"]
+WITHDRAWAL_SCHEMA = "batch_id bigint, withdrawn_at timestamp"
 
 
 def wide_marks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,10 +28,16 @@ def wide_marks(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("batch_id", "acct_key"))
 
 
-def visible_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored cell versions whose load completed (semi-join, so repeated markers count once)."""
-    return read_table(spark, base_dir, "position_cells").join(
+def visible_versions(spark: SparkSession, base_dir: str, withdrawals_dir: str | None = None) -> DataFrame:
+    """Stored cell versions whose load completed (semi-join, so repeated markers count once).
+
+    With ``withdrawals_dir``, batches that its log withdraws are left out.
+    """
+    versions = read_table(spark, base_dir, "position_cells").join(
         wide_marks(spark, base_dir), ["batch_id", "acct_key"], "left_semi")
+    if withdrawals_dir:
+        versions = versions.join(withdrawn_batches(spark, withdrawals_dir), "batch_id", "left_anti")
+    return versions
 
 
 _VISIBLE_SQL = """
@@ -45,9 +52,9 @@ QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY batc
 """
 
 
-def position_store_view(spark: SparkSession, base_dir: str) -> DataFrame:
+def position_store_view(spark: SparkSession, base_dir: str, withdrawals_dir: str | None = None) -> DataFrame:
     """The store as readers see it: marked loads only, latest batch per cell."""
-    return latest_cells(visible_versions(spark, base_dir)).select(*CELL_KEY, "value", "batch_id")
+    return latest_cells(visible_versions(spark, base_dir, withdrawals_dir)).select(*CELL_KEY, "value", "batch_id")
 
 
 POSITION_STORE_COMPACTION_SQL = f"""
@@ -214,3 +221,131 @@ def run_position_load_resume(spark: SparkSession, base_dir: str, store_dir: str)
     refused = split_usable(read_table(spark, base_dir, "positions"))[1]
     store.load(resume_cells(spark, base_dir), quarantined=refused)
     return store
+
+
+# --- withdrawing a batch --------------------------------------------------------
+
+def withdrawn_batches(spark: SparkSession, withdrawals_dir: str) -> DataFrame:
+    """The log of withdrawn batches, one row each."""
+    return read_parquet_or_empty(spark, withdrawals_dir, WITHDRAWAL_SCHEMA)
+
+
+def withdraw_batch(spark: SparkSession, withdrawals_dir: str, batch_id: int) -> None:
+    """Hide all versions of a batch from readers of the log, or do nothing if they are hidden already.
+
+    The single log row appears when its file is committed, so readers see the
+    store with the whole batch or without it.  The cells stay on disk.
+    """
+    if withdrawn_batches(spark, withdrawals_dir).where(F.col("batch_id") == batch_id).isEmpty():
+        (spark.range(0, 1, 1, 1)
+         .select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.current_timestamp().alias("withdrawn_at"))
+         .write.mode("append").parquet(withdrawals_dir))
+
+
+POSITION_BATCH_WITHDRAWAL_SQL = f"""
+WITH {_VISIBLE_SQL},
+held AS (
+  SELECT * FROM visible QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY batch_id DESC) = 1),
+after AS (
+  SELECT * FROM visible WHERE batch_id <> 38
+  QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY batch_id DESC) = 1)
+SELECT h.row_key, h.family, h.qualifier, h.value AS old_value, a.value AS new_value, a.batch_id AS new_batch_id
+FROM held h LEFT JOIN after a ON a.row_key = h.row_key AND a.family = h.family AND a.qualifier = h.qualifier
+WHERE h.batch_id = 38
+"""
+
+
+def withdrawal_effect(versions: DataFrame, batch_id: int) -> DataFrame:
+    """Cells that ``batch_id`` holds, with the version that holds once it is gone (null if none)."""
+    version = F.struct("value", "batch_id")
+    others = F.when(F.col("batch_id") != batch_id, F.col("batch_id"))
+    return (versions.groupBy(*CELL_KEY)
+            .agg(F.max_by(version, "batch_id").alias("_old"), F.max_by(version, others).alias("_new"))
+            .where(F.col("_old.batch_id") == batch_id)
+            .select(*CELL_KEY, F.col("_old.value").alias("old_value"), F.col("_new.value").alias("new_value"),
+                    F.col("_new.batch_id").alias("new_batch_id")))
+
+
+def position_batch_withdrawal(spark: SparkSession, base_dir: str, batch_id: int = 38,
+                              withdrawals_dir: str | None = None) -> DataFrame:
+    """Withdraw a bad load and list every cell that falls back to an earlier value or disappears.
+
+    Batches that the log withdrew before play no part.  Running it again
+    leaves the store as it is and lists the same cells.
+    """
+    log_dir = withdrawals_dir or scratch_path(spark, "withdrawals")
+    withdraw_batch(spark, log_dir, batch_id)
+    earlier = withdrawn_batches(spark, log_dir).where(F.col("batch_id") != batch_id)
+    return withdrawal_effect(visible_versions(spark, base_dir).join(earlier, "batch_id", "left_anti"), batch_id)
+
+
+# --- reading the store back as records ----------------------------------------------
+
+STORED_AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
+
+POSITION_STORE_EXPORT_SQL = f"""
+WITH {_VISIBLE_SQL},
+held AS (
+  SELECT * FROM visible QUALIFY row_number() OVER (PARTITION BY row_key, qualifier ORDER BY batch_id DESC) = 1)
+SELECT row_key, any_value(acct_key) AS acct_key, max(value) FILTER (WHERE qualifier = 'position') AS posn,
+       max(value) FILTER (WHERE qualifier = 'pp_code') AS pp_code,
+       CAST(max(CASE WHEN regexp_full_match(value, '[+-]?[0-9]+(\\.[0-9]{{1,2}})?') THEN value END)
+            FILTER (WHERE qualifier = 'amount') AS DECIMAL(38, 2)) AS amount,
+       max(batch_id) AS last_batch_id
+FROM held GROUP BY row_key
+"""
+
+
+def records_from_cells(versions: DataFrame) -> DataFrame:
+    """One record per row key from wide-layout cell versions, each field from its own latest batch."""
+    def latest(qualifier: str):
+        return F.max_by("value", F.when(F.col("qualifier") == qualifier, F.col("batch_id")))
+
+    amount = F.col("_amount")
+    return (versions.groupBy("row_key")
+            .agg(F.max_by("acct_key", "batch_id").alias("acct_key"), latest("position").alias("posn"),
+                 latest("pp_code").alias("pp_code"), latest("amount").alias("_amount"),
+                 F.max("batch_id").alias("last_batch_id"))
+            .select("row_key", "acct_key", "posn", "pp_code",
+                    F.when(amount.rlike(STORED_AMOUNT_PATTERN), amount.try_cast("decimal(38,2)")).alias("amount"),
+                    "last_batch_id"))
+
+
+def position_store_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the visible store as a typed table, one record per account and position, and return it."""
+    table = SnapshotTable(spark, out_dir or scratch_path(spark, "position-records"))
+    table.write(records_from_cells(visible_versions(spark, base_dir)))
+    return table.read()
+
+
+# --- comparing two snapshots ----------------------------------------------------------
+
+POSITION_STORE_SNAPSHOT_DIFF_SQL = """
+SELECT coalesce(o.row_key, n.row_key) AS row_key, coalesce(o.family, n.family) AS family,
+       coalesce(o.qualifier, n.qualifier) AS qualifier,
+       CASE WHEN n.row_key IS NULL THEN 'removed' WHEN o.row_key IS NULL THEN 'added' ELSE 'changed' END AS change,
+       o.value AS old_value, n.value AS new_value, o.batch_id AS old_batch_id, n.batch_id AS new_batch_id
+FROM (SELECT * FROM position_snapshots WHERE snapshot = 'current') o
+FULL JOIN (SELECT * FROM position_snapshots WHERE snapshot = 'next') n
+  ON o.row_key = n.row_key AND o.family = n.family AND o.qualifier = n.qualifier
+WHERE o.value IS DISTINCT FROM n.value OR o.batch_id IS DISTINCT FROM n.batch_id
+"""
+
+
+def position_store_snapshot_diff(spark: SparkSession, base_dir: str, old: str = "current",
+                                 new: str = "next") -> DataFrame:
+    """Cells that differ in value or batch between two published snapshots of a compacted store.
+
+    Both snapshots are read in one scan and meet in one aggregation by cell.
+    """
+    def side(snapshot: str):
+        return F.max(F.when(F.col("snapshot") == snapshot, F.struct("value", "batch_id")))
+
+    before, after = F.col("_old"), F.col("_new")
+    return (read_table(spark, base_dir, "position_snapshots").where(F.col("snapshot").isin(old, new))
+            .groupBy(*CELL_KEY).agg(side(old).alias("_old"), side(new).alias("_new"))
+            .where(~before.eqNullSafe(after))
+            .select(*CELL_KEY,
+                    F.when(after.isNull(), "removed").when(before.isNull(), "added").otherwise("changed").alias("change"),
+                    F.col("_old.value").alias("old_value"), F.col("_new.value").alias("new_value"),
+                    F.col("_old.batch_id").alias("old_batch_id"), F.col("_new.batch_id").alias("new_batch_id")))

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from ledgerloom.session import RECOMMENDED_CONF
 
 PROJECT_TABLES = ("txn_records", "txn_lines", "product_txns", "positions",
-                  "position_cells", "load_marks", "mapping_catalogs")
+                  "position_cells", "load_marks", "position_snapshots", "mapping_catalogs")
 
 
 def data_root() -> str:

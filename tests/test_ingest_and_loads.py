@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,3 +124,27 @@ def test_malformed_balance_lines_are_kept_as_written(spark):
     good, bad = L.parse_balance_lines(frame)
     assert [r.line_no for r in good.collect()] == [0]
     assert sorted((r.value, r.reason) for r in bad.collect()) == sorted([(lines[1], "fields"), (lines[2], "amount")])
+
+
+def test_landing_files_load_once_with_control_totals(spark, tmp_path):
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    # Made-up landing files: header, line ends of both kinds, quotes, blank lines and lines to reject.
+    (landing / "a.csv").write_bytes(b"Dummy_ID,Date_of_Txn,Transaction_Type,Amount\r\n1,05JAN2018,D,10\r\n \t\r\n"
+                                    b'"1,5",05JAN2018,c,"-4",more\r\n1,05JAN2018,D,"25,000"\r\n')
+    (landing / "b.csv").write_bytes(b"7,31FEB2018,D,1\n\n7,05JAN2018,D\njunk\n")
+
+    def totals():
+        return {r.src_file[-5:]: tuple(r)[1:] for r in I.load_txn_files(spark, str(landing), out).collect()}
+
+    first = totals()
+    assert first == {"a.csv": (5, 1, 1, 2, 1, 6), "b.csv": (4, 0, 1, 0, 3, 0)}
+    assert totals() == first
+    late = landing / "c.csv"
+    late.write_bytes(b"9,05JAN2018,D,3\n")
+    os.utime(late, (1_000_000_000, 1_000_000_000))
+    assert totals() == first | {"c.csv": (1, 0, 0, 1, 0, 3)}
+    lines = spark.read.parquet(f"{out}/lines")
+    assert {(r.account_number, r.amount) for r in lines.where("outcome = 'loaded'").collect()} == \
+           {("1", 10), ("1,5", -4), ("9", 3)}
+    assert sorted(r.reason for r in lines.where("outcome = 'rejected'").collect()) == ["amount", "amount", "date", "date"]

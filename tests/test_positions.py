@@ -22,6 +22,7 @@ CASES = [
     (P.cell_value_bytes, P.CELL_VALUE_BYTES_SQL),
     (P.position_state_as_of, P.POSITION_STATE_AS_OF_SQL),
     (P.position_cell_changes, P.POSITION_CELL_CHANGES_SQL),
+    (P.position_txn_reconciliation, P.POSITION_TXN_RECONCILIATION_SQL),
 ]
 
 

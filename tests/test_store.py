@@ -17,6 +17,9 @@ CASES = [
     (S.position_store_merge, S.POSITION_STORE_MERGE_SQL),
     (S.position_load_resume, S.POSITION_LOAD_RESUME_SQL),
     (S.position_merge_preview, S.POSITION_MERGE_PREVIEW_SQL),
+    (S.position_batch_withdrawal, S.POSITION_BATCH_WITHDRAWAL_SQL),
+    (S.position_store_export, S.POSITION_STORE_EXPORT_SQL),
+    (S.position_store_snapshot_diff, S.POSITION_STORE_SNAPSHOT_DIFF_SQL),
 ]
 
 
@@ -79,3 +82,23 @@ def test_snapshot_table_switches_readers_whole(spark, tmp_dir):
     snap = table.write(second)
     assert table.current_snapshot() == snap
     assert sorted(tuple(r) for r in table.read().collect()) == [("1_2", "amount", "25"), ("7_1", "amount", "1")]
+
+
+def test_withdrawn_batch_is_hidden_as_a_whole_and_only_once(spark, sf_small, tmp_dir):
+    log = f"{tmp_dir}/withdrawals"
+    before = {(r.row_key, r.qualifier): r for r in S.position_store_view(spark, sf_small).collect()}
+    effect = sorted(map(tuple, S.position_batch_withdrawal(spark, sf_small, 38, log).collect()), key=repr)
+    after = {(r.row_key, r.qualifier): r for r in S.position_store_view(spark, sf_small, log).collect()}
+    assert effect and all(r.batch_id != 38 for r in after.values())
+    changed = {k for k in before if after.get(k) != before[k]}
+    assert changed == {(row_key, qualifier) for row_key, _, qualifier, *_ in effect}
+    again = sorted(map(tuple, S.position_batch_withdrawal(spark, sf_small, 38, log).collect()), key=repr)
+    assert again == effect and S.withdrawn_batches(spark, log).count() == 1
+
+
+def test_swapped_snapshots_swap_the_difference(spark, sf_small):
+    names = {"removed": "added", "added": "removed", "changed": "changed"}
+    there = S.position_store_snapshot_diff(spark, sf_small).collect()
+    back = S.position_store_snapshot_diff(spark, sf_small, old="next", new="current").collect()
+    assert {(r.row_key, r.qualifier, names[r.change], r.new_value, r.old_value) for r in there} == \
+           {(r.row_key, r.qualifier, r.change, r.old_value, r.new_value) for r in back}
