@@ -111,16 +111,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
               .where("n > 1").drop("n"))
     # A saved table gets an exchange of its own, so that Spark can split a frequent name's rows.
     met = saved(runs.join(saved(shared, "shared"), "least"), "runs")
-    kinds = met.groupBy("least", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*key, "start")).alias("first"),
-                                              F.first("differ").alias("differ"))
-    twice = met.join(kinds.where("n > 1").select("least", "whole"), ["least", "whole"]).select(
+    kinds = saved(met.groupBy("least", "whole").agg(
+        F.count("*").alias("n"), F.min(F.struct(*key, "start")).alias("first"), F.first("differ").alias("differ")), "kinds")
+    twice = met.join(kinds.where("n > 1"), ["least", "whole"], "left_semi").select(
         *key, "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))
     # One run stands for all of equal text; it matters where another text shares the representative.
     open_ = kinds.where("differ").select("first.*").groupBy(*key).agg(F.collect_set("start").alias("open"))
     windows = saved(docs.select(*key, "text").join(open_, key).mapInArrow(
         _rank_windows, "doc_id long, text_tag int, start long, name long"), "windows")
-    names = windows.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
-    found = windows.join(names, "name").select(*key, "start", (F.col("start") + LENGTH).alias("end"))
+    names = saved(windows.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name"), "names")
+    found = windows.join(names, "name", "left_semi").select(*key, "start", (F.col("start") + LENGTH).alias("end"))
     return twice.unionByName(found).groupBy(*key).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
