@@ -14,6 +14,7 @@ from ledgerloom.llm.texts import saved, tokenizer_text
 from ledgerloom.sources.tables import read_table
 
 LIKELY = 0.7   # a document goes when it is toxic, or of low quality, with this probability
+PASSAGE = 51   # words of a passage that may stand in the corpus only once
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,11 +41,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages that occur more than once; n_chars follows the text.
+    """Cut passages of over 50 words that occur more than once; n_chars follows the text.
 
-    A character of which only some bytes repeat goes as a whole.
+    Repeated strings of 400 bytes go too, however few words they have.  A character of which only some bytes repeat goes as a whole.
     """
-    cut = repeated_text.remove_repeated(docs)
+    cut = repeated_text.remove_repeated(docs, PASSAGE)
     whole = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
     cut = cut.withColumn("text", F.when(F.size("removed") > 0, whole).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
