@@ -31,13 +31,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates.
+    """Keep one row of each group of near duplicates: the one with the smallest doc_id.
 
-    A repeated doc_id is one document; rows without a doc_id stay.
+    Rows are told apart by a number of their own, so copies with the same
+    doc_id, or without one, are duplicates too.  Texts without words all stay.
     """
-    found = ngram_join.near_duplicates(docs)
-    later = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    rows = saved(docs.withColumn("row_", F.monotonically_increasing_id()), "numbered")
+    found = ngram_join.near_duplicates(rows.select(F.col("row_").alias("doc_id"), "text"))
+    groups = found.select(F.col("doc_id").alias("row_"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_")  # a row without an id only where no other has one
+    first = (rows.select("row_", "doc_id").join(groups, "row_").groupBy("component_id")
+             .agg(F.min_by("row_", order).alias("row_")))
+    return rows.join(first, "row_", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,3 +24,15 @@ def test_short_repeated_passages_are_cut(spark):
     assert {k: found[k].split() for k in (1, 2, 6, 7)} == {
         1: ["one", "two"], 2: ["three", "four"], 6: ["nineend"], 7: ["elevenstop"]}
     assert {k: found[k] for k in (3, 4, 5)} == {k: dict(rows)[k] for k in (3, 4, 5)}
+
+
+def test_one_copy_of_a_repeated_row_stays_whole(spark):
+    """Made-up deliveries: the same row twice, once more without an id, only without ids, and two texts under one id."""
+    twice, nameless, other, near = (words(k, 200) for k in range(5, 9))
+    rows = [(None, twice), (2, twice), (2, twice), (None, nameless), (None, nameless), (3, other), (3, near),
+            (1, near + " end"), (4, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    found = corpus_pipeline.cut_repeated_text(spark, kept, "").collect()
+    expected = [(2, twice), (None, nameless), (3, other), (1, near + " end"), (4, ""), (None, None)]
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, expected))
