@@ -199,6 +199,18 @@ def test_language_model_probabilities_add_up():
         assert (10 ** model.log_probabilities(every)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("nodes", [0, 300])
+def test_language_model_larger_than_a_task_keeps_all_pairs(docs, nodes):
+    """Rare pairs and new bytes count the same however few pairs are sent to every task."""
+    training = docs.where("doc_id % 3 > 0")
+    data = [(r.text or "").encode() for r in training.collect()]
+    model = lm_scoring.PartialMatching(*np.unique(np.concatenate([*map(lm_scoring._grams, data)]), return_counts=True))
+    found = lm_scoring.score(docs.withColumn("text2", docs["text"]), training, nodes=nodes).collect()
+    assert len(found) == docs.count()
+    for row in found:
+        assert row.score == pytest.approx(model.score((row.text2 or "").encode()))
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
