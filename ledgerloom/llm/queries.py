@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import byte_bpe, embedding_dedup, lm_scoring, ngram_join, packing, quality, quality_rules, repeated_text, toxicity, url_filter
+from ledgerloom.llm import (byte_bpe, embedding_dedup, language_id, lm_scoring, ngram_join, packing, quality, quality_rules,
+                            repeated_text, toxicity, url_filter)
 from ledgerloom.llm.texts import in_fold, tokenizer_text
 from ledgerloom.sources.tables import read_table
 
@@ -98,3 +99,16 @@ def documents_without_repeated_text(spark: SparkSession, sf_dir: str) -> DataFra
     return repeated_text.remove_repeated(docs).select(
         "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell every document's language with a model fitted outside the held-out quarter.
+
+    ``accepted`` says whether the answer is sure enough; ``lang_pred`` names the likeliest language either way.
+    """
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    held_out = in_fold("doc_id", 4, 2)
+    model = language_id.train(docs.where(~held_out))
+    return language_id.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score",
+        "language.accepted")
