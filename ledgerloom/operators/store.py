@@ -1,4 +1,4 @@
-"""Keyed cell tables on Parquet with completion markers.
+"""Keyed cell tables on Parquet with completion markers and numbered commits.
 
 A store folder holds
 
@@ -6,17 +6,19 @@ A store folder holds
   acct_key, batch_id)`` written by one try of a load;
 * ``marks/attempt=<id>/``: completion markers ``(target, batch_id, acct_key,
   cell_count, marked_at)`` written after that try's cells;
-* ``quarantine/attempt=<id>/``: input rows a load refused, with a reason;
-* ``base/``: a log of compactions with the attempts each one folded in, which
-  readers skip.
-
-Readers see a cell only through the latest marker of its batch and account,
-which names the attempt, and per cell the highest batch wins.  A try that stops between its
-cells and its markers therefore stays invisible; a rerun skips the pairs
-already marked and writes the rest under a new attempt, so nothing is ever
-visible twice or in part.  Each (batch, account) marker sits in exactly one
-file, so an account's cells of a batch appear together when that file is
-committed.  Files are only ever added, never rewritten in place.
+* ``commits/``: one row per published try, written last, with the next free
+  number; a compaction's row names the tries that it folded in;
+* ``quarantine/attempt=<id>/``: input rows a load refused, with a reason.
+
+Readers take the cells of committed tries only, which they find by folder, so
+markers and cells need not be joined.  A try that stops before its commit
+stays invisible; a rerun skips the pairs already marked and writes the rest
+under a new try, so nothing is ever visible twice or in part.
+
+Per cell the highest batch wins, and for a batch that was loaded again the
+try committed last, whenever it began.  A compaction stands for the tries that
+it folded in and comes before all others, so a load that was under way
+meanwhile keeps its place.  Files are only ever added, never rewritten in place.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.sources.tables import read_parquet_or_empty
@@ -33,7 +35,8 @@ CELL_SCHEMA = ("row_key string, family string, qualifier string, value string, a
                "batch_id bigint, attempt string")
 MARK_SCHEMA = ("target string, batch_id bigint, acct_key string, cell_count bigint, "
                "records bigint, marked_at timestamp, attempt string")
-BASE_SCHEMA = "attempt string, folded array<string>, published_at timestamp"
+COMMIT_SCHEMA = ("target string, attempt string, number bigint, reloads boolean, folded array<string>, "
+                 "published_at timestamp")
 CELL_KEY = ("row_key", "family", "qualifier")
 # Codec for the bulk tables (cells, snapshots): smaller than Spark's default at similar speed.
 BULK_COMPRESSION = "zstd"
@@ -69,8 +72,11 @@ class CellStore:
         return self._read("cells", CELL_SCHEMA)
 
     def marks(self) -> DataFrame:
-        """Completion markers of this store's target."""
-        return self._read("marks", MARK_SCHEMA).where(F.col("target") == self.target)
+        """Completion markers of this store's target, of committed tries."""
+        return self._marks([row["attempt"] for row in self.commits()])
+
+    def _marks(self, attempts: list[str]) -> DataFrame:
+        return self._read("marks", MARK_SCHEMA).where((F.col("target") == self.target) & F.col("attempt").isin(attempts))
 
     def quarantine(self, schema: str) -> DataFrame:
         """Rows the latest try refused, with their reason.
@@ -83,41 +89,55 @@ class CellStore:
         return rows.join(latest, ["attempt"], "left_semi").drop("attempt")
 
     # -- reading ----------------------------------------------------------
-    def folded_attempts(self) -> list[str]:
-        """Attempts whose visible cells a compaction has taken over: one name per load."""
-        log = read_parquet_or_empty(self.spark, self._path("base"), BASE_SCHEMA)
-        return sorted(r[0] for r in log.select(F.explode("folded")).distinct().collect())
+    def commits(self) -> list[Row]:
+        """The commit log: one small row per load or compaction."""
+        return self._read("commits", COMMIT_SCHEMA).where(F.col("target") == self.target).collect()
 
-    def visible_versions(self) -> DataFrame:
-        """Cell versions of the latest marked attempt of each batch and account.
+    @staticmethod
+    def _live(commits: list[Row]) -> list[Row]:
+        """The commits whose cells count, the earliest first.
 
-        Attempts that a compaction folded in are left out; the attempt is a
-        partition folder, so theirs are pruned unread.  Markers are listed
-        before cells: a load that finishes in between stays out as a whole.
+        The log only grows, so the compaction that folded in most stands for
+        all others.
         """
-        done, folded = self.marks(), self.folded_attempts()
-        cells = self.cells()
-        if folded:
-            current = F.col("attempt").isNotNull() & ~F.col("attempt").isin(folded)
-            cells, done = cells.where(current), done.where(current)
-        if self.unit == "load":
-            return cells.join(done.select("attempt"), ["attempt"], "left_semi")
-        latest = done.groupBy("batch_id", "acct_key").agg(F.max("attempt").alias("attempt"))
-        return cells.join(latest, ["batch_id", "acct_key", "attempt"], "left_semi")
+        bases = [row for row in commits if row["folded"] is not None]
+        base = max(bases, key=lambda row: len(row["folded"]), default=None)
+        gone = {row["attempt"] for row in bases} | set(base["folded"] if base else ())
+        loads = [row for row in commits if row["attempt"] not in gone]
+        return ([base] if base else []) + sorted(loads, key=lambda row: (row["number"], row["attempt"]))
+
+    def _ranked_versions(self, commits: list[Row]) -> DataFrame:
+        """Cell versions that count, with ``_rank``, the place of their try among the commits."""
+        live = self._live(commits)
+        names = [row["attempt"] for row in live]
+        # One row per load since the last compaction.
+        ranks = F.broadcast(self.spark.createDataFrame(list(zip(names, range(len(names)))), "attempt string, _rank int"))
+        cells = self.cells().where(F.col("attempt").isin(names)).join(ranks, "attempt")
+        again = [row["attempt"] for row in live if row["reloads"]]
+        if not again:
+            return cells
+        # Pairs loaded again: only their last try counts.
+        last = self._marks(again).join(ranks, "attempt").groupBy("batch_id", "acct_key").agg(F.max("_rank").alias("_last"))
+        return (cells.join(last, ["batch_id", "acct_key"], "left")
+                .where(F.col("_rank") >= F.coalesce("_last", F.lit(0))).drop("_last"))
 
-    def visible(self) -> DataFrame:
-        """The table as readers see it: per cell, the highest marked batch.
+    def visible_versions(self) -> DataFrame:
+        """Cell versions of committed tries, without those that a later load of their batch and account replaced.
 
-        Between versions of the same batch (a batch loaded again), the later
-        attempt wins; attempt labels sort by time.
+        The try is a partition folder, so those that a compaction took over
+        are pruned unread.
         """
-        return self._newest(self.visible_versions())
+        return self._ranked_versions(self.commits()).drop("_rank")
+
+    def visible(self) -> DataFrame:
+        """The table as readers see it: per cell, the highest batch, and of that the try committed last."""
+        return self._newest(self._ranked_versions(self.commits()))
 
     @staticmethod
     def _newest(versions: DataFrame) -> DataFrame:
         return (versions.groupBy(*CELL_KEY)
                 .agg(F.max_by(F.struct("value", "batch_id", "acct_key"),
-                              F.struct("batch_id", "attempt")).alias("_v"))
+                              F.struct("batch_id", "_rank")).alias("_v"))
                 .select(*CELL_KEY, "_v.*"))
 
     def pending(self, batch_cells: DataFrame) -> DataFrame:
@@ -150,11 +170,12 @@ class CellStore:
         (cells.write.mode("errorifexists").option("compression", BULK_COMPRESSION)
          .parquet(f"{self._path('cells')}/attempt={attempt}"))
 
-    def publish(self, attempt: str, pairs: DataFrame | None = None) -> None:
-        """Write one marker per (batch, account) of the try, after its cells exist.
+    def publish(self, attempt: str, pairs: DataFrame | None = None, reloads: bool = False) -> None:
+        """Write one marker per (batch, account) of the try, after its cells exist, then commit it.
 
         ``pairs`` (batch_id, acct_key, records) names the pairs where some may
-        have no cells, and how many input records each load covers.
+        have no cells, and how many input records each load covers.  With
+        ``reloads``, pairs that were loaded before are replaced as a whole.
         """
         path = f"{self._path('cells')}/attempt={attempt}"
         written = self.spark.read.schema(CELL_SCHEMA.rsplit(",", 1)[0]).parquet(path)
@@ -173,6 +194,13 @@ class CellStore:
                              (F.lit(None) if pairs is None else F.col("records")).cast("bigint").alias("records"),
                              F.current_timestamp().alias("marked_at"))
         marks.write.mode("errorifexists").parquet(f"{self._path('marks')}/attempt={attempt}")
+        self._commit(attempt, reloads=reloads)
+
+    def _commit(self, attempt: str, reloads: bool = False, folded: list[str] | None = None) -> None:
+        """Add the try to the log under the next number: one row in one file, so it appears as a whole."""
+        number = 1 + max((row["number"] for row in self.commits()), default=0)
+        row = (self.target, attempt, number, reloads, folded, _dt.datetime.now(_dt.timezone.utc))
+        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._path("commits"))
 
     def write_quarantine(self, rows: DataFrame, attempt: str) -> None:
         rows.write.mode("errorifexists").parquet(f"{self._path('quarantine')}/attempt={attempt}")
@@ -194,22 +222,17 @@ class CellStore:
          .write.mode("errorifexists").text(path))
 
     def compact(self, sort: bool = True) -> str:
-        """Rewrite the visible table as one new, marked attempt and make it the base.
+        """Rewrite the visible table as one new try that stands for all committed so far.
 
-        Readers then skip the attempts folded in, so reading costs one version
-        per cell however long the history.  A load that was under way meanwhile
-        isn't among them and stays visible.  Nothing is deleted: markers of
-        older attempts still tell later loads which pairs are done, and the
-        old folders stay until an operator retires them.
+        Readers then skip the tries folded in, so reading costs one version
+        per cell however long the history.  A load that is committed meanwhile
+        or later isn't among them and stays visible.  Nothing is deleted:
+        markers of older tries still tell later loads which pairs are done,
+        and the old folders stay until an operator retires them.
         """
-        attempt = new_attempt_id()
-        marked = {r[0] for r in self.marks().select("attempt").distinct().collect()}  # one name per load
-        table = self.visible_versions().where(F.col("attempt").isin(sorted(marked)))
-        self.stage(self._newest(table), attempt, sort=sort)
-        self.publish(attempt)
-        log = self.spark.createDataFrame([(attempt, sorted(marked))], "attempt string, folded array<string>").withColumn(
-            "published_at", F.current_timestamp())
-        log.coalesce(1).write.mode("append").parquet(self._path("base"))
+        attempt, commits = new_attempt_id(), self.commits()
+        self.stage(self._newest(self._ranked_versions(commits)), attempt, sort=sort)
+        self._commit(attempt, folded=sorted(row["attempt"] for row in commits))
         return attempt
 
     def load(self, batch_cells: DataFrame, sort: bool = False, quarantined: DataFrame | None = None,
@@ -231,10 +254,10 @@ class CellStore:
         return attempt
 
     def replace(self, batch_cells: DataFrame, pairs: DataFrame) -> str:
-        """Load whole (batch, account) pairs again; readers then take only this try's cells for them."""
+        """Load whole (batch, account) pairs, loaded before or not; readers then take only this try's cells for them."""
         attempt = new_attempt_id()
         self.stage(batch_cells, attempt)
-        self.publish(attempt, pairs)
+        self.publish(attempt, pairs, reloads=True)
         return attempt
 
 

@@ -156,21 +156,21 @@ def test_load_under_way_during_a_compaction_stays_visible(spark, tmp_dir):
 
 
 def test_reader_sees_a_load_that_commits_while_it_lists_as_a_whole(spark, tmp_dir, monkeypatch):
-    # Made-up cells of one account; the load finishes between the reader's two listings.
+    # Made-up cells of one account; the load finishes after the reader listed the commits.
     schema = "row_key string, family string, qualifier string, value string, acct_key string, batch_id bigint"
     rows = [(f"1_{k}", "position", "amount", str(k), "1", 1) for k in range(2)]
     store, loader = CellStore(spark, tmp_dir), CellStore(spark, tmp_dir)
-    attempt, listed = new_attempt_id(), CellStore.marks
+    attempt, listed = new_attempt_id(), CellStore.commits
     loader.stage(spark.createDataFrame(rows[:1], schema), attempt)
 
-    def marks(self):
+    def commits(self):
         found = listed(self)
         monkeypatch.undo()
         spark.createDataFrame(rows[1:], schema).write.mode("append").parquet(f"{tmp_dir}/cells/attempt={attempt}")
         loader.publish(attempt)
         return found
 
-    monkeypatch.setattr(CellStore, "marks", marks)
+    monkeypatch.setattr(CellStore, "commits", commits)
     assert store.visible().count() == 0
     assert store.visible().count() == 2
 
@@ -183,3 +183,66 @@ def test_merge_and_resume_set_refused_rows_aside(spark, sf_small, tmp_dir):
     store.run_position_load_resume(spark, sf_small, f"{tmp_dir}/resume")
     assert refused > 0
     assert [CellStore(spark, f"{tmp_dir}/{job}").quarantine(schema).count() for job in ("merge", "resume")] == [refused] * 2
+
+
+CELLS = "row_key string, family string, qualifier string, value string, acct_key string, batch_id bigint"
+
+
+def _state(target):
+    return {(r.row_key, r.qualifier): r.value for r in target.visible().collect()}
+
+
+def test_reload_that_overlaps_a_compaction_replaces_the_batch(spark, tmp_dir):
+    # Made-up cells: batch 1 is delivered again with another amount and without its code.
+    target = CellStore(spark, tmp_dir)
+    first = [("1_2", "position", "amount", "10", "1", 1), ("1_2", "position", "pp_code", "AB", "1", 1),
+             ("7_1", "position", "amount", "5", "7", 1)]
+    target.load(spark.createDataFrame(first, CELLS))
+    again = new_attempt_id()
+    target.stage(spark.createDataFrame([("1_2", "position", "amount", "11", "1", 1)], CELLS), again)
+    target.compact()
+    target.publish(again, reloads=True)
+    assert _state(target) == {("1_2", "amount"): "11", ("7_1", "amount"): "5"}
+    target.compact()
+    assert _state(target) == {("1_2", "amount"): "11", ("7_1", "amount"): "5"}
+    # The pairs stay marked, so a rerun of the first load changes nothing.
+    target.load(spark.createDataFrame(first, CELLS))
+    assert _state(target) == {("1_2", "amount"): "11", ("7_1", "amount"): "5"}
+
+
+def test_load_committed_last_wins_whenever_it_began(spark, tmp_dir):
+    # Made-up cells of one batch in three tries; the first to begin commits last.
+    target = CellStore(spark, tmp_dir)
+    tries = [new_attempt_id() for _ in range(3)]
+    for value, attempt in enumerate(tries):
+        target.stage(spark.createDataFrame([("1_2", "position", "amount", str(value), "1", 1)], CELLS), attempt)
+    for attempt in (tries[1], tries[2], tries[0]):
+        target.publish(attempt, reloads=True)
+    assert _state(target) == {("1_2", "amount"): "0"}
+
+
+def test_overlapping_compactions_keep_the_later_listing(spark, tmp_dir, monkeypatch):
+    # Made-up cells: a compaction lists the log, then another load and compaction finish before it does.
+    target = CellStore(spark, tmp_dir)
+    target.load(spark.createDataFrame([("1_2", "position", "amount", "1", "1", 1)], CELLS))
+    stage = CellStore.stage
+
+    def slow(self, *args, **kwargs):
+        monkeypatch.undo()
+        target.replace(spark.createDataFrame([("1_3", "position", "amount", "2", "1", 1)], CELLS),
+                       spark.createDataFrame([(1, "1", 1)], "batch_id long, acct_key string, records long"))
+        target.compact()
+        stage(self, *args, **kwargs)
+
+    monkeypatch.setattr(CellStore, "stage", slow)
+    target.compact()
+    assert _state(target) == {("1_3", "amount"): "2"}
+
+
+def test_readers_join_no_markers(spark, tmp_dir, capsys):
+    target = CellStore(spark, tmp_dir)
+    for batch in (1, 2):
+        target.load(spark.createDataFrame([("1_2", "position", "amount", "1", "1", batch)], CELLS))
+    target.visible_versions().explain()
+    plan = capsys.readouterr().out
+    assert "marks" not in plan and "hashpartitioning" not in plan
