@@ -101,6 +101,7 @@ STREAMS: dict[str, Callable[..., DataFrame]] = {
     "txn_files": ingest.load_txn_files,
     "closed_month_balances": ledger_streams.run_closed_month_balances,
     "position_upsert": position_stream.run_position_upsert,
+    "position_files": position_stream.run_position_files,
 }
 
 

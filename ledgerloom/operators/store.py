@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 from ledgerloom.sources.tables import read_parquet_or_empty
 
 CELL_SCHEMA = ("row_key string, family string, qualifier string, value string, acct_key string, "
-               "batch_id bigint, attempt string")
-MARK_SCHEMA = ("target string, batch_id bigint, acct_key string, cell_count bigint, "
+               "batch_id {batch}, attempt string")
+MARK_SCHEMA = ("target string, batch_id {batch}, acct_key string, cell_count bigint, "
                "records bigint, marked_at timestamp, attempt string")
 COMMIT_SCHEMA = ("target string, attempt string, number bigint, reloads boolean, folded array<string>, "
                  "published_at timestamp")
@@ -50,22 +50,27 @@ def new_attempt_id() -> str:
 class CellStore:
     """A cell table with per-(batch, account) completion markers under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, target: str = "wide", unit: str = "account"):
-        """``unit`` is ``account`` (one marker per batch and account) or ``load``
-        (one marker per try, so the whole load becomes visible at once)."""
+    def __init__(self, spark: SparkSession, root: str, target: str = "wide", unit: str = "account",
+                 batch_type: str = "bigint"):
+        """``unit`` is ``account`` (one marker per batch and account) or ``load`` (one marker per try).
+
+        Batches apply in the order of their ``batch_id``: numbers, or names
+        such as file names with ``batch_type`` ``string``.
+        """
         if unit not in ("account", "load"):
             raise ValueError("unit must be 'account' or 'load'")
         self.spark = spark
         self.root = root.rstrip("/")
         self.target = target
         self.unit = unit
+        self.batch_type = batch_type
 
     # -- layout ---------------------------------------------------------
     def _path(self, kind: str) -> str:
         return f"{self.root}/{kind}"
 
     def _read(self, kind: str, schema: str) -> DataFrame:
-        return read_parquet_or_empty(self.spark, self._path(kind), schema)
+        return read_parquet_or_empty(self.spark, self._path(kind), schema.format(batch=self.batch_type))
 
     def cells(self) -> DataFrame:
         """Every stored cell version of every attempt, published or not."""
@@ -162,7 +167,7 @@ class CellStore:
         of key ranges (pre-split regions); by default Spark sizes them.
         """
         cells = batch_cells.select("row_key", "family", "qualifier", "value", "acct_key",
-                                   F.col("batch_id").cast("bigint"))
+                                   F.col("batch_id").cast(self.batch_type))
         if sort or ranges:
             keys = ("row_key", "family", "qualifier")
             cells = cells.repartitionByRange(ranges, *keys) if ranges else cells.repartitionByRange(*keys)
@@ -178,7 +183,7 @@ class CellStore:
         ``reloads``, pairs that were loaded before are replaced as a whole.
         """
         path = f"{self._path('cells')}/attempt={attempt}"
-        written = self.spark.read.schema(CELL_SCHEMA.rsplit(",", 1)[0]).parquet(path)
+        written = self.spark.read.schema(CELL_SCHEMA.format(batch=self.batch_type).rsplit(",", 1)[0]).parquet(path)
         if self.unit == "account":
             marks = written.groupBy("batch_id", "acct_key").agg(F.count(F.lit(1)).alias("cell_count"))
             if pairs is not None:
@@ -187,7 +192,7 @@ class CellStore:
         else:
             # One marker row, written as one file: the load appears as a unit.
             marks = (written.agg(F.count(F.lit(1)).alias("cell_count"))
-                     .select(F.lit(None).cast("bigint").alias("batch_id"),
+                     .select(F.lit(None).cast(self.batch_type).alias("batch_id"),
                              F.lit(None).cast("string").alias("acct_key"), "cell_count")
                      .coalesce(1))
         marks = marks.select(F.lit(self.target).alias("target"), "batch_id", "acct_key", "cell_count",

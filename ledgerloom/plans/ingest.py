@@ -19,6 +19,8 @@ from ledgerloom.operators.positions import key_problem
 from ledgerloom.operators.store import BULK_COMPRESSION
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.files import (
+    POSITION_FILE_HEADER,
+    POSITION_FILE_SCHEMA,
     PRODUCT_FILE_SCHEMA,
     TXN_FILE_HEADER,
     TXN_FILE_SCHEMA,
@@ -261,13 +263,37 @@ SELECT * FROM positions WHERE acct_key IS NOT NULL AND posn IS NOT NULL
 """
 
 
-def position_csv_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep position records that can be keyed; quarantine the others."""
-    records = read_table(spark, base_dir, "positions")
+def position_csv_ingest(spark: SparkSession, base_dir: str | None, out_dir: str | None = None,
+                        landing: str | None = None) -> DataFrame:
+    """Keep position records of a table, or of CSV files, that can be keyed; quarantine the others."""
+    records = (read_csv_by_position(spark, landing, POSITION_FILE_SCHEMA) if landing
+               else read_table(spark, base_dir, "positions"))
     tagged = records.withColumn("reason", key_problem())
     return write_checked(tagged, records.columns, {}, out_dir or scratch_path(spark, "position-ingest"))
 
 
+# A quoted field, with doubled quotes inside.
+_QUOTED = '"([^"]|"")*"'
+
+
+def classify_position_lines(lines: DataFrame) -> DataFrame:
+    """Lines of position files, headers and blank ones left out, with their four fields and a ``reason``.
+
+    Fields are bound by position and may be quoted; an empty one is null and
+    further ones are ignored.  ``reason`` is null for accepted lines: those
+    with four fields whose account and position can form a key.
+    """
+    line = F.col("_line")
+    header = ",".join(POSITION_FILE_HEADER)
+    body = lines.withColumn("_line", strip_line_end("value")).where((line != header) & line.rlike(r"\S"))
+    names = [field.split(" ")[0] for field in POSITION_FILE_SCHEMA.split(", ")]
+    fields = body.withColumn("_r", F.from_csv(line, POSITION_FILE_SCHEMA, {"escape": '"'}))
+    bound = fields.select(*lines.columns, "_line", *[F.nullif(F.col(f"_r.{name}"), F.lit("")).alias(name) for name in names])
+    commas = F.length(F.regexp_replace(F.regexp_replace(line, _QUOTED, ""), "[^,]", ""))
+    short = F.when(commas < len(names) - 1, "fields")
+    return bound.withColumn("reason", F.coalesce(short, key_problem())).drop("_line")
+
+
 def tag_product_txns(txns: DataFrame) -> DataFrame:
     """Product transactions with ``reason``: the first failed check, null when valid."""
     acct = F.col("acct_key")

@@ -19,6 +19,7 @@ PRODUCT_FILE_SCHEMA = "acct_key string, pp_code string, txn_type string, amount
 TXN_RECORD_SCHEMA = f"{TXN_FILE_SCHEMA}, src_file string, src_line bigint, received_at timestamp"
 # Column names of a transaction file's header line, in file order.
 TXN_FILE_HEADER = ("Dummy_ID", "Date_of_Txn", "Transaction_Type", "Amount")
+POSITION_FILE_HEADER = ("ACCT_KEY", "PP_CODE", "POSN", "AMOUNT")
 
 
 def read_csv_by_position(spark: SparkSession, paths: str | list[str], schema: str) -> DataFrame:

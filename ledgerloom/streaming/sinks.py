@@ -25,8 +25,10 @@ class EpochTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def write(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{self.root}/epoch={epoch_id}/attempt={new_attempt_id()}")
+    def write(self, batch: DataFrame, epoch_id: int, by: Sequence[str] = ()) -> None:
+        """Write one try of an epoch; ``by`` names columns to keep in folders of their own."""
+        (batch.write.mode("errorifexists").partitionBy(*by)
+         .parquet(f"{self.root}/epoch={epoch_id}/attempt={new_attempt_id()}"))
 
     def writer(self) -> Callable[[DataFrame, int], None]:
         return self.write

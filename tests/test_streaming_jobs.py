@@ -163,3 +163,55 @@ def test_streams_read_csv_landing_files(spark, tmp_dir):
     # Only the first file's two rows pass the strict checks ("00-3" and type X are refused).
     assert sorted(r.amount for r in rows) == [4, 10] and all(r.src_file.endswith(".csv") for r in rows)
     assert all(r.received_at is not None for r in rows)
+
+
+def test_position_files_apply_by_name_and_load_once(spark, tmp_dir):
+    import os
+
+    from ledgerloom.operators.store import CellStore
+    from ledgerloom.streaming import position_stream
+
+    header, landing, store = "ACCT_KEY,PP_CODE,POSN,AMOUNT\n", f"{tmp_dir}/landing", f"{tmp_dir}/store"
+    os.makedirs(landing)
+
+    def deliver(name, text):  # made-up lines
+        with open(f"{landing}/{name}", "w", newline="") as file:
+            file.write(text)
+
+    def load():
+        rows = position_stream.run_position_files(spark, landing, store).collect()
+        return {(r.row_key, r.qualifier): (r.value, r.src_file.rsplit("/", 1)[1]) for r in rows}
+
+    deliver("b.csv", header + '1,"A,""X",2,10\r\n\r\n1,,2,11\r\n1,B,3\r\n1_2,B,3,4\r\n,B,3,4\r\n7,C,1,,more\n')
+    b = "b.csv"
+    assert load() == {("1_2", "position"): ("2", b), ("1_2", "amount"): ("11", b),
+                      ("7_1", "position"): ("1", b), ("7_1", "pp_code"): ("C", b)}
+    # An earlier file arrives later: it only fills what the later file left open.
+    deliver("a.csv", '1,"A,""X",2,10\n8,D,1,5\n')
+    expected = {("1_2", "position"): ("2", b), ("1_2", "amount"): ("11", b), ("1_2", "pp_code"): ('A,"X', "a.csv"),
+                ("7_1", "position"): ("1", b), ("7_1", "pp_code"): ("C", b), ("8_1", "position"): ("1", "a.csv"),
+                ("8_1", "pp_code"): ("D", "a.csv"), ("8_1", "amount"): ("5", "a.csv")}
+    assert load() == expected == load()
+    marks = CellStore(spark, store, batch_type="string").marks().collect()
+    assert sorted((m.batch_id.rsplit("/", 1)[1], m.acct_key, m.cell_count) for m in marks) == [
+        ("a.csv", "1", 3), ("a.csv", "8", 3), ("b.csv", "1", 2), ("b.csv", "7", 2)]
+    refused = position_stream.EpochTable(spark, f"{store}/quarantine", position_stream.REFUSED_LINE_SCHEMA).rows()
+    assert sorted(r.reason for r in refused.collect()) == ["fields", "null_acct_key", "separator_in_acct_key"]
+
+
+def test_lines_of_a_split_position_file_keep_their_order(spark, tmp_dir):
+    import os
+
+    from ledgerloom.streaming import position_stream
+
+    os.makedirs(f"{tmp_dir}/landing")
+    with open(f"{tmp_dir}/landing/large.csv", "w") as file:  # made-up lines: the last of each position counts
+        file.writelines(f"1,A,{k % 7},{k}\n" for k in range(3000))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = position_stream.run_position_files(spark, f"{tmp_dir}/landing", f"{tmp_dir}/store").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    amounts = {r.row_key: int(r.value) for r in rows if r.qualifier == "amount"}
+    assert amounts == {f"1_{k % 7}": k for k in range(2993, 3000)}
