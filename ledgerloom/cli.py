@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.plans import ingest, ledger, loads, positions, statements, store
+from ledgerloom.plans import history, ingest, ledger, loads, positions, statements, store
 from ledgerloom.session import build_session
 from ledgerloom.streaming import ledger_streams, position_stream
 
@@ -42,6 +42,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "account_balance_history": ledger.account_balance_history,
     "late_restatements": ledger.late_restatements,
     "account_open_items": ledger.account_open_items,
+    "account_average_daily_balance": history.account_average_daily_balance,
+    "monthly_balance_versions": history.monthly_balance_versions,
+    "txn_reversals": history.txn_reversals,
     "monthly_statement": statements.monthly_statement,
     "account_txn_groups": statements.account_txn_groups,
     "grouped_txn_text_export": statements.grouped_txn_text_export,
@@ -68,6 +71,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "position_state_as_of": positions.position_state_as_of,
     "position_cell_changes": positions.position_cell_changes,
     "position_txn_reconciliation": positions.position_txn_reconciliation,
+    "position_exposure_by_day": history.position_exposure_by_day,
     "position_load_markers": loads.position_load_markers,
     "generic_row_upsert": loads.generic_row_upsert,
     "generic_row_upsert_joined_key": loads.generic_row_upsert_joined_key,
@@ -98,6 +102,7 @@ STREAMS: dict[str, Callable[..., DataFrame]] = {
     "monthly_balance": ledger_streams.run_monthly_balance,
     "monthly_txn_count": ledger_streams.run_monthly_txn_count,
     "txn_quarantine": ledger_streams.run_txn_quarantine,
+    "txn_once": ledger_streams.run_txn_once,
     "txn_files": ingest.load_txn_files,
     "closed_month_balances": ledger_streams.run_closed_month_balances,
     "position_upsert": position_stream.run_position_upsert,

@@ -25,6 +25,15 @@ _RECORD_BITS = 33
 _RECORD_MASK = (1 << _RECORD_BITS) - 1
 
 
+def _sorted_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``df`` sorted over all partitions and written, with ``_pos`` (its place) and ``_part`` (its partition)."""
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, "sorted-rows")
+    tagged = df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
+    tagged.write.parquet(path)
+    return (spark.read.schema(tagged.schema).parquet(path)
+            .withColumn("_part", F.shiftright(F.col("_pos"), _RECORD_BITS)))
+
+
 def with_global_row_number(df: DataFrame, order: Sequence[Column | str],
                            name: str = "row_no") -> DataFrame:
     """Number all rows from 1 in ascending ``order`` (ties in any order).
@@ -33,11 +42,7 @@ def with_global_row_number(df: DataFrame, order: Sequence[Column | str],
     work folder, so the positions the numbers derive from are fixed once,
     survive the loss of an executor, and later steps read only their columns.
     """
-    spark, path = df.sparkSession, scratch_path(df.sparkSession, "sorted-rows")
-    tagged = df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
-    tagged.write.parquet(path)
-    tagged = spark.read.schema(tagged.schema).parquet(path)
-    tagged = tagged.withColumn("_part", F.shiftright(F.col("_pos"), _RECORD_BITS))
+    tagged = _sorted_rows(df, order)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
                      .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -65,3 +70,46 @@ def with_row_number_in_group(df: DataFrame, group: Sequence[str], order: Sequenc
                       .withColumn(name, F.col("_global") - F.col("_start") + 1)
                       .drop("_global", "_start", *[f"_g_{g}" for g in group]))
     return joined, groups
+
+
+def _carry_over(rows: DataFrame, group: Sequence[str], piece: Column, carried: Column) -> DataFrame:
+    """Add ``_carried`` to sorted rows: what a group's rows in earlier partitions hand on.
+
+    ``piece`` sums up a group's rows of one partition as ``_piece``;
+    ``carried`` combines its earlier pieces.  Only the group that crosses into
+    a partition has any there, so the broadcast table has no more rows than
+    there are partitions.
+    """
+    pieces = rows.groupBy("_part", *group).agg(piece.alias("_piece"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    crossing = (pieces.withColumn("_carried", carried.over(earlier)).where(F.col("_carried").isNotNull())
+                .select(F.col("_part").alias("_p"), *[F.col(g).alias(f"_g_{g}") for g in group], "_carried"))
+    same = [rows["_part"] == crossing["_p"], *[rows[g].eqNullSafe(crossing[f"_g_{g}"]) for g in group]]
+    return rows.join(F.broadcast(crossing), same, "left").drop("_p", *[f"_g_{g}" for g in group])
+
+
+def with_running_total(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column,
+                       name: str) -> DataFrame:
+    """Add the sum of ``value`` over a group's rows up to each row, in ascending ``order``.
+
+    A group of any size is summed in pieces, one for each sorted partition.
+    """
+    rows = _sorted_rows(df.withColumn(name, value), [*group, *order])
+    within = Window.partitionBy("_part", *group).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    return (_carry_over(rows, group, F.sum(name), F.sum("_piece"))
+            .withColumn(name, F.sum(name).over(within) + F.coalesce("_carried", F.lit(0)))
+            .drop("_pos", "_part", "_carried"))
+
+
+def with_previous_row(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], columns: Sequence[str],
+                      name: str) -> DataFrame:
+    """Add a struct of ``columns`` of the row before each row in its group, null for the first one.
+
+    A group of any size is read in pieces, one for each sorted partition.
+    """
+    rows = _sorted_rows(df, [*group, *order])
+    own = F.struct(*columns)
+    within = Window.partitionBy("_part", *group).orderBy("_pos")
+    return (_carry_over(rows, group, F.max_by(own, "_pos"), F.last("_piece"))
+            .withColumn(name, F.coalesce(F.lag(own).over(within), "_carried"))
+            .drop("_pos", "_part", "_carried"))

@@ -86,29 +86,37 @@ def account_txn_groups(spark: SparkSession, base_dir: str) -> DataFrame:
                          ["account_number", "month", "year"], ["txn_date", "txn_type", "amount"])
 
 
-def grouped_text_lines(txns: DataFrame) -> DataFrame:
+PART_ROWS = 100_000   # transactions in a line of the grouped text export, at most
+
+
+def grouped_text_lines(txns: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
     """One text line per account and month label: the key, the count, then each transaction.
 
     Fields are separated by tabs; each transaction is printed as its CSV
     line ``account,date,type,amount`` (null as ``null``), in landing-file
-    order.
+    order.  A group of over ``part_rows`` transactions goes on in further
+    lines, numbered by ``part`` from 1, each with the count of its own
+    transactions, so no task holds a busy account as a whole.
     """
     line = F.concat_ws(",", _text("account_number"), _text("txn_date"), _text("txn_type"), _text("amount"))
-    entry = F.struct(F.col("src_file"), F.col("src_line"), line.alias("line"))
-    grouped = (txns.withColumn("month", month_label("txn_date"))
-               .groupBy("account_number", "month")
-               .agg(F.sort_array(F.collect_list(entry)).alias("_e"), F.count(F.lit(1)).alias("_n")))
-    return grouped.select(F.concat_ws("\t", _text("account_number"), _text("month"), F.col("_n").cast("string"),
-                                      F.array_join(F.transform("_e", lambda e: e["line"]), "\t")).alias("value"))
+    group = ["account_number", "month"]
+    rows = txns.select("account_number", month_label("txn_date").alias("month"), "src_file", "src_line", line.alias("line"))
+    numbered, _ = with_row_number_in_group(
+        rows, group, [F.col("src_file").asc_nulls_first(), F.col("src_line").asc_nulls_first()], "_n")
+    part = F.floor((F.col("_n") - 1) / part_rows).cast("int") + 1
+    grouped = (numbered.groupBy(*group, part.alias("part"))
+               .agg(F.sort_array(F.collect_list(F.struct("_n", "line"))).alias("_e"), F.count(F.lit(1)).alias("_count")))
+    return grouped.select(F.concat_ws("\t", _text("account_number"), _text("month"), F.col("_count").cast("string"),
+                                      F.array_join(F.transform("_e", lambda e: e["line"]), "\t")).alias("value"), "part")
 
 
-def export_grouped_text(txns: DataFrame, out_dir: str) -> DataFrame:
-    """Write the grouped lines as text files under ``out_dir``; return them read back."""
-    grouped_text_lines(txns).write.mode("errorifexists").text(out_dir)
-    return txns.sparkSession.read.text(out_dir)
+def export_grouped_text(txns: DataFrame, out_dir: str, part_rows: int = PART_ROWS) -> DataFrame:
+    """Write the grouped lines as text files under ``out_dir``, in a folder per part number; return them read back."""
+    grouped_text_lines(txns, part_rows).write.mode("errorifexists").partitionBy("part").text(out_dir)
+    return txns.sparkSession.read.schema("value string, part int").text(out_dir)
 
 
 def grouped_txn_text_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save transactions grouped by account and month label as text, one group per line."""
+    """Save transactions grouped by account and month label as text, one group per line, very large ones in parts."""
     return export_grouped_text(read_table(spark, base_dir, "txn_records"),
                                out_dir or scratch_path(spark, "grouped-text"))

@@ -129,6 +129,30 @@ def run_txn_quarantine(spark: SparkSession, landing_glob: str, out_dir: str,
     return valid_table.rows()
 
 
+def run_txn_once(spark: SparkSession, landing_glob: str, out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Pass on each transaction line once, however often and in whichever micro-batch it arrives.
+
+    Copies of a line (``src_file`` and ``src_line``) share their arrival time,
+    so a micro-batch only meets the lines passed on before for its own arrival
+    days, read from the output itself.  Nothing else is remembered, no line is
+    ever late, and the output holds each line once across restarts.  Lines
+    without a file or number can't be told apart and all pass.
+    """
+    line = ["src_file", "src_line"]
+    passed = EpochTable(spark, f"{out_dir}/lines", TXN_RECORD_SCHEMA + ", arrived date")
+    numbered = F.col("src_file").isNotNull() & F.col("src_line").isNotNull()
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.withColumn("arrived", F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date")))
+        days = [r[0] for r in batch.select("arrived").distinct().collect()]  # one row a calendar day
+        before = passed.rows(before_epoch=epoch_id).where(F.col("arrived").isin(days)).select(*line)
+        new = batch.where(numbered).dropDuplicates(line).join(before, line, "left_anti")
+        passed.write(new.select(*batch.columns).unionByName(batch.where(~numbered)), epoch_id, by=["arrived"])
+
+    _run(txn_stream(spark, landing_glob, max_files_per_trigger), "append", write, f"{out_dir}/_checkpoint")
+    return passed.rows().drop("arrived")
+
+
 def month_close_time(txn_date: str = "txn_date") -> F.Column:
     """Midnight UTC that ends the calendar month of a valid transaction date."""
     return midnight_utc(F.add_months(F.trunc(strict_txn_date(txn_date), "month"), 1))

@@ -215,3 +215,21 @@ def test_lines_of_a_split_position_file_keep_their_order(spark, tmp_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     amounts = {r.row_key: int(r.value) for r in rows if r.qualifier == "amount"}
     assert amounts == {f"1_{k % 7}": k for k in range(2993, 3000)}
+
+
+def test_lines_delivered_again_pass_once(spark, tmp_dir):
+    import datetime as dt
+
+    from ledgerloom.sources.files import TXN_RECORD_SCHEMA
+    from ledgerloom.streaming import ledger_streams
+
+    # Made-up lines: copies in one file, in a later file and in a later run; equal contents on other lines; no number.
+    day = dt.datetime(2018, 1, 5, 12)
+    line = lambda number, when=day, amount="5": ("1", "05JAN2018", "D", amount, "f", number, when)
+    runs = [[[line(1), line(1), line(2)], [line(1), line(3, day + dt.timedelta(days=1)), line(None), line(None)]],
+            [[line(3, day + dt.timedelta(days=1)), line(2), line(4, None, None)]]]
+    for i, files in enumerate(runs):
+        for k, rows in enumerate(files):
+            spark.createDataFrame(rows, TXN_RECORD_SCHEMA).coalesce(1).write.parquet(f"{tmp_dir}/in/r{i}f{k}")
+        found = ledger_streams.run_txn_once(spark, f"{tmp_dir}/in/*", f"{tmp_dir}/out")
+    assert sorted((r.src_line or 0 for r in found.collect())) == [0, 0, 1, 2, 3, 4]
