@@ -26,7 +26,8 @@ WIDTH = 5                # words in an n-gram
 SIMILAR_PERCENT = 80     # least Jaccard similarity of a link, in percent
 MINIMA, KEYS = 7, 64     # a group agrees on 7 minima; of 64 such keys, similar sets miss all once in 3 million
 BLOCK_NGRAMS = 400_000   # n-grams on each side of one product, about
-_COLUMNS = 4096
+BLOCK_SETS = 16_384      # and sets, about
+_TILE, _COLUMNS = 2048, 4096  # sets and n-grams multiplied at a time
 
 _SEEDS = mix(np.arange(MINIMA * KEYS, dtype=np.uint64)).astype(np.uint32)
 _FACTORS = mix(np.arange(MINIMA * KEYS, dtype=np.uint64) + np.uint64(1 << 32)).astype(np.uint32) | np.uint32(1)
@@ -84,13 +85,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     described = saved(texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, keys array<long>"), "sets")
     keyed = described.where("set_id is not null").select("set_id", F.explode("keys").alias("key"))
     # A key that several sets have links each of them to the first.
-    shared = keyed.groupBy("key").agg(F.min("set_id").alias("b"), F.max("set_id").alias("last")).where("b < last")
-    groups = connected(keyed.join(shared.select("key", "b"), "key").select(F.col("set_id").alias("a"), "b"))
+    # Saved tables get exchanges of their own, so that Spark can split a frequent key's or large group's rows.
+    shared = saved(keyed.groupBy("key").agg(F.min("set_id").alias("b"), F.max("set_id").alias("last"))
+                   .where("b < last").select("key", "b"), "shared-keys")
+    groups = connected(keyed.join(shared, "key").select(F.col("set_id").alias("a"), "b"))
     links = saved(_exact_links(texts, described, saved(groups.toDF("set_id", "group"), "groups")), "set-links")
     linked = connected(links).toDF("set_id", "component")
     placed = described.drop("keys").join(linked, "set_id", "left").withColumn("set_", F.coalesce("component", "set_id"))
     first = placed.where("set_ is not null").groupBy("set_").agg(F.min("doc_id").alias("component_id"))
-    # A saved table gets an exchange of its own, so that Spark can split a large group's rows.
     return placed.join(saved(first, "first-documents"), "set_", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
@@ -99,7 +101,8 @@ def _exact_links(texts: DataFrame, described: DataFrame, groups: DataFrame) -> D
     """Links (a, b) between set names that connect all sets of a group with similar ones."""
     sizes = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     members = groups.join(sizes, "set_id")
-    blocks = members.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).cast("int").alias("blocks"))
+    needed = F.greatest(F.ceil(F.sum("n") / BLOCK_NGRAMS), F.ceil(F.count("*") / BLOCK_SETS))
+    blocks = members.groupBy("group").agg(needed.cast("int").alias("blocks"))
     chosen = members.join(blocks, "group").select("doc_id", "set_id", "group", "blocks")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,32 +133,61 @@ def _exact_links(texts: DataFrame, described: DataFrame, groups: DataFrame) -> D
 
 
 def _similar_pairs(ngrams: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row pairs from ``a`` and ``b`` whose sets reach the similarity."""
-    if not len(a) or not len(b):
-        return a[:0], b[:0]
-    place = np.zeros(len(sizes), np.int64)
+    """Row pairs from ``a`` and ``b`` whose sets reach the similarity.
+
+    Rows are multiplied in tiles of like sizes, so memory doesn't grow with
+    the square of their number, and tiles whose sizes differ too much are left out.
+    """
     rows = np.repeat(np.arange(len(sizes)), sizes)
     _, columns, times = np.unique(ngrams, return_inverse=True, return_counts=True)
-    shared = times > 1  # an n-gram of one document adds to no overlap
-    number = np.cumsum(shared) - 1
-    keep = shared[columns]
-    rows, columns = rows[keep], number[columns[keep]]
-    order = np.argsort(columns, kind="stable")
-    rows, columns = rows[order], columns[order]
-    overlap = np.zeros((len(a), len(b)), np.float32)
-    in_a, in_b = np.zeros(len(sizes), bool), np.zeros(len(sizes), bool)
-    in_a[a], in_b[b] = True, True
-    for start in range(0, int(shared.sum()), _COLUMNS):
-        low, high = np.searchsorted(columns, (start, start + _COLUMNS))
-        r, c = rows[low:high], columns[low:high] - start
-        sides = []
-        for members, inside in ((a, in_a), (b, in_b)):
-            place[members] = np.arange(len(members))
-            side, own = np.zeros((len(members), min(_COLUMNS, int(c.max()) + 1)), np.float32), inside[r]
-            side[place[r[own]], c[own]] = 1
-            sides.append(side)
-        overlap += sides[0] @ sides[1].T
-    # overlap / union >= p / 100 is the same as this bound on the overlap alone.
-    bound = SIMILAR_PERCENT * (sizes[a][:, None] + sizes[b][None, :])
-    i, j = np.nonzero((100 + SIMILAR_PERCENT) * overlap.astype(np.int64) >= bound)
-    return a[i], b[j]
+    keep = times[columns] > 1  # an n-gram of one document adds to no overlap
+    rows, columns = rows[keep], columns[keep]
+    first = np.searchsorted(rows, np.arange(len(sizes) + 1))
+
+    def tiles(members: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows of a tile, and its entries: place in the tile and column."""
+        found, members = [], members[np.argsort(sizes[members], kind="stable")]
+        for at in range(0, len(members), _TILE):
+            tile = members[at:at + _TILE]
+            counts = first[tile + 1] - first[tile]
+            entries = np.repeat(first[tile] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            found.append((tile, np.repeat(np.arange(len(tile)), counts), columns[entries]))
+        return found
+
+    pairs = [(a[:0], b[:0])]
+    others = tiles(b)
+    for tile, places, own in tiles(a):
+        for other, other_places, theirs in others:
+            # The larger sizes of one tile against the smaller ones of the other.
+            if 100 * min(sizes[tile[-1]], sizes[other[-1]]) < SIMILAR_PERCENT * max(sizes[tile[0]], sizes[other[0]]):
+                continue
+            overlap = _overlaps(len(tile), places, own, len(other), other_places, theirs)
+            # overlap / union >= p / 100 is the same as this bound on the overlap alone.
+            if (100 + SIMILAR_PERCENT) * int(overlap.max()) < SIMILAR_PERCENT * (sizes[tile[0]] + sizes[other[0]]):
+                continue
+            bound = SIMILAR_PERCENT * (sizes[tile][:, None] + sizes[other][None, :])
+            i, j = np.nonzero((100 + SIMILAR_PERCENT) * overlap.astype(np.int64) >= bound)
+            pairs.append((tile[i], other[j]))
+    return tuple(np.concatenate(side) for side in zip(*pairs))
+
+
+def _overlaps(height: int, rows: np.ndarray, columns: np.ndarray, width: int, others: np.ndarray,
+              other_columns: np.ndarray) -> np.ndarray:
+    """The product of two incidence matrices, adding up a few columns that both have at a time."""
+    overlap = np.zeros((height, width), np.float32)
+    common = np.intersect1d(columns, other_columns)
+    sides = []
+    for place, column in ((rows, columns), (others, other_columns)):
+        number = np.minimum(np.searchsorted(common, column), max(len(common) - 1, 0))
+        own = np.flatnonzero(common[number] == column) if len(common) else number[:0]
+        own = own[np.argsort(number[own], kind="stable")]
+        sides.append((place[own], number[own]))
+    for start in range(0, len(common), _COLUMNS):
+        parts = []
+        for size, (place, number) in zip((height, width), sides):
+            low, high = np.searchsorted(number, (start, start + _COLUMNS))
+            part = np.zeros((size, min(_COLUMNS, len(common) - start)), np.float32)
+            part[place[low:high], number[low:high] - start] = 1
+            parts.append(part)
+        overlap += parts[0] @ parts[1].T
+    return overlap

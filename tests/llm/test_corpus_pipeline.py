@@ -36,3 +36,23 @@ def test_one_copy_of_a_repeated_row_stays_whole(spark):
     found = corpus_pipeline.cut_repeated_text(spark, kept, "").collect()
     expected = [(2, twice), (None, nameless), (3, other), (1, near + " end"), (4, ""), (None, None)]
     assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, expected))
+
+
+def test_stages_keep_all_columns(spark, tmp_dir):
+    """Made-up documents with columns named like those that stages work with, and a genuine replacement character."""
+    names = ["spans", "word_spans", "doc_key", "text_tag", "row_", "row", "share", "toxicity", "quality", "number",
+             "removed", "kept", "left"]
+    passage = words(1, 60)
+    texts = ["bad " + words(2, 80), f"a � é{passage}", f"b � ü{passage}", words(3, 90), words(3, 90) + " end", None]
+    docs = spark.createDataFrame([(i, text, *(f"{name} {i}" for name in names)) for i, text in enumerate(texts)],
+                                 "doc_id long, text string, " + ", ".join(f"`{name}` string" for name in names))
+    labels = [(i, int(i > 0), int(i == 0)) for i in range(4)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_dir}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, tmp_dir)
+        assert kept.columns == docs.columns, name
+        for row in kept.collect():
+            assert [row[c] for c in names] == [f"{c} {row.doc_id}" for c in names], name
+    left = {r.doc_id: r.text for r in kept.collect()}
+    assert left[1].startswith("a � ") and left[2].startswith("b � ") and left[5] is None
+    assert len(left[1]) < 10

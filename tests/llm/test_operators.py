@@ -222,3 +222,42 @@ def test_empty_tables(spark):
     assert lm_scoring.score(empty, empty).count() == 0
     assert embedding_dedup.near_duplicates(
         spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_long_words_merge_like_short_ones():
+    import tiktoken
+
+    ranks = byte_bpe.parse_ranks(tokenizer_text("byte_bpe_50k.tiktoken"))
+    known = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    letters = random.Random(8).choices("aeinrstéth", k=200_000)
+    for word in ("".join(letters), "a" * 70_001, "ab" * 150, "thethethe" * 40):
+        assert np.frombuffer(byte_bpe._merge(word.encode(), ranks), "<u4").tolist() == known.encode_ordinary(word)
+
+
+def test_similar_sets_in_tiles(monkeypatch):
+    choice = np.random.default_rng(1)
+    for _ in range(20):
+        monkeypatch.setattr(ngram_join, "_TILE", int(choice.integers(2, 50)))
+        monkeypatch.setattr(ngram_join, "_COLUMNS", int(choice.integers(3, 64)))
+        base = [choice.integers(0, 400, int(choice.integers(1, 30))) for _ in range(20)]
+        sets = [set(base[int(k)].tolist()) | set(choice.integers(0, 500, int(choice.integers(0, 3))).tolist())
+                for k in choice.integers(0, 20, 90)]
+        flat = np.concatenate([np.array(sorted(s), np.uint64) for s in sets])
+        cut = int(choice.integers(0, 90))
+        for a, b in ((range(90), range(90)), (range(cut), range(cut, 90))):
+            found = ngram_join._similar_pairs(flat, np.array([len(s) for s in sets]), np.array(a, int), np.array(b, int))
+            assert sorted((i, j) for i, j in zip(*(side.tolist() for side in found)) if i != j) == [
+                (i, j) for i in a for j in b if i != j and 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])]
+
+
+def test_many_short_texts_take_little_memory():
+    """Made-up notices that differ in one word are compared in blocks of bounded size."""
+    import tracemalloc
+
+    sets = [ngram_join.ngram_set(b"sorry the page you asked for was not found item%d" % k) for k in range(12_000)]
+    every = np.arange(len(sets))
+    tracemalloc.start()
+    pairs = ngram_join._similar_pairs(np.concatenate(sets), np.array([len(s) for s in sets]), every, every)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert not len(pairs[0]) and peak < 150 << 20
