@@ -17,17 +17,21 @@ LIKELY = 0.7   # a document goes when it is toxic, or of low quality, with this
 PASSAGE = 51   # words of a passage that may stand in the corpus only once
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """doc_id and text beside the whole row, so that no column of ``docs`` can clash with those that a stage adds."""
+    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are not likely toxic."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    scored = toxicity.score(docs, model)
-    return scored.where(F.col("toxicity") < LIKELY).select(*docs.columns)
+    return toxicity.score(_with_row(docs), model).where(F.col("toxicity") < LIKELY).select("row.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are not likely of low quality."""
     model = quality.train(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score(docs, model).where(F.col("quality") > 1 - LIKELY).select(*docs.columns)
+    return quality.score(_with_row(docs), model).where(F.col("quality") > 1 - LIKELY).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,13 +40,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are told apart by a number of their own, so copies with the same
     doc_id, or without one, are duplicates too.  Texts without words all stay.
     """
-    rows = saved(docs.withColumn("row_", F.monotonically_increasing_id()), "numbered")
-    found = ngram_join.near_duplicates(rows.select(F.col("row_").alias("doc_id"), "text"))
-    groups = found.select(F.col("doc_id").alias("row_"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_")  # a row without an id only where no other has one
-    first = (rows.select("row_", "doc_id").join(groups, "row_").groupBy("component_id")
-             .agg(F.min_by("row_", order).alias("row_")))
-    return rows.join(first, "row_", "left_semi").select(*docs.columns)
+    rows = saved(_with_row(docs).withColumn("number", F.monotonically_increasing_id()), "numbered")
+    found = ngram_join.near_duplicates(rows.select(F.col("number").alias("doc_id"), "text"))
+    groups = found.select(F.col("doc_id").alias("number"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "number")  # a row without an id only where no other has one
+    first = (rows.select("number", "doc_id").join(groups, "number").groupBy("component_id")
+             .agg(F.min_by("number", order).alias("number")))
+    return rows.join(first, "number", "left_semi").select("row.*")
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,12 +54,13 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Repeated strings of 400 bytes go too, however few words they have.  A character of which only some bytes repeat goes as a whole.
     """
-    cut = repeated_text.remove_repeated(docs, PASSAGE)
-    whole = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    cut = cut.withColumn("text", F.when(F.size("removed") > 0, whole).otherwise(F.col("text")))
+    cut = repeated_text.remove_repeated(_with_row(docs), PASSAGE, characters=True)
+    text = F.when(F.size("removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
+    cut = cut.select("row", text.alias("left"))
+    changed = {"text": F.col("left")}
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+        changed["n_chars"] = F.length("left").cast(docs.schema["n_chars"].dataType)
+    return cut.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
