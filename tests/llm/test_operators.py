@@ -165,6 +165,17 @@ def test_url_rules_and_templates(spark):
     assert url_filter.judge(frame.limit(0), rules).count() == 0
 
 
+def test_url_templates_differ_in_deep_segments(spark):
+    """Made-up sites: only the fourth segment tells spam from ham; other hosts follow their paths."""
+    urls = [f"http://h{i % 7}.ruled.net/x/y/{i}/{kind}/{i * 7}" for i in range(60) for kind in ("spam", "ham")]
+    urls += [f"http://new.org/x/y/5/{kind}/1" for kind in ("spam", "ham", "other")] + ["http://new.org/x", "http://new.org"]
+    pages = spark.createDataFrame([(i, u, "s", "t") for i, u in enumerate(urls)],
+                                  "page_id long, url string, share string, template string")
+    rules = [("block" if "/spam/" in u else "allow", u.split("://")[1]) for u in urls[:100]]
+    found = {r.url: r.verdict for r in url_filter.judge(pages, rules).select("url", "verdict", "share", "template").collect()}
+    assert found == {u: "block" if "/spam/" in u else "allow" for u in urls}
+
+
 @pytest.mark.parametrize("module, label", [(toxicity, "toxic"), (quality, "quality")])
 def test_classifiers_tell_held_out_texts(spark, module, label):
     """Made-up labels: texts with a telltale word and shape are class 1."""
