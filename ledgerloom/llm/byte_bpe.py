@@ -12,6 +12,7 @@ column, so that every id sequence has one exact form.
 from __future__ import annotations
 
 import base64
+import heapq
 import json
 import zlib
 from collections import Counter
@@ -22,14 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.texts import most_frequent, saved, utf8_values
+from ledgerloom.llm.texts import binary_array, most_frequent, saved, utf8_values
 
 # How the tokenizer splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 FREQUENT_WORDS = 1 << 17   # rows of the word table at most
 FREQUENT_BYTES = 32        # longer words are not put in it
-CACHED_WORDS = 500_000     # word encodings a worker remembers
+CACHED_WORDS = 200_000     # words that a worker counts, or whose ids it remembers, at a time
 _BUCKETS = 1 << 14         # small maps that the literal rank map is dealt into
 
 
@@ -105,14 +106,12 @@ def frequent_words(docs: DataFrame, limit: int = FREQUENT_WORDS) -> DataFrame:
 
 def _merge(word: bytes, ranks: dict[bytes, int]) -> bytes:
     """The ids of one word, as 4 bytes each: the lowest-ranked pair merges, the first of equals."""
+    if len(word) > 200:
+        return _merge_long(word, ranks)
     none, rank = 1 << 30, ranks.get
     parts = [word[i:i + 1] for i in range(len(word))]
     pairs = [rank(word[i:i + 2], none) for i in range(len(word) - 1)]
     while pairs and (best := min(pairs)) < none:
-        if len(parts) > 200:  # many equal pairs are likely, so merge them in one go
-            parts = _merged_everywhere(parts, best, pairs)
-            pairs = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
-            continue
         at = pairs.index(best)
         parts[at:at + 2] = [parts[at] + parts[at + 1]]
         del pairs[at]
@@ -123,14 +122,32 @@ def _merge(word: bytes, ranks: dict[bytes, int]) -> bytes:
     return b"".join([ranks[p].to_bytes(4, "little") for p in parts])
 
 
-def _merged_everywhere(parts: list[bytes], best: int, pairs: list[int]) -> list[bytes]:
-    """Merge every pair of rank ``best``, from left to right."""
-    out, at = [], 0
-    while at < len(parts):
-        both = at < len(pairs) and pairs[at] == best
-        out.append(parts[at] + parts[at + 1] if both else parts[at])
-        at += 1 + both
-    return out
+def _merge_long(word: bytes, ranks: dict[bytes, int]) -> bytes:
+    """The same for a long word: parts are linked, and a heap holds the pairs that may merge."""
+    size = len(word)
+    ends, starts = list(range(1, size + 1)), list(range(-1, size - 1))  # where a part ends, and the one before begins
+    heap = [(rank, i, i + 2) for i in range(size - 1) if (rank := ranks.get(word[i:i + 2])) is not None]
+    heapq.heapify(heap)
+    while heap:
+        _, start, end = heapq.heappop(heap)
+        middle = ends[start]
+        if not start < middle < size or ends[middle] != end:
+            continue  # one of the two has merged otherwise
+        ends[start], ends[middle] = end, 0
+        around = [starts[start]]
+        if end < size:
+            starts[end] = start
+            around.append(start)
+        for first in around:
+            if first >= 0:
+                last = ends[ends[first]]
+                if (rank := ranks.get(word[first:last])) is not None:
+                    heapq.heappush(heap, (rank, first, last))
+    ids, at = [], 0
+    while at < size:
+        ids.append(ranks[word[at:ends[at]]])
+        at = ends[at]
+    return np.array(ids, "<u4").tobytes()
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], words: DataFrame | None = None) -> DataFrame:
@@ -151,8 +168,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], words: DataFrame | None = N
         split = regex.compile(SPLIT_PATTERN).findall
         known = sent.value
         for texts in columns:
-            yield pa.array([b"".join(map(known.__getitem__, split(t.decode()))) for t in utf8_values(texts)],
-                           pa.binary())
+            yield binary_array(b"".join(map(known.__getitem__, split(t.decode()))) for t in utf8_values(texts))
 
     return docs.withColumn("ids", F.arrow_udf(ids, "binary")("text"))
 
@@ -185,7 +201,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def text(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         piece = sent.value.__getitem__
         for column in columns:
-            yield pa.array([None if v is None else b"".join(map(piece, np.frombuffer(v, "<u4").tolist()))
-                            for v in column.to_pylist()], pa.binary())
+            yield binary_array(None if v is None else b"".join(map(piece, np.frombuffer(v, "<u4").tolist()))
+                               for v in (scalar.as_py() for scalar in column))
 
     return encoded.withColumn("decoded", F.arrow_udf(text, "binary")("ids"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,17 @@ def utf8_values(column: pa.Array) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
+def binary_array(values: Iterable[bytes | None]) -> pa.Array:
+    """A binary column from values that come one at a time, held once only."""
+    data, ends, valid = bytearray(), [0], []
+    for value in values:
+        data += value or b""
+        ends.append(len(data))
+        valid.append(value is not None)
+    present = pa.array(valid, pa.bool_()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(valid), [present, pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(data)])
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared work folder and read it back.
 
