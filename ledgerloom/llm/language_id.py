@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.texts import utf8_values
+from ledgerloom.llm.texts import saved, utf8_values
 
 UNKNOWN = "und"       # the answer for texts without a letter
 WIDTHS = (3, 5)       # bytes of a subword
@@ -132,9 +132,13 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     by ``sample`` whatever the texts' length and the number of documents.
     """
     known = docs.where(F.col("lang").isNotNull() & (F.col("lang") != UNKNOWN) & F.col("text").isNotNull())
-    each = max(1, sample // max(1, known.select(F.count_distinct("lang")).first()[0]))
+    sizes = saved(known.groupBy("lang").agg(F.count("*").alias("n")), "languages")
+    each = max(1, sample // max(1, sizes.count()))
+    # Of a frequent language only ids with small hashes are ranked: twice as many as wanted, on average.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / (1 << 32)
+    near = known.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(place * F.col("n") <= 2 * each + 20)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= each).select("doc_id", "lang")
+    chosen = near.withColumn("rank", rank).where(F.col("rank") <= each).select("doc_id", "lang")
     # A piece begins at a hashed place of those that leave room for it.
     room = F.greatest(F.length("text") - PIECE, F.lit(0)) + 1
     pieces = F.array(*(F.substring("text", F.pmod(F.xxhash64("doc_id", F.lit(k)), room).cast("int") + 1, F.lit(PIECE))
