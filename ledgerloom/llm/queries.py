@@ -93,12 +93,16 @@ def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Remove every 400-byte string that occurs twice: counts and a digest of what each document keeps."""
+    """Remove every 400-byte string that occurs twice: counts, and a digest and the text of what each document keeps.
+
+    In ``text``, bytes of a character that was cut through show as the replacement character.
+    """
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return repeated_text.remove_repeated(docs).select(
         "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

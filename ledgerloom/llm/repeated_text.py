@@ -9,7 +9,8 @@ so Spark ranks in three steps of growing length:
 1. Every LENGTH-byte window is represented by the string of about half its
    length with the least name inside it.  Neighbouring windows share it, so they form a run.
    Equal windows have equal representatives; runs with a unique one are done.
-2. Runs whose whole text occurs twice are repeated throughout.
+2. Runs whose whole text occurs twice are repeated throughout; so are all
+   with a representative that only ever stands in one text.
 3. In the remaining runs, which lie where a repetition begins or ends, every
    window gets its own rank, and those that occur twice are repeated.
 
@@ -123,12 +124,15 @@ def repeated_spans(docs: DataFrame, words: int = 0) -> DataFrame:
               .where("n > 1").drop("n"))
     # A saved table gets an exchange of its own, so that Spark can split a frequent name's rows.
     met = saved(runs.join(saved(shared, "shared"), "least"), "runs")
-    kinds = saved(met.groupBy("least", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct(*key, "start")).alias("first"), F.first("differ").alias("differ")), "kinds")
-    twice = met.join(kinds.where("n > 1"), ["least", "whole"], "left_semi").select(
+    # Where all runs of a representative are the same, they repeat; only the others need a look at their text.
+    unsure = met.where("differ")
+    kinds = saved(unsure.groupBy("least", "whole").agg(
+        F.count("*").alias("n"), F.min(F.struct(*key, "start")).alias("first")), "kinds")
+    twice = met.where("not differ").unionByName(
+        unsure.join(kinds.where("n > 1"), ["least", "whole"], "left_semi"), allowMissingColumns=True).select(
         *key, "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
     # One run stands for all of equal text; it matters where another text shares the representative.
-    open_ = kinds.where("differ").select("first.*").groupBy(*key).agg(F.collect_set("start").alias("open"))
+    open_ = kinds.select("first.*").groupBy(*key).agg(F.collect_set("start").alias("open"))
     windows = saved(docs.select(*key, "text").join(open_, key).mapInArrow(
         lambda batches: _rank_windows(batches, words), "doc_id long, text_tag int, start long, name long"), "windows")
     names = saved(windows.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name"), "names")
@@ -156,25 +160,35 @@ def _in_bytes(text: bytes, spans: list[dict] | None) -> list[dict]:
             for s in spans if s["start"] < len(starts)]
 
 
-def remove_repeated(docs: DataFrame, words: int = 0) -> DataFrame:
+def _whole_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """The span with the characters that it cuts through."""
+    while start and text[start] & 0xC0 == 0x80:
+        start -= 1
+    while end < len(text) and text[end] & 0xC0 == 0x80:
+        end += 1
+    return start, end
+
+
+def remove_repeated(docs: DataFrame, words: int = 0, characters: bool = False) -> DataFrame:
     """``docs`` with removed, the maximal spans of repeated strings, and kept, the other bytes.
 
     A byte goes when some LENGTH-byte string that covers it starts anywhere
     else too, in the same or another document; strings never cross documents.
     With ``words``, passages of at least so many words that occur again go too,
     however short they are and whatever space stands between their words.
+    With ``characters``, a character of which some bytes go goes as a whole.
     A null text counts as empty.  Repeated rows are copies of each other.
-    Existing columns called removed and kept are replaced.
+    Existing columns called removed and kept are replaced; all others stay.
     """
     # Null never joins, so rows without an id go by a number of their own.
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 62)))
-    tagged = docs.withColumns({"doc_key": key, "text_tag": F.hash("text")})
-    texts = tagged.select(F.col("doc_key").alias("doc_id"), "text_tag", "text")
+    own = [c for c in docs.columns if c.lower() not in ("removed", "kept")]
+    rows = docs.select(key.alias("doc_id"), F.hash("text").alias("text_tag"), "text", F.struct(*own).alias("row"))
+    texts = rows.select("doc_id", "text_tag", "text")
     spans = repeated_spans(texts).withColumn("word_spans", F.lit(None).cast(_SPANS))
     if words:
         passages = repeated_spans(texts, words).withColumnRenamed("spans", "word_spans")
         spans = spans.drop("word_spans").join(passages, ["doc_id", "text_tag"], "full")
-    spans = spans.withColumnRenamed("doc_id", "doc_key")
 
     def cut(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         kind = pa.struct([("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
@@ -183,12 +197,13 @@ def remove_repeated(docs: DataFrame, words: int = 0) -> DataFrame:
             out = []
             for text, own, passages in zip(utf8_values(texts), spans.to_pylist(), word_spans.to_pylist()):
                 gone = _merged([*(own or ()), *_in_bytes(text, passages)], len(text))
+                if characters:
+                    gone = [_whole_characters(text, *span) for span in gone]
                 edges = [0, *(x for span in gone for x in span), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 out.append({"removed": [{"start": a, "end": b} for a, b in gone], "kept": kept})
             yield pa.array(out, kind)
 
     done = F.arrow_udf(cut, f"struct<removed:{_SPANS},kept:binary>")
-    return (tagged.drop("removed", "kept").join(spans, ["doc_key", "text_tag"], "left")
-            .withColumn("cut_", done("text", "spans", "word_spans")).select("*", "cut_.removed", "cut_.kept")
-            .drop("cut_", "spans", "word_spans", "doc_key", "text_tag"))
+    return (rows.join(spans, ["doc_id", "text_tag"], "left")
+            .select("row", done("text", "spans", "word_spans").alias("cut")).select("row.*", "cut.*"))
