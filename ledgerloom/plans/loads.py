@@ -132,10 +132,11 @@ def position_catalog_load(spark: SparkSession, base_dir: str, store_dir: str | N
     catalog = read_catalog(catalogs, catalog_name)
     records = read_table(spark, base_dir, "positions")
     valid, bad = split_usable(records, ("acct_key",), sep=None)
-    winners = batch_winners(valid, ["acct_key"])
+    winners = batch_winners(valid, ["acct_key"]).persist()  # both the cells and the markers need them
     cells = apply_catalog(winners, catalog, carry=("batch_id", "acct_key"))
     store = CellStore(spark, _store_dir(spark, store_dir, "catalog-store"), target="catalog")
     store.load(cells, quarantined=bad, ranges=ranges, pairs=winners.select("batch_id", "acct_key"))
+    winners.unpersist()
     return store.visible().select(*CELL_COLUMNS)
 
 
