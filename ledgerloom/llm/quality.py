@@ -18,20 +18,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.hashing import mix, word_bounds, word_hashes
-from ledgerloom.llm.texts import labelled_sample, utf8_values, with_text_score
+from ledgerloom.llm.texts import labelled_sample, most_frequent, saved, utf8_values, with_text_score
 
-BITS = 14             # words and shapes share 2**BITS hashed places
+OWN = 1 << 16         # words and shapes with a vector of their own, at most: the most frequent ones
+BITS = 14             # the others share 2**BITS vectors
 SIZE = 32             # numbers in a vector
+PAIRS = 1 << 19       # pairs of neighbours that a task adds up at once
+HELD = 1 << 18        # names whose sums a task holds
 SAMPLE = 8_000        # labelled documents that the fit uses, at most
 HIDDEN = 24           # units of the network's first layer
 
+_SUMS = ["n", *(f"v{k}" for k in range(SIZE))]
 _KIND = np.zeros(256, np.uint64)     # 0: other signs
 for _kind, _members in enumerate((range(0x30, 0x3A), range(0x41, 0x5B), range(0x61, 0x7B), range(0x80, 0x100)), 1):
     _KIND[list(_members)] = _kind
 
 
-def word_places(text: bytes) -> np.ndarray:
-    """Hashed places of a text's words (first row) and of their shapes (second row)."""
+def word_names(text: bytes) -> np.ndarray:
+    """64-bit names of a text's words (first row) and of their shapes (second row)."""
     flat = np.frombuffer(text, np.uint8)
     starts, ends = word_bounds(flat)
     if not len(starts):
@@ -40,48 +44,95 @@ def word_places(text: bytes) -> np.ndarray:
     shape = length
     for at in (starts, np.minimum(starts + 1, ends - 1), np.maximum(ends - 2, starts), ends - 1):
         shape = shape * np.uint64(5) + _KIND[flat[at]]
-    both = np.stack([word_hashes(flat, starts, ends), mix(shape + np.uint64(1 << 40))])
-    return (both >> np.uint64(64 - BITS)).astype(np.int64)
+    return np.stack([word_hashes(flat, starts, ends), mix(shape + np.uint64(1 << 40))]).view(np.int64)
 
 
-def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """The place of the one number that is not 0 in each random vector, and its sign."""
-    h = mix(np.arange(1, (1 << BITS) + 1, dtype=np.uint64))
-    return (h >> np.uint64(40)).astype(np.int64) % SIZE, np.where(h & np.uint64(1), 1.0, -1.0)
+def _summed(names: np.ndarray, sums: np.ndarray, more: np.ndarray, added: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables of different names as one, rows of equal names added up."""
+    every, where = np.unique(np.concatenate([names, more]), return_inverse=True)
+    total = np.zeros((len(every), SIZE + 1), np.int32)
+    total[where[:len(names)]] = sums
+    total[where[len(names):]] += added
+    return every, total
 
 
-def context_sums(docs: DataFrame) -> np.ndarray:
-    """The meaning vectors: neighbours' random vectors summed over all documents.
+def _neighbour_sums(words: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's number of neighbours, and the sum of their random vectors.
 
-    Every task sums into one table of fixed size; Spark adds the tables by row.
+    A random vector has one number that is not 0: 1 or -1, at a place that the name tells.
+    """
+    different, where = np.unique(words, return_inverse=True)
+    at = where * SIZE + (others >> 40) % SIZE
+    sums = np.bincount(at, np.where(others & 1, 1, -1), len(different) * SIZE).reshape(-1, SIZE)
+    return different, np.column_stack([np.bincount(where), sums]).astype(np.int32)
+
+
+def word_contexts(docs: DataFrame, pairs: int = PAIRS, held: int = HELD) -> DataFrame:
+    """Every word and shape of all texts: name, n (its neighbours), and the sum of their random vectors (v0, v1, ...).
+
+    Tasks add up ``pairs`` neighbours at once and pass the sums on whenever they
+    have ``held`` names, so their memory is bounded.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        column, sign = _index_vectors()
-        sums = np.zeros((1 << BITS) * SIZE)
-        for batch in batches:
-            for text in utf8_values(batch.column(0)):
-                for places in word_places(text):
-                    for one, other in ((places[1:], places[:-1]), (places[:-1], places[1:])):
-                        np.add.at(sums, one * SIZE + column[other], sign[other])
-        sums = sums.reshape(-1, SIZE)
-        used = np.flatnonzero(sums.any(axis=1))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used), *(pa.array(sums[used, k]) for k in range(SIZE))],
-            ["place", *(f"v{k}" for k in range(SIZE))])
-
-    names = [f"v{k}" for k in range(SIZE)]
-    parts = docs.select("text").mapInArrow(count, "place long, " + ", ".join(f"{n} double" for n in names))
-    added = parts.groupBy("place").agg(*(F.sum(n).alias(n) for n in names)).toArrow()
-    sums = np.zeros((1 << BITS, SIZE))
-    sums[added["place"].to_numpy()] = np.stack([added[n].to_numpy() for n in names], axis=1)
-    return sums
+        names, sums = np.zeros(0, np.int64), np.zeros((0, SIZE + 1), np.int32)
+        for words, others in _pairs(batches, pairs):
+            names, sums = _summed(names, sums, *_neighbour_sums(words, others))
+            if len(names) >= held:
+                yield _context_rows(names, sums)
+                names, sums = names[:0], sums[:0]
+        yield _context_rows(names, sums)
+
+    parts = docs.select("text").mapInArrow(count, "name long, " + ", ".join(f"{c} int" for c in _SUMS))
+    return parts.groupBy("name").agg(*(F.sum(c).alias(c) for c in _SUMS))
+
+
+def _pairs(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Neighbouring words, and neighbouring shapes, both ways round, ``limit`` to three times as many at a time."""
+    words, others, size = [], [], 0
+    for batch in batches:
+        for text in utf8_values(batch.column(0)):
+            for names in word_names(text):
+                for at in range(0, len(names) - 1, limit):
+                    part = names[at:at + limit + 1]
+                    words += [part[1:], part[:-1]]
+                    others += [part[:-1], part[1:]]
+                    size += 2 * len(part) - 2
+                    if size >= limit:
+                        yield np.concatenate(words), np.concatenate(others)
+                        words, others, size = [], [], 0
+    if size:
+        yield np.concatenate(words), np.concatenate(others)
+
+
+def _context_rows(names: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(names), *(pa.array(column) for column in sums.T)], ["name", *_SUMS])
+
+
+def meaning_vectors(contexts: DataFrame, own: int = OWN) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted names of the ``own`` most frequent words and shapes at most, and all vectors: theirs, then the shared ones.
+
+    ``contexts`` is a saved table.  A rarer word shares one of 2**BITS vectors
+    with others, so what tasks hold does not grow with the vocabulary.
+    """
+    frequent = most_frequent(contexts, own)
+    shared = (contexts.join(F.broadcast(frequent.select("name")), "name", "left_anti")
+              .groupBy(F.shiftrightunsigned("name", 64 - BITS).alias("name")).agg(*(F.sum(c).alias(c) for c in _SUMS[1:])))
+    tables = [t.select("name", *(F.col(c).cast("float") for c in _SUMS[1:])).toArrow().sort_by("name") for t in (frequent, shared)]
+    names, places = (t["name"].to_numpy() for t in tables)
+    vectors = np.zeros((len(names) + 1 + (1 << BITS), SIZE), np.float32)  # the added name closes the list
+    at = np.concatenate([np.arange(len(names)), len(names) + 1 + places])
+    for k, column in enumerate(_SUMS[1:]):
+        vectors[at, k] = np.concatenate([t[column].to_numpy() for t in tables])
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+    return np.append(names, np.iinfo(np.int64).max), vectors
 
 
 @dataclass
 class QualityModel:
-    """Word vectors, input scaling, two layers and the calibration temperature."""
+    """Names with a vector of their own, all vectors, input scaling, two layers and the calibration temperature."""
 
+    names: np.ndarray
     vectors: np.ndarray
     centre: np.ndarray | None = None
     spread: np.ndarray | None = None
@@ -91,14 +142,16 @@ class QualityModel:
     def pooled(self, text: bytes) -> np.ndarray:
         """The text as one vector; zeros for a text without words."""
         parts = []
-        for places in word_places(text):
-            words = self.vectors[places]
+        for names in word_names(text):
+            own = np.searchsorted(self.names, names)
+            shared = len(self.names) + (names.view(np.uint64) >> np.uint64(64 - BITS)).astype(np.int64)
+            words = self.vectors[np.where(self.names[own] == names, own, shared)]
             if len(words):
                 turns = np.abs(np.diff(words, axis=0)).sum(axis=0) / len(words)
                 parts += [words.mean(axis=0), turns]
             else:
                 parts += [np.zeros(SIZE), np.zeros(SIZE)]
-        return np.concatenate([*parts, [np.log1p(len(places)) / 5]])
+        return np.concatenate([*parts, [np.log1p(len(names)) / 5]])
 
     def margins(self, pooled: np.ndarray) -> np.ndarray:
         w1, b1, w2, b2 = self.layers
@@ -109,13 +162,11 @@ class QualityModel:
         return 1 / (1 + float(np.exp(-np.clip(margin, -30, 30))))
 
 
-def fit(sums: np.ndarray, texts: list[bytes], good: np.ndarray, epochs: int = 60) -> QualityModel:
-    """Train the network on four fifths of the texts and the temperature on the rest.
+def fit(model: QualityModel, x: np.ndarray, good: np.ndarray, epochs: int = 60) -> QualityModel:
+    """Train the network on four fifths of the pooled texts ``x`` and the temperature on the rest.
 
     Texts of one class only give a model that always answers that class; no texts, 0.5.
     """
-    length = np.linalg.norm(sums, axis=1, keepdims=True)
-    model = QualityModel((sums / np.maximum(length, 1)).astype(np.float32))
     inputs = 4 * SIZE + 1
     model.centre, model.spread = np.zeros(inputs), np.ones(inputs)
     share = float(good.mean()) if len(good) else 0.5
@@ -123,7 +174,7 @@ def fit(sums: np.ndarray, texts: list[bytes], good: np.ndarray, epochs: int = 60
         constant = 30.0 if share == 1 else -30.0 if share == 0 else float(np.log(share / (1 - share)))
         model.layers = (np.zeros((inputs, 1)), np.zeros(1), np.zeros(1), constant)
         return model
-    x, y = np.stack([model.pooled(t) for t in texts]), good.astype(float)
+    y = good.astype(float)
     model.centre, model.spread = x.mean(axis=0), x.std(axis=0) + 1e-6
     x = (x - model.centre) / model.spread
     random = np.random.Generator(np.random.PCG64(7))
@@ -157,8 +208,10 @@ def fit(sums: np.ndarray, texts: list[bytes], good: np.ndarray, epochs: int = 60
 def train(docs: DataFrame, labels: DataFrame, corpus: DataFrame | None = None,
           sample: int = SAMPLE) -> QualityModel:
     """Word vectors from all of ``corpus`` (or ``docs``), the network from at most ``sample`` labelled ``docs``."""
-    texts, good = labelled_sample(docs, labels, "quality", sample)
-    return fit(context_sums(docs if corpus is None else corpus), texts, good)
+    model = QualityModel(*meaning_vectors(saved(word_contexts(docs if corpus is None else corpus), "contexts")))
+    rows = labelled_sample(docs, labels, "quality", sample, model.pooled, "double").toArrow().sort_by("doc_id")
+    pooled = rows["features"].combine_chunks().flatten().to_numpy()
+    return fit(model, pooled.reshape(len(rows), 4 * SIZE + 1), rows["label"].to_numpy())
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:

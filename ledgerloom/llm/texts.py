@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,23 +50,30 @@ def in_fold(key: str, folds: int, fold: int) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds == fold
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> tuple[list[bytes], np.ndarray]:
-    """At most ``rows`` labelled texts, and their 0/1 labels, for fitting a model.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int,
+                    features: Callable[[bytes], np.ndarray], kind: str) -> DataFrame:
+    """doc_id, label (0 or 1) and features (arrays of ``kind``) of at most ``rows`` labelled texts, for fitting a model.
 
     Each class gives up to half of them, chosen by a hash of the document id.
     Null or other labels and unlabelled documents are left out; a document
-    with contradicting labels counts as 1.
+    with contradicting labels counts as 1.  Of texts that share an id, the one
+    with the least features stands.  Tasks turn the texts into features, so no
+    text reaches the driver.
     """
-    known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label_"))
+    known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
     chosen = None
     for value in (0, 1):
-        part = (known.where(F.col("label_") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2))
+        part = known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2)
         chosen = part if chosen is None else chosen.unionByName(part)
-    found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-             .select(F.coalesce("text", F.lit("")).cast("binary").alias("text"), "label_", "doc_id").toArrow())
-    order = np.argsort(found["doc_id"].to_numpy(), kind="stable")
-    texts = found["text"].to_pylist()
-    return [texts[i] for i in order], found["label_"].to_numpy()[order]
+
+    def arrays(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            yield pa.array([features(t) for t in utf8_values(texts)], pa.list_(numbers))
+
+    numbers = {"int": pa.int32(), "double": pa.float64()}[kind]
+    return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .select("doc_id", "label", F.arrow_udf(arrays, f"array<{kind}>")("text").alias("features"))
+            .groupBy("doc_id", "label").agg(F.min("features").alias("features")))
 
 
 def with_text_score(docs: DataFrame, name: str, model) -> DataFrame:

@@ -7,12 +7,15 @@ logistic regression over the scaled features gives the score.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.llm.texts import labelled_sample, with_text_score
+from ledgerloom.llm.texts import labelled_sample, saved, with_text_score
 
 NGRAM = 5             # bytes of a feature
 BITS = 18             # features are hashed to 2**BITS places
@@ -43,30 +46,19 @@ class ToxicityModel:
         return 1 / (1 + float(np.exp(-np.clip(margin, -30, 30))))
 
 
-def fit(texts: list[bytes], toxic: np.ndarray, rounds: int = 80, decay: float = 2e-4,
-        rate: float = 0.05) -> ToxicityModel:
-    """Logistic regression on ratio-scaled n-grams, both classes weighing the same.
+def count_ratios(with_toxic: np.ndarray, with_other: np.ndarray, toxic: int, other: int) -> np.ndarray:
+    """The log-count ratio of each place; 0 where it tells the classes apart no better than chance."""
+    ratio = (np.log((with_toxic + SMOOTHING) / (toxic + 2 * SMOOTHING))
+             - np.log((with_other + SMOOTHING) / (other + 2 * SMOOTHING)))
+    return np.where(np.abs(ratio) * np.sqrt(with_toxic + with_other) > 3, ratio, 0)
 
-    Without documents of both classes every text scores the share of toxic ones.
-    """
-    share = float(toxic.mean()) if len(toxic) else 0.0
-    if share in (0.0, 1.0):
-        return ToxicityModel(np.zeros(1 << BITS, np.float32), 30.0 if share else -30.0)
-    features = [ngram_places(t) for t in texts]
-    rows = np.repeat(np.arange(len(texts), dtype=np.int32), [len(f) for f in features])
-    places = np.concatenate(features).astype(np.int32)
-    del features
+
+def fit(features: pa.ListArray, toxic: np.ndarray, scale: np.ndarray, rounds: int = 80, decay: float = 2e-4,
+        rate: float = 0.05) -> ToxicityModel:
+    """Logistic regression on n-grams scaled by their ratios, both classes weighing the same."""
+    places = features.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(toxic), dtype=np.int32), features.value_lengths().to_numpy())
     y = toxic.astype(np.float64)
-    with_toxic = np.bincount(places, y[rows], 1 << BITS)
-    with_other = np.bincount(places, minlength=1 << BITS) - with_toxic
-    ratio = (np.log((with_toxic + SMOOTHING) / (y.sum() + 2 * SMOOTHING))
-             - np.log((with_other + SMOOTHING) / (len(y) - y.sum() + 2 * SMOOTHING)))
-    # Places that tell the classes apart no better than chance would only add noise.
-    seen = with_toxic + with_other
-    told = np.abs(ratio) * np.sqrt(seen) > 3
-    keep = told[places]
-    rows, places = rows[keep], places[keep]
-    scale = np.where(told, ratio, 0)
     importance = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
     w, bias = np.zeros(1 << BITS), 0.0
     first, second = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
@@ -81,9 +73,31 @@ def fit(texts: list[bytes], toxic: np.ndarray, rounds: int = 80, decay: float =
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """Fit on at most ``sample`` labelled documents (doc_id and text; doc_id and toxic)."""
-    texts, toxic = labelled_sample(docs, labels, "toxic", sample)
-    return fit(texts, toxic)
+    """Fit on at most ``sample`` labelled documents (doc_id and text; doc_id and toxic).
+
+    Spark counts the n-grams; the driver gets the counts, and of each document
+    only the places of those that tell the classes apart.  Without documents
+    of both classes every text scores the share of toxic ones.
+    """
+    held = saved(labelled_sample(docs, labels, "toxic", sample, ngram_places, "int"), "ngrams")
+    sizes = {r["label"]: r["count"] for r in held.groupBy("label").count().collect()}  # two rows at most
+    if len(sizes) < 2:
+        return ToxicityModel(np.zeros(1 << BITS, np.float32), 30.0 if 1 in sizes else -30.0)
+    counts = (held.select("label", F.explode("features").alias("place")).groupBy("place")
+              .agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).toArrow())
+    with_toxic, seen = np.zeros(1 << BITS), np.zeros(1 << BITS)
+    with_toxic[counts["place"].to_numpy()], seen[counts["place"].to_numpy()] = counts["toxic"], counts["n"]
+    scale = count_ratios(with_toxic, seen - with_toxic, sizes[1], sizes[0])
+    told = scale != 0
+
+    def telling(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for features in columns:
+            yield pa.array([f[told[f]] for f in map(np.asarray, features.to_numpy(zero_copy_only=False))],
+                           pa.list_(pa.int32()))
+
+    rows = (held.select("doc_id", "label", F.arrow_udf(telling, "array<int>")("features").alias("features"))
+            .toArrow().sort_by("doc_id"))
+    return fit(rows["features"].combine_chunks(), rows["label"].to_numpy(), scale)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Row
 
 from ledgerloom.llm import (byte_bpe, embedding_dedup, lm_scoring, ngram_join, packing, quality, quality_rules,
                             repeated_text, toxicity, url_filter)
-from ledgerloom.llm.texts import tokenizer_text
+from ledgerloom.llm.texts import labelled_sample, tokenizer_text
 
 WORDS = "amber birch cedar delta ember fjord grove haven inlet jetty knoll lagoon Éclat übrig naïve 42 x".split()
 
@@ -189,6 +189,42 @@ def test_classifiers_tell_held_out_texts(spark, module, label):
     assert all(0 <= r[-1] <= 1 for r in odd)
 
 
+def test_word_contexts_are_sums_over_neighbours(spark):
+    """Made-up texts with repeated words; small limits, so that sums are passed on in parts."""
+    texts = [prose(i, 60) for i in range(5)] + ["alone", "", None, "same same same"]
+    expected = Counter()
+    for text in texts:
+        for names in quality.word_names((text or "").encode()).tolist():
+            for one, other in [*zip(names, names[1:]), *zip(names[1:], names)]:
+                expected[one, "n"] += 1
+                expected[one, f"v{(other >> 40) % quality.SIZE}"] += 1 if other & 1 else -1
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = quality.word_contexts(docs, pairs=40, held=50).collect()
+    assert {(r.name, c): r[c] for r in found for c in r.asDict() if c != "name" and r[c]} == {k: v for k, v in expected.items() if v}
+
+
+def test_frequent_words_have_their_own_vectors(spark, tmp_dir):
+    """With room for few words, the frequent ones keep their vectors and the others share."""
+    docs = spark.createDataFrame([("often many " * 50 + prose(1, 30),)], "text string")
+    quality.word_contexts(docs).write.parquet(f"{tmp_dir}/contexts")
+    contexts = spark.read.parquet(f"{tmp_dir}/contexts")
+    names, vectors = quality.meaning_vectors(contexts, own=4)
+    rows = {r.name: np.array([r[f"v{k}"] for k in range(quality.SIZE)], float) for r in contexts.collect()}
+    assert set(quality.word_names(b"often many")[0].tolist()) <= set(names.tolist()) and len(names) <= 5
+    for name, vector in zip(names[:-1].tolist(), vectors):
+        assert vector == pytest.approx(rows[name] / max(np.linalg.norm(rows[name]), 1), abs=1e-6)
+    shared = sum(v for name, v in rows.items() if name not in names)
+    assert np.count_nonzero(vectors[len(names):].any(axis=1)) > 1 and np.any(shared)
+
+
+def test_labelled_sample_has_one_row_for_each_id(spark):
+    """Made-up labels: an id with two texts and contradicting labels, a null label, and an unlabelled document."""
+    docs = spark.createDataFrame([(1, "bb"), (1, "a"), (2, None), (3, "ccc"), (4, "d"), (None, "e")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (3, None), (None, 1)], "doc_id long, toxic int")
+    found = labelled_sample(docs, labels, "toxic", 10, lambda text: np.array([len(text)]), "int").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, [1]), (2, 0, [0])]
+
+
 def test_language_model(docs):
     data = [(r.text or "").encode() for r in docs.collect()]
     counts = Counter(w for t in data for w in t.lower().split())
