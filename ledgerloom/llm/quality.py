@@ -23,12 +23,11 @@ from ledgerloom.llm.texts import labelled_sample, most_frequent, saved, utf8_val
 OWN = 1 << 16         # words and shapes with a vector of their own, at most: the most frequent ones
 BITS = 14             # the others share 2**BITS vectors
 SIZE = 32             # numbers in a vector
-PAIRS = 1 << 19       # pairs of neighbours that a task adds up at once
-HELD = 1 << 18        # names whose sums a task holds
+PART = 1 << 20        # words and shapes that a task sorts at once
+HELD = 1 << 20        # names whose counts a task holds
 SAMPLE = 8_000        # labelled documents that the fit uses, at most
 HIDDEN = 24           # units of the network's first layer
 
-_SUMS = ["n", *(f"v{k}" for k in range(SIZE))]
 _KIND = np.zeros(256, np.uint64)     # 0: other signs
 for _kind, _members in enumerate((range(0x30, 0x3A), range(0x41, 0x5B), range(0x61, 0x7B), range(0x80, 0x100)), 1):
     _KIND[list(_members)] = _kind
@@ -47,85 +46,96 @@ def word_names(text: bytes) -> np.ndarray:
     return np.stack([word_hashes(flat, starts, ends), mix(shape + np.uint64(1 << 40))]).view(np.int64)
 
 
-def _summed(names: np.ndarray, sums: np.ndarray, more: np.ndarray, added: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two tables of different names as one, rows of equal names added up."""
-    every, where = np.unique(np.concatenate([names, more]), return_inverse=True)
-    total = np.zeros((len(every), SIZE + 1), np.int32)
-    total[where[:len(names)]] = sums
-    total[where[len(names):]] += added
-    return every, total
+def _rows_of(own: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Where the vectors of ``names`` stand: one for each name in ``own``, then the shared ones.
 
-
-def _neighbour_sums(words: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's number of neighbours, and the sum of their random vectors.
-
-    A random vector has one number that is not 0: 1 or -1, at a place that the name tells.
+    ``own`` is sorted and ends with a name above all others.
     """
-    different, where = np.unique(words, return_inverse=True)
-    at = where * SIZE + (others >> 40) % SIZE
-    sums = np.bincount(at, np.where(others & 1, 1, -1), len(different) * SIZE).reshape(-1, SIZE)
-    return different, np.column_stack([np.bincount(where), sums]).astype(np.int32)
+    at = np.searchsorted(own, names)
+    shared = len(own) + (names.view(np.uint64) >> np.uint64(64 - BITS)).astype(np.int64)
+    return np.where(own[at] == names, at, shared)
 
 
-def word_contexts(docs: DataFrame, pairs: int = PAIRS, held: int = HELD) -> DataFrame:
-    """Every word and shape of all texts: name, n (its neighbours), and the sum of their random vectors (v0, v1, ...).
+def name_counts(docs: DataFrame, held: int = HELD) -> DataFrame:
+    """Every word and shape of all texts: name, and n, how often it occurs.
 
-    Tasks add up ``pairs`` neighbours at once and pass the sums on whenever they
-    have ``held`` names, so their memory is bounded.
+    Tasks pass their counts on whenever they have ``held`` names, so their memory is bounded.
     """
 
+    def rows(names: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(names), pa.array(counts)], ["name", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, sums = np.zeros(0, np.int64), np.zeros((0, SIZE + 1), np.int32)
-        for words, others in _pairs(batches, pairs):
-            names, sums = _summed(names, sums, *_neighbour_sums(words, others))
+        names, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for part in _in_parts(word_names(t).ravel() for batch in batches for t in utf8_values(batch.column(0))):
+            more, added = np.unique(part, return_counts=True)
+            every, where = np.unique(np.concatenate([names, more]), return_inverse=True)
+            total = np.zeros(len(every), np.int64)
+            total[where[:len(names)]] = counts
+            total[where[len(names):]] += added
+            names, counts = every, total
             if len(names) >= held:
-                yield _context_rows(names, sums)
-                names, sums = names[:0], sums[:0]
-        yield _context_rows(names, sums)
-
-    parts = docs.select("text").mapInArrow(count, "name long, " + ", ".join(f"{c} int" for c in _SUMS))
-    return parts.groupBy("name").agg(*(F.sum(c).alias(c) for c in _SUMS))
-
-
-def _pairs(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Neighbouring words, and neighbouring shapes, both ways round, ``limit`` to three times as many at a time."""
-    words, others, size = [], [], 0
-    for batch in batches:
-        for text in utf8_values(batch.column(0)):
-            for names in word_names(text):
-                for at in range(0, len(names) - 1, limit):
-                    part = names[at:at + limit + 1]
-                    words += [part[1:], part[:-1]]
-                    others += [part[:-1], part[1:]]
-                    size += 2 * len(part) - 2
-                    if size >= limit:
-                        yield np.concatenate(words), np.concatenate(others)
-                        words, others, size = [], [], 0
+                yield rows(names, counts)
+                names, counts = names[:0], counts[:0]
+        yield rows(names, counts)
+
+    return docs.select("text").mapInArrow(count, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
+
+
+def _in_parts(arrays: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The arrays joined to larger ones, so that few need sorting."""
+    held, size = [], 0
+    for array in arrays:
+        held.append(array)
+        size += len(array)
+        if size >= PART:
+            yield np.concatenate(held)
+            held, size = [], 0
     if size:
-        yield np.concatenate(words), np.concatenate(others)
+        yield np.concatenate(held)
 
 
-def _context_rows(names: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(names), *(pa.array(column) for column in sums.T)], ["name", *_SUMS])
+def context_sums(docs: DataFrame, own: np.ndarray) -> np.ndarray:
+    """For each vector, the sum of its words' neighbours' random vectors over all documents.
 
-
-def meaning_vectors(contexts: DataFrame, own: int = OWN) -> tuple[np.ndarray, np.ndarray]:
+    A random vector has one number that is not 0: 1 or -1, at a place that the
+    name tells.  Every task sums into one table of fixed size; Spark adds the
+    tables by row.
+    """
+    columns = [f"v{k}" for k in range(SIZE)]
+    size = len(own) + (1 << BITS)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size * SIZE, np.int32)
+        for batch in batches:
+            for text in utf8_values(batch.column(0)):
+                for names in word_names(text):
+                    start = _rows_of(own, names) * SIZE
+                    column, sign = (names >> 40) % SIZE, np.where(names & 1, 1, -1).astype(np.int32)
+                    np.add.at(sums, start[1:] + column[:-1], sign[:-1])
+                    np.add.at(sums, start[:-1] + column[1:], sign[1:])
+        sums = sums.reshape(-1, SIZE)
+        used = np.flatnonzero(sums.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(sums[used, k]) for k in range(SIZE))], ["row", *columns])
+
+    parts = docs.select("text").mapInArrow(add, "row long, " + ", ".join(f"{c} int" for c in columns))
+    added = parts.groupBy("row").agg(*(F.sum(c).cast("float").alias(c) for c in columns)).toArrow()
+    sums = np.zeros((size, SIZE), np.float32)
+    for k, column in enumerate(columns):
+        sums[added["row"].to_numpy(), k] = added[column].to_numpy()
+    return sums
+
+
+def meaning_vectors(docs: DataFrame, own: int = OWN) -> tuple[np.ndarray, np.ndarray]:
     """Sorted names of the ``own`` most frequent words and shapes at most, and all vectors: theirs, then the shared ones.
 
-    ``contexts`` is a saved table.  A rarer word shares one of 2**BITS vectors
-    with others, so what tasks hold does not grow with the vocabulary.
+    A rarer word shares one of 2**BITS vectors with others, so what tasks hold
+    does not grow with the vocabulary.
     """
-    frequent = most_frequent(contexts, own)
-    shared = (contexts.join(F.broadcast(frequent.select("name")), "name", "left_anti")
-              .groupBy(F.shiftrightunsigned("name", 64 - BITS).alias("name")).agg(*(F.sum(c).alias(c) for c in _SUMS[1:])))
-    tables = [t.select("name", *(F.col(c).cast("float") for c in _SUMS[1:])).toArrow().sort_by("name") for t in (frequent, shared)]
-    names, places = (t["name"].to_numpy() for t in tables)
-    vectors = np.zeros((len(names) + 1 + (1 << BITS), SIZE), np.float32)  # the added name closes the list
-    at = np.concatenate([np.arange(len(names)), len(names) + 1 + places])
-    for k, column in enumerate(_SUMS[1:]):
-        vectors[at, k] = np.concatenate([t[column].to_numpy() for t in tables])
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
-    return np.append(names, np.iinfo(np.int64).max), vectors
+    frequent = most_frequent(saved(name_counts(docs), "names"), own).select("name").toArrow()
+    names = np.append(np.sort(frequent["name"].to_numpy()), np.iinfo(np.int64).max)
+    sums = context_sums(docs, names)
+    return names, sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
 
 
 @dataclass
@@ -143,9 +153,7 @@ class QualityModel:
         """The text as one vector; zeros for a text without words."""
         parts = []
         for names in word_names(text):
-            own = np.searchsorted(self.names, names)
-            shared = len(self.names) + (names.view(np.uint64) >> np.uint64(64 - BITS)).astype(np.int64)
-            words = self.vectors[np.where(self.names[own] == names, own, shared)]
+            words = self.vectors[_rows_of(self.names, names)]
             if len(words):
                 turns = np.abs(np.diff(words, axis=0)).sum(axis=0) / len(words)
                 parts += [words.mean(axis=0), turns]
@@ -208,7 +216,7 @@ def fit(model: QualityModel, x: np.ndarray, good: np.ndarray, epochs: int = 60)
 def train(docs: DataFrame, labels: DataFrame, corpus: DataFrame | None = None,
           sample: int = SAMPLE) -> QualityModel:
     """Word vectors from all of ``corpus`` (or ``docs``), the network from at most ``sample`` labelled ``docs``."""
-    model = QualityModel(*meaning_vectors(saved(word_contexts(docs if corpus is None else corpus), "contexts")))
+    model = QualityModel(*meaning_vectors(docs if corpus is None else corpus))
     rows = labelled_sample(docs, labels, "quality", sample, model.pooled, "double").toArrow().sort_by("doc_id")
     pooled = rows["features"].combine_chunks().flatten().to_numpy()
     return fit(model, pooled.reshape(len(rows), 4 * SIZE + 1), rows["label"].to_numpy())

@@ -189,32 +189,23 @@ def test_classifiers_tell_held_out_texts(spark, module, label):
     assert all(0 <= r[-1] <= 1 for r in odd)
 
 
-def test_word_contexts_are_sums_over_neighbours(spark):
-    """Made-up texts with repeated words; small limits, so that sums are passed on in parts."""
-    texts = [prose(i, 60) for i in range(5)] + ["alone", "", None, "same same same"]
-    expected = Counter()
-    for text in texts:
-        for names in quality.word_names((text or "").encode()).tolist():
-            for one, other in [*zip(names, names[1:]), *zip(names[1:], names)]:
-                expected[one, "n"] += 1
-                expected[one, f"v{(other >> 40) % quality.SIZE}"] += 1 if other & 1 else -1
+def test_frequent_words_have_vectors_of_their_own(spark):
+    """Made-up texts: every vector is the sum over neighbours, a word's own or that of all words that share it."""
+    texts = [prose(i, 60) for i in range(5)] + ["often many " * 50, "alone", "", None, "same same same"]
+    lines = [line for t in texts for line in quality.word_names((t or "").encode()).tolist()]
+    counts = Counter(name for line in lines for name in line)
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
-    found = quality.word_contexts(docs, pairs=40, held=50).collect()
-    assert {(r.name, c): r[c] for r in found for c in r.asDict() if c != "name" and r[c]} == {k: v for k, v in expected.items() if v}
-
-
-def test_frequent_words_have_their_own_vectors(spark, tmp_dir):
-    """With room for few words, the frequent ones keep their vectors and the others share."""
-    docs = spark.createDataFrame([("often many " * 50 + prose(1, 30),)], "text string")
-    quality.word_contexts(docs).write.parquet(f"{tmp_dir}/contexts")
-    contexts = spark.read.parquet(f"{tmp_dir}/contexts")
-    names, vectors = quality.meaning_vectors(contexts, own=4)
-    rows = {r.name: np.array([r[f"v{k}"] for k in range(quality.SIZE)], float) for r in contexts.collect()}
-    assert set(quality.word_names(b"often many")[0].tolist()) <= set(names.tolist()) and len(names) <= 5
-    for name, vector in zip(names[:-1].tolist(), vectors):
-        assert vector == pytest.approx(rows[name] / max(np.linalg.norm(rows[name]), 1), abs=1e-6)
-    shared = sum(v for name, v in rows.items() if name not in names)
-    assert np.count_nonzero(vectors[len(names):].any(axis=1)) > 1 and np.any(shared)
+    assert {r.name: r.n for r in quality.name_counts(docs, held=20).collect()} == counts
+    names, vectors = quality.meaning_vectors(docs, own=12)
+    own = names[:-1].tolist()
+    assert set(quality.word_names(b"often many")[0].tolist()) <= set(own) and len(own) <= 12
+    assert min(counts[name] for name in own) > max(n for name, n in counts.items() if name not in own)
+    sums = np.zeros_like(vectors)
+    for line in lines:
+        for one, other in [*zip(line, line[1:]), *zip(line[1:], line)]:
+            row = own.index(one) if one in own else len(names) + (one % (1 << 64) >> 64 - quality.BITS)
+            sums[row, (other >> 40) % quality.SIZE] += 1 if other & 1 else -1
+    assert vectors == pytest.approx(sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1), abs=1e-6)
 
 
 def test_labelled_sample_has_one_row_for_each_id(spark):
