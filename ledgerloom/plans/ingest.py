@@ -7,7 +7,8 @@ and line, plus the name of the first check it failed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,18 @@ def first_failure(checks: list[tuple[str, Column]]) -> Column:
     return expr
 
 
+@contextmanager
+def open_writers(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Let a task keep a file open in each of so many partition folders, instead of sorting its rows by folder."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(folders))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def write_checked(tagged: DataFrame, columns: list[str], typed: dict[str, Column], out_dir: str,
                   quarantine_only: Sequence[str] = ()) -> DataFrame:
     """Write every row once, partitioned by outcome, and return the valid rows.
@@ -63,8 +76,9 @@ def write_checked(tagged: DataFrame, columns: list[str], typed: dict[str, Column
         *[F.when(~ok, F.col(c)).alias(f"raw_{c}") for c in typed],
         *[F.when(~ok, F.col(c)).alias(c) for c in quarantine_only],
         "reason", F.when(ok, F.lit("valid")).otherwise(F.lit("quarantine")).alias("outcome"))
-    (out.write.mode("errorifexists").option("compression", BULK_COMPRESSION)
-     .partitionBy("outcome").parquet(out_dir))
+    with open_writers(tagged.sparkSession, 2):  # valid and quarantine
+        (out.write.mode("errorifexists").option("compression", BULK_COMPRESSION)
+         .partitionBy("outcome").parquet(out_dir))
     schema = out.schema
     written = tagged.sparkSession.read.schema(schema).option("basePath", out_dir).parquet(out_dir)
     return written.where(F.col("outcome") == "valid").select(*columns)

@@ -148,3 +148,21 @@ def test_landing_files_load_once_with_control_totals(spark, tmp_path):
     assert {(r.account_number, r.amount) for r in lines.where("outcome = 'loaded'").collect()} == \
            {("1", 10), ("1,5", -4), ("9", 3)}
     assert sorted(r.reason for r in lines.where("outcome = 'rejected'").collect()) == ["amount", "amount", "date", "date"]
+
+
+def test_ingest_writes_valid_and_refused_rows_without_sorting(spark, tmp_dir):
+    from ledgerloom.sources.files import TXN_RECORD_SCHEMA
+
+    # Made-up transactions, every third of an unknown type.
+    rows = [("1", "05JAN2018", "X" if n % 3 == 0 else "D", str(n), "f", n, None) for n in range(30)]
+    txns = spark.createDataFrame(rows, TXN_RECORD_SCHEMA)
+    txns.write.parquet(f"{tmp_dir}/in/txn_records.parquet")
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None)
+    seen = spark._jsparkSession.sharedState().statusStore()
+    before = seen.executionsCount()
+    assert I.txn_csv_ingest(spark, f"{tmp_dir}/in", f"{tmp_dir}/out").count() == 20
+    runs = seen.executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(before, runs.size())]
+    writes = [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p]
+    assert writes and not any("Sort" in p for p in writes)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) == setting
