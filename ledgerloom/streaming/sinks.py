@@ -36,6 +36,12 @@ class EpochTable:
     def _all(self) -> DataFrame:
         return read_parquet_or_empty(self.spark, self.root, f"{self.schema}, epoch bigint, attempt string")
 
+    @staticmethod
+    def _last_tries(rows: DataFrame) -> DataFrame:
+        """The rows of each epoch's latest try, without a shuffle: the list of tries has one row an epoch."""
+        tries = rows.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
+        return rows.join(F.broadcast(tries), ["epoch", "attempt"], "left_semi").drop("attempt")
+
     def rows(self, before_epoch: int | None = None, with_epoch: bool = False) -> DataFrame:
         """Every row of the latest try of each epoch.
 
@@ -45,8 +51,7 @@ class EpochTable:
         rows = self._all()
         if before_epoch is not None:
             rows = rows.where(F.col("epoch") < F.lit(before_epoch))
-        tries = rows.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
-        kept = rows.join(tries, ["epoch", "attempt"], "left_semi").drop("attempt")
+        kept = self._last_tries(rows)
         return kept if with_epoch else kept.drop("epoch")
 
     def _base(self) -> tuple[int | None, DataFrame | None]:
@@ -72,6 +77,9 @@ class EpochTable:
                 snapshot.withColumn("epoch", F.lit(base_epoch).cast("bigint"))
                         .withColumn("attempt", F.lit("")))
         values = [c for c in rows.columns if c not in (*keys, "epoch", "attempt")]
+        if len(values) == 1:
+            # Numbers alone aggregate by hash, where text or structs would have every row sorted.
+            return self._last_tries(rows).groupBy(*keys).agg(F.max_by(values[0], "epoch").alias(values[0]))
         return (rows.groupBy(*keys)
                 .agg(F.max_by(F.struct(*values), F.struct("epoch", "attempt")).alias("_v"))
                 .select(*keys, "_v.*"))

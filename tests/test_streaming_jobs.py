@@ -233,3 +233,27 @@ def test_lines_delivered_again_pass_once(spark, tmp_dir):
             spark.createDataFrame(rows, TXN_RECORD_SCHEMA).coalesce(1).write.parquet(f"{tmp_dir}/in/r{i}f{k}")
         found = ledger_streams.run_txn_once(spark, f"{tmp_dir}/in/*", f"{tmp_dir}/out")
     assert sorted((r.src_line or 0 for r in found.collect())) == [0, 0, 1, 2, 3, 4]
+
+
+def test_written_epochs_are_read_without_sorting_or_shuffling_them_whole(spark, tmp_dir, capsys):
+    from ledgerloom.streaming.sinks import EpochTable
+
+    # Made-up balances: the second epoch was tried twice and restates one account.
+    table = EpochTable(spark, f"{tmp_dir}/t", "account_number string, balance bigint")
+    for epoch, rows in [(0, [("A", 1), ("B", 2)]), (1, [("A", 5)]), (1, [("A", 5)])]:
+        table.write(spark.createDataFrame(rows, table.schema), epoch)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as with tables too large to broadcast
+    try:
+        latest, every = table.latest_by_key(["account_number"]), table.rows()
+        assert sorted(map(tuple, latest.collect())) == [("A", 5), ("B", 2)]
+        assert sorted(map(tuple, every.collect())) == [("A", 1), ("A", 5), ("B", 2)]
+        capsys.readouterr()
+        latest.select("account_number", "balance").explain()
+        every.explain()
+        plans = capsys.readouterr().out
+    finally:
+        spark.conf.set(key, before)
+    assert "BroadcastHashJoin" in plans and "SortMergeJoin" not in plans
+    assert "HashAggregate(keys=[account_number" in plans and "SortAggregate(key=[account_number" not in plans
