@@ -257,3 +257,12 @@ def test_written_epochs_are_read_without_sorting_or_shuffling_them_whole(spark,
         spark.conf.set(key, before)
     assert "BroadcastHashJoin" in plans and "SortMergeJoin" not in plans
     assert "HashAggregate(keys=[account_number" in plans and "SortAggregate(key=[account_number" not in plans
+
+
+def test_lines_of_a_day_land_in_one_file(spark, tmp_dir):
+    # Made-up lines of one day, some of them without a number.
+    day = dt.datetime(2018, 1, 5, 12)
+    rows = [("1", "05JAN2018", "D", "5", "f", n if n % 2 else None, day) for n in range(40)]
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{tmp_dir}/in/a")
+    assert ledger_streams.run_txn_once(spark, f"{tmp_dir}/in/*", f"{tmp_dir}/out").count() == 40
+    assert len(spark.read.parquet(f"{tmp_dir}/out/lines").inputFiles()) == 1
