@@ -266,3 +266,14 @@ def test_lines_of_a_day_land_in_one_file(spark, tmp_dir):
     spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{tmp_dir}/in/a")
     assert ledger_streams.run_txn_once(spark, f"{tmp_dir}/in/*", f"{tmp_dir}/out").count() == 40
     assert len(spark.read.parquet(f"{tmp_dir}/out/lines").inputFiles()) == 1
+
+
+def test_quarantine_keeps_no_copy_of_a_micro_batch(spark, tmp_dir, monkeypatch):
+    glob = _land(spark, f"{tmp_dir}/landing", [[("A", "05JAN2018", "D", "10"), ("A", "05JAN2018", "X", "1")]])  # made up
+    kept = []
+    frame = type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(self) or persist(self, *level))
+    valid = ledger_streams.run_txn_quarantine(spark, glob, f"{tmp_dir}/out")
+    assert [r.amount for r in valid.collect()] == [10] and not kept
+    assert [r.txn_type for r in spark.read.parquet(f"{tmp_dir}/out/quarantine").collect()] == ["X"]
