@@ -64,18 +64,22 @@ class EpochTable:
         snap = self.spark.read.schema(self.schema).parquet(f"{self.root}_base/{row['snapshot']}")
         return row["epoch"], snap
 
+    def _since_base(self) -> DataFrame:
+        """The latest snapshot's rows, as of its epoch, and every try of later epochs."""
+        rows = self._all()
+        base_epoch, snapshot = self._base()
+        if snapshot is None:
+            return rows
+        return rows.where(F.col("epoch") > F.lit(base_epoch)).unionByName(
+            snapshot.withColumn("epoch", F.lit(base_epoch).cast("bigint")).withColumn("attempt", F.lit("")))
+
     def latest_by_key(self, keys: Sequence[str]) -> DataFrame:
         """Per key, the row of the latest epoch (and try) that wrote it.
 
         After :meth:`compact`, the snapshot stands for every epoch up to its
         own and only later epoch folders are read (pruned by partition).
         """
-        rows = self._all()
-        base_epoch, snapshot = self._base()
-        if snapshot is not None:
-            rows = rows.where(F.col("epoch") > F.lit(base_epoch)).unionByName(
-                snapshot.withColumn("epoch", F.lit(base_epoch).cast("bigint"))
-                        .withColumn("attempt", F.lit("")))
+        rows = self._since_base()
         values = [c for c in rows.columns if c not in (*keys, "epoch", "attempt")]
         if len(values) == 1:
             # Numbers alone aggregate by hash, where text or structs would have every row sorted.
@@ -84,9 +88,17 @@ class EpochTable:
                 .agg(F.max_by(F.struct(*values), F.struct("epoch", "attempt")).alias("_v"))
                 .select(*keys, "_v.*"))
 
-    def compact(self, keys: Sequence[str]) -> int | None:
+    def total_by_key(self, keys: Sequence[str]) -> DataFrame:
+        """Per key, the sum of each other column over all epochs, for tables whose epochs hold what they add."""
+        rows = self._last_tries(self._since_base())
+        values = [c for c in rows.columns if c not in (*keys, "epoch")]
+        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+
+    def compact(self, keys: Sequence[str], totals: bool = False) -> int | None:
         """Snapshot the latest row per key and publish it as the new base; returns its epoch.
 
+        With ``totals``, the snapshot holds the sums of :meth:`total_by_key` instead.
+
         Reads then cost one row per key plus the epochs written since, however
         long the stream has run.  Run it between micro-batches (for example
         every so many epochs inside the batch writer) or while the stream is
@@ -97,7 +109,8 @@ class EpochTable:
             return None
         snapshot = new_attempt_id()
         columns = [c.split(" ")[0] for c in self.schema.split(", ")]
-        (self.latest_by_key(keys).select(*columns)
+        rows = self.total_by_key(keys) if totals else self.latest_by_key(keys)
+        (rows.select(*columns)
          .write.mode("errorifexists").parquet(f"{self.root}_base/{snapshot}"))
         (self.spark.createDataFrame([(latest_epoch, snapshot)], "epoch bigint, snapshot string")
          .coalesce(1).write.mode("append").parquet(f"{self.root}_base/published"))

@@ -277,3 +277,22 @@ def test_quarantine_keeps_no_copy_of_a_micro_batch(spark, tmp_dir, monkeypatch):
     valid = ledger_streams.run_txn_quarantine(spark, glob, f"{tmp_dir}/out")
     assert [r.amount for r in valid.collect()] == [10] and not kept
     assert [r.txn_type for r in spark.read.parquet(f"{tmp_dir}/out/quarantine").collect()] == ["X"]
+
+
+def test_counts_grow_without_state_and_fold_into_snapshots(spark, tmp_dir):
+    import os
+
+    from ledgerloom.streaming.sinks import EpochTable
+
+    # Made-up transactions in three arrivals, compacted every second epoch; then the last epoch is tried again.
+    glob = _land(spark, f"{tmp_dir}/landing", [[("A", "05JAN2018", "D", "1"), ("B", "x", None, "1")],
+                                               [("A", "06JAN2018", "c", "1")], [("A", "07JAN2018", "D", "1")] * 2])
+    out = f"{tmp_dir}/out"
+    counts = ledger_streams.run_monthly_txn_count(spark, glob, out, compact_every=2)
+    expected = [("", "", "B", 1), ("JAN", "2018", "A", 4)]
+    assert sorted(map(tuple, counts.collect())) == expected
+    assert not os.path.exists(f"{out}/_checkpoint/state")
+    table = EpochTable(spark, f"{out}/counts", "month string, year string, account_number string, txn_count bigint")
+    table.write(spark.createDataFrame([("JAN", "2018", "A", 2)], table.schema), 2)
+    keys = ["month", "year", "account_number"]
+    assert sorted(map(tuple, table.total_by_key(keys).select(*keys, "txn_count").collect())) == expected
