@@ -296,3 +296,28 @@ def test_counts_grow_without_state_and_fold_into_snapshots(spark, tmp_dir):
     table.write(spark.createDataFrame([("JAN", "2018", "A", 2)], table.schema), 2)
     keys = ["month", "year", "account_number"]
     assert sorted(map(tuple, table.total_by_key(keys).select(*keys, "txn_count").collect())) == expected
+
+
+def test_closed_months_keep_only_rows_set_aside(spark, tmp_dir, monkeypatch):
+    # Made-up transactions: one row without a date, then one row that arrives too late.
+    glob = _land(spark, f"{tmp_dir}/landing", [
+        [("A", "10MAR2018", "D", "7"), ("A", "11MAR2018", "D", "1"), ("A", "n/a", "D", "5")],
+        [("A", "12MAR2018", "D", "2"), ("A", "20JAN2018", "D", "9")]])
+    kept = []
+    frame = type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(self.count()) or persist(self, *level))
+    out = ledger_streams.run_closed_month_balances(spark, glob, f"{tmp_dir}/out")
+    assert [(r.month, r.balance, r.closed) for r in out.collect()] == [("MAR", 10, False)]
+    assert kept == [1, 1]
+
+
+def test_closed_months_take_micro_batches_without_a_row_on_time(spark, tmp_dir):
+    # Made-up transactions: nothing dated at first, and only late rows at the end.
+    glob = _land(spark, f"{tmp_dir}/landing", [
+        [("A", "n/a", "D", "5")], [("A", "10MAR2018", "D", "7")], [("A", "20JAN2018", "D", "9")]])
+    out = ledger_streams.run_closed_month_balances(spark, glob, f"{tmp_dir}/out")
+    assert [(r.month, r.balance, r.closed) for r in out.collect()] == [("MAR", 7, False)]
+    assert [r.amount for r in spark.read.parquet(f"{tmp_dir}/out/late").collect()] == ["9"]
+    dates = spark.read.parquet(f"{tmp_dir}/out/clock").selectExpr("epoch", "unix_seconds(max_event_time)").collect()
+    assert sorted(map(tuple, dates)) == [(0, None), (1, 1520640000), (2, 1516406400)]
