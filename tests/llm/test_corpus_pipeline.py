@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import random
+import string
 
 import corpus_pipeline
+from ledgerloom.llm.texts import may_match
+from ledgerloom.session import work_dir
 
 
 def words(seed: int, count: int) -> str:
@@ -56,3 +61,28 @@ def test_stages_keep_all_columns(spark, tmp_dir):
     left = {r.doc_id: r.text for r in kept.collect()}
     assert left[1].startswith("a � ") and left[2].startswith("b � ") and left[5] is None
     assert len(left[1]) < 10
+
+
+def test_only_texts_with_repeats_travel(spark, tmp_dir):
+    """Made-up documents: most texts stand alone, so cutting the few that repeat must not shuffle them all."""
+    passage = words(1, 60)
+    rows = [(i, words(100 + i, 400) + (f" {passage} end {i}" if i < 4 else "")) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{tmp_dir}/documents")
+    keys = spark.createDataFrame([(i, ) for i in range(4)], "doc_id long")
+    keys.write.parquet(f"{tmp_dir}/keys")
+    found = spark.read.parquet(f"{tmp_dir}/documents").where(
+        may_match(spark.read.parquet(f"{tmp_dir}/keys"), "doc_id")).select("doc_id").collect()
+    assert {0, 1, 2, 3} <= {r.doc_id for r in found} and len(found) < 40
+    cut = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_text(spark, docs, "").collect()}
+    assert {k for k, text in rows if cut[k] != text} == {0, 1, 2, 3} and len(cut) == 400
+
+
+def test_numbered_rows_hold_each_text_once(spark):
+    """Made-up documents of random letters, which don't compress: their working copy is about as large as they are."""
+    rows = [(i, " ".join("".join(random.Random(i * 1000 + k).choices(string.ascii_letters, k=9)) for k in range(300)))
+            for i in range(200)]
+    before = set(glob.glob(f"{work_dir(spark)}/numbered-*"))
+    corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").count()
+    new, = set(glob.glob(f"{work_dir(spark)}/numbered-*")) - before
+    assert sum(os.path.getsize(f) for f in glob.glob(f"{new}/*.parquet")) < 1.5 * sum(len(text) for _, text in rows)
