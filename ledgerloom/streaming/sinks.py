@@ -8,6 +8,7 @@ no file is ever rewritten or removed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +37,17 @@ class EpochTable:
     def _all(self) -> DataFrame:
         return read_parquet_or_empty(self.spark, self.root, f"{self.schema}, epoch bigint, attempt string")
 
-    @staticmethod
-    def _last_tries(rows: DataFrame) -> DataFrame:
-        """The rows of each epoch's latest try, without a shuffle: the list of tries has one row an epoch."""
-        tries = rows.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
-        return rows.join(F.broadcast(tries), ["epoch", "attempt"], "left_semi").drop("attempt")
+    def _last_tries(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those of tries that a later try of their epoch replaced.
+
+        Folder names tell which those are, so no row is read for it; as a rule there are none.
+        """
+        tries = sorted({(int(epoch), attempt) for file in rows.inputFiles()
+                        for epoch, attempt in re.findall(r"/epoch=(\d+)/attempt=(\w+)/", file)})
+        replaced = [(attempt,) for (epoch, attempt), (later, _) in zip(tries, tries[1:]) if epoch == later]
+        if replaced:
+            rows = rows.join(F.broadcast(self.spark.createDataFrame(replaced, "attempt string")), "attempt", "left_anti")
+        return rows.drop("attempt")
 
     def rows(self, before_epoch: int | None = None, with_epoch: bool = False) -> DataFrame:
         """Every row of the latest try of each epoch.

@@ -321,3 +321,33 @@ def test_closed_months_take_micro_batches_without_a_row_on_time(spark, tmp_dir):
     assert [r.amount for r in spark.read.parquet(f"{tmp_dir}/out/late").collect()] == ["9"]
     dates = spark.read.parquet(f"{tmp_dir}/out/clock").selectExpr("epoch", "unix_seconds(max_event_time)").collect()
     assert sorted(map(tuple, dates)) == [(0, None), (1, 1520640000), (2, 1516406400)]
+
+
+def test_latest_tries_are_found_without_reading_rows(spark, tmp_dir, capsys):
+    from ledgerloom.streaming.sinks import EpochTable
+
+    # Made-up accounts: the second epoch was tried three times.
+    table = EpochTable(spark, f"{tmp_dir}/t", "account_number string")
+    for epoch, account in [(0, "A"), (1, "B"), (1, "C"), (1, "D"), (2, None)]:
+        table.write(spark.createDataFrame([(account,)], table.schema), epoch)
+    assert {r.account_number for r in table.rows().collect()} == {"A", "D", None}
+    assert {r.account_number for r in table.rows(before_epoch=1).collect()} == {"A"}
+    capsys.readouterr()
+    table.rows().explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_passed_lines_have_a_folder_for_each_month(spark, tmp_dir):
+    from ledgerloom.streaming.sinks import EpochTable
+
+    # Made-up lines of 40 days.  An earlier version passed on the first two, in folders of single days.
+    line = lambda n: ("1", "05JAN2018", "D", "5", "f", n, dt.datetime(2018, 1, 1, 12) + dt.timedelta(days=n))
+    spark.createDataFrame([line(n) for n in range(40)] * 2, SCHEMA).coalesce(1).write.parquet(f"{tmp_dir}/in/a")
+    spark.createDataFrame([line(0)], SCHEMA).coalesce(1).write.parquet(f"{tmp_dir}/in/b")
+    earlier = spark.createDataFrame([(*line(n), line(n)[-1].date()) for n in range(2)], f"{SCHEMA}, arrived date")
+    EpochTable(spark, f"{tmp_dir}/out/lines", f"{SCHEMA}, arrived date").write(earlier, -1, by=["arrived"])
+    found = ledger_streams.run_txn_once(spark, f"{tmp_dir}/in/*", f"{tmp_dir}/out")
+    assert sorted(r.src_line for r in found.collect()) == list(range(40))
+    assert found.columns == [c.split(" ")[0] for c in SCHEMA.split(", ")]
+    written = spark.read.parquet(f"{tmp_dir}/out/lines").where("epoch = 0")
+    assert sorted(str(r.arrived) for r in written.select("arrived").distinct().collect()) == ["2018-01-01", "2018-02-01"]
