txn_reversals: sort only transactions that may have a partner

Symptom: pairing reversals shuffled about 14 times the size of its input.
Evidence: all 3.3 M charges and credits went through six large shuffles, though only 291,000 of them belong to an account and amount with a charge before or on the day of a credit.
Fix: the first charge and last credit day of each account and amount are found first. Charges after that credit and credits before that charge can't be in a pair, so they leave at a join before duplicates are dropped and rows are sorted. Pairs stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1138 -> 796 s, shuffle 8.92 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 0.84 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 470 -> 479 MB; at 6 GB of input CPU 5804 -> 3042 s, shuffle 55.14 -> 13.09 GB, spill 4.72 -> 0.00 GB, read 11.99 -> 5.44 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 1208 -> 672 MB; with hot keys, at 1 GB of input CPU 1129 -> 850 s, shuffle 8.17 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.00 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 570 -> 673 MB.

@@ -170,18 +170,31 @@ def match_reversals(txns: DataFrame) -> DataFrame:
     next credit that lowers it from there, all others are settled, so the two
     belong together, and at each level charges and credits take turns.  Both
     the count and the look at the row before work in pieces of bounded size.
+
+    Most charges are never reversed, so only transactions that may have a
+    partner are sorted: charges up to the last credit of their account and
+    amount, and credits from the first charge on.
     """
+    same = ["account_number", "amount"]
     charge = F.col("txn_type") == "D"
     open_txns = (txns.where(F.col("account_number").isNotNull() & F.col("txn_type").isin("D", "c")
                             & is_integer_text("amount"))
                  .select("account_number", parse_int64("amount").alias("amount"), strict_txn_date("txn_date").alias("day"),
                          "src_file", "src_line", charge.alias("charge"))
-                 .where((F.col("amount") > 0) & F.col("day").isNotNull()).dropDuplicates(["src_file", "src_line"]))
+                 .where((F.col("amount") > 0) & F.col("day").isNotNull()))
+    spans = (open_txns.groupBy(*same).agg(F.min(F.when(F.col("charge"), F.col("day"))).alias("_first_charge"),
+                                          F.max(F.when(~F.col("charge"), F.col("day"))).alias("_last_credit"))
+             .where(F.col("_first_charge") <= F.col("_last_credit"))
+             .hint("rebalance", *same))  # the few groups left; a task of the join holds no others
+    partnered = (open_txns.join(spans, same)
+                 .where(F.when(F.col("charge"), F.col("day") <= F.col("_last_credit"))
+                        .otherwise(F.col("day") >= F.col("_first_charge")))
+                 .drop("_first_charge", "_last_credit").dropDuplicates(["src_file", "src_line"]))
     order = ["day", "src_file", "src_line"]
-    counted = with_running_total(open_txns, ["account_number", "amount"], order,
+    counted = with_running_total(partnered, same, order,
                                  F.when(F.col("charge"), 1).otherwise(-1), "level")
     levels = counted.withColumn("level", F.when(F.col("charge"), F.col("level")).otherwise(F.col("level") + 1))
-    before = with_previous_row(levels, ["account_number", "amount", "level"], order, [*order, "charge"], "_before")
+    before = with_previous_row(levels, [*same, "level"], order, [*order, "charge"], "_before")
     return (before.where(~F.col("charge") & F.col("_before.charge"))
             .select("account_number", "amount", F.col("_before.day").alias("charge_date"),
                     F.col("_before.src_file").alias("charge_file"), F.col("_before.src_line").alias("charge_line"),

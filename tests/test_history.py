@@ -69,6 +69,25 @@ def test_reversals_of_one_busy_account(spark):
     assert sorted(map(tuple, H.match_reversals(txns).collect())) == plain_reversals(txns.collect())
 
 
+def test_only_transactions_that_may_have_a_partner_are_sorted(spark, monkeypatch):
+    # Made-up ledger: one pair on a day and one over days; then a charge after the last credit, a credit before the
+    # first charge, a charge and a credit of different amounts, and rows with nulls.  All lines come twice.
+    rows = [("A", "05JAN2018", "D", "7"), ("A", "05JAN2018", "c", "07"), ("A", "09JAN2018", "D", "7"),
+            ("B", "05JAN2018", "c", "7"), ("B", "06JAN2018", "D", "7"), ("B", "08JAN2018", "c", "7"),
+            ("C", "05JAN2018", "D", "1"), ("C", "06JAN2018", "c", "2"), ("D", "05JAN2018", "D", None),
+            (None, "05JAN2018", "D", "7"), (None, "06JAN2018", "c", "7"), ("D", None, "c", "7"), ("D", "05JAN2018", None, "7")]
+    txns = spark.createDataFrame([(*row, "f", n) for n, row in enumerate(rows)] * 2,
+                                 "account_number string, txn_date string, txn_type string, amount string, "
+                                 "src_file string, src_line long")
+    lines = []
+    monkeypatch.setattr(H, "with_running_total", lambda df, *args: lines.extend(r.src_line for r in df.collect())
+                        or with_running_total(df, *args))
+    found = sorted(map(tuple, H.match_reversals(txns).collect()))
+    assert found == plain_reversals(txns.collect()) and len(found) == 2
+    assert sorted(lines) == [0, 1, 4, 5]
+    assert H.match_reversals(txns.limit(0)).count() == 0
+
+
 def test_totals_and_previous_rows_cross_partitions(spark):
     rows = [(None if k % 5 == 0 else "hot" if k % 5 < 4 else f"g{k}", k) for k in range(1000)]
     df = spark.createDataFrame(rows, "g string, k long").repartition(6)
